@@ -100,7 +100,8 @@ def decode_price_members(parsed: Column) -> list[Column]:
 
 def json_string_literal(col: Column) -> Column:
     """JSON text of a string column (quoted and escaped), or ``null``."""
-    return F.coalesce(F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1), F.lit("null"))
+    wrapped = F.to_json(F.array(col))
+    return wrapped.substr(F.lit(2), F.length(wrapped) - F.lit(2))
 
 
 def json_number_literal(col: Column) -> Column:

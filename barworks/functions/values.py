@@ -119,4 +119,4 @@ def timestamp_literal(moment: _dt.datetime) -> Column:
 
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
