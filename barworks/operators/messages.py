@@ -34,12 +34,23 @@ def decode_prices(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     parsed = with_parsed_payload(records)
     members = J.decode_price_members(F.col(_PARSED))
-    return parsed.select(
+    return once(parsed, [
         *members,
         F.col("timestamp").alias("kafka_timestamp"),
         *[F.col(c) for c in keep],
         readable(parsed).alias("readable"),
-    )
+    ])
+
+
+def once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Project ``columns`` so that each is computed once per row.
+
+    The projection is emitted through ``inline`` of a one-element array. The
+    optimizer pushes later filters through a plain projection by copying its
+    expressions into the filter, which would parse the payload again for
+    every field a filter reads; it does not push them through a generator.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
 
 
 def to_bronze(records: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -53,13 +64,13 @@ def price_monitor_view(records: DataFrame) -> DataFrame:
     """Symbol, close and volume of every price message, bad ones as nulls."""
     parsed = with_parsed_payload(records, fields=("symbol", "close", "volume"))
     p = F.col(_PARSED)
-    return parsed.select(
-        "partition",
-        "offset",
+    return once(parsed, [
+        F.col("partition"),
+        F.col("offset"),
         J.json_text(p["symbol"]).alias("symbol"),
         J.json_number(p["close"]).alias("close"),
         J.json_whole(p["volume"]).alias("volume"),
-    )
+    ])
 
 
 def dead_letter_fields(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -70,12 +81,12 @@ def dead_letter_fields(records: DataFrame, keep: tuple[str, ...] = ("partition",
     """
     parsed = with_parsed_payload(records, fields=("symbol", "error", "timestamp"))
     p = F.col(_PARSED)
-    return parsed.select(
-        *keep,
+    return once(parsed, [
+        *[F.col(c) for c in keep],
         J.json_text(p["symbol"]).alias("symbol"),
         J.json_text(p["error"]).alias("error"),
         J.json_text(p["timestamp"]).try_cast("timestamp").alias("rejected_at"),
-    )
+    ])
 
 
 def reason_kind(error: Column) -> Column:
@@ -108,4 +119,4 @@ def dead_letter_input_text(records: DataFrame) -> DataFrame:
         (J.json_text(p[n]) if n in ("symbol", "error") else J.json_scalar_text(p[n])).alias(n)
         for n in names
     ]
-    return parsed.select("partition", "offset", *cols)
+    return once(parsed, [F.col("partition"), F.col("offset"), *cols])

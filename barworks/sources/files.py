@@ -13,7 +13,14 @@ from ..schemas import API_RESPONSE, CSV_TEXT, HISTORY, HISTORY_COLUMNS, TOPIC_RE
 
 
 class Tables:
-    """Named input tables stored as Parquet under one folder (``<root>/<name>.parquet``)."""
+    """Named input tables stored as Parquet under one folder (``<root>/<name>.parquet``).
+
+    Parsing JSON payloads is the costly step of most jobs, and a Parquet file
+    splits no finer than its row groups. When a table arrives as fewer scan
+    partitions than the session can run at once, its rows are first spread
+    round-robin over that many partitions; a large table (many files or row
+    groups) is read as it is, with no extra shuffle.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -25,17 +32,23 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def _spread(self, df: DataFrame) -> DataFrame:
+        slots = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            return df.repartition(slots)
+        return df
+
     def price_messages(self) -> DataFrame:
-        return self.read("price_messages").select(*TOPIC_RECORD.fieldNames())
+        return self._spread(self.read("price_messages").select(*TOPIC_RECORD.fieldNames()))
 
     def dead_letters(self) -> DataFrame:
-        return self.read("dead_letters").select(*TOPIC_RECORD.fieldNames())
+        return self._spread(self.read("dead_letters").select(*TOPIC_RECORD.fieldNames()))
 
     def bar_csv(self) -> DataFrame:
         return self.read("bar_csv")
 
     def api_responses(self) -> DataFrame:
-        return self.read("api_responses").select(*API_RESPONSE.fieldNames())
+        return self._spread(self.read("api_responses").select(*API_RESPONSE.fieldNames()))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
