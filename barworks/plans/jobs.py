@@ -68,7 +68,7 @@ def job_history(
     starts empty. The earlier snapshot is left intact. Responses without a
     series and malformed days are written to ``errors_path`` when given.
     """
-    source = history if history is not None else latest_snapshot(history_root)
+    source = history if history is not None else latest_snapshot(spark, history_root)
     old = H.typed_history(_text_rows(spark, source))
     new = H.response_bars(responses)
     merged = H.merge_history(old, new)

@@ -463,7 +463,7 @@ def stream_response_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed responses flattened into bars by a stream; errors go to a side output."""
     t = Tables(spark, tables_dir)
     layout = _empty_layout(spark, "response-landing")
-    responses = spark.readStream.schema(t.read("api_responses").schema).parquet(stream_path(t.path("api_responses")))
+    responses = spark.readStream.schema(t.read("api_responses").schema).parquet(stream_path(spark, t.path("api_responses")))
     responses = responses.select(*API_RESPONSE.fieldNames())
     bars_q, errors_q = start_response_landing(
         responses, layout.path("bars"), layout.path("errors"), layout.path("_checkpoints")

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.values import utc_now
 from ..operators.validation import DEAD_LETTER_TOPIC, PRICE_TOPIC
+from ..sources import storage
 from ..sources.files import latest_snapshot
 from ..sources.serving import ServingTable
 from ..sources.topics import FileTopic
@@ -37,7 +37,7 @@ class Layout:
     dead_letter_segments: tuple[str, ...] = ()
 
     def path(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
+        return storage.join(self.root, *parts)
 
     @property
     def price_topic(self) -> FileTopic:
@@ -70,24 +70,24 @@ class Layout:
 
 @dataclass
 class Ledger:
-    """Marks of the stages one run has finished."""
+    """Marks of the stages one run has finished, kept as small files beside the data."""
 
+    spark: SparkSession
     folder: str
     counts: dict = field(default_factory=dict)
 
+    def _mark(self, stage: str) -> str:
+        return storage.join(self.folder, f"{stage}.done")
+
     def done(self, stage: str) -> bool:
-        return os.path.exists(os.path.join(self.folder, f"{stage}.done"))
+        return storage.exists(self.spark, self._mark(stage))
 
     def finish(self, stage: str, detail: dict) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        tmp = os.path.join(self.folder, f".{stage}.tmp")
-        with open(tmp, "w") as fh:
-            json.dump(detail, fh, default=str)
-        os.replace(tmp, os.path.join(self.folder, f"{stage}.done"))
+        storage.mkdirs(self.spark, self.folder)
+        storage.write_text(self.spark, self._mark(stage), json.dumps(detail, default=str))
 
     def detail(self, stage: str) -> dict:
-        with open(os.path.join(self.folder, f"{stage}.done")) as fh:
-            return json.load(fh)
+        return json.loads(storage.read_text(self.spark, self._mark(stage)))
 
 
 def full_refresh(
@@ -106,7 +106,7 @@ def full_refresh(
     rows) to merge into when the layout has no snapshot yet. ``stop_after`` ends the run after that stage, leaving the
     rest for a later call.
     """
-    ledger = Ledger(layout.path("_runs", run_id))
+    ledger = Ledger(spark, layout.path("_runs", run_id))
     if ledger.done("clock"):
         moment = _dt.datetime.fromisoformat(ledger.detail("clock")["at"])
     else:
@@ -116,7 +116,7 @@ def full_refresh(
         if ledger.done(stage):
             continue
         if stage == "history":
-            source = latest_snapshot(layout.history_root)
+            source = latest_snapshot(spark, layout.history_root)
             source = source if source is not None else initial_history
             report = jobs.job_history(spark, responses, layout.history_root, source, label=run_id)
             detail = {"snapshot": report.outputs["history"], **report.counts}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ..schemas import API_RESPONSE, CSV_TEXT, HISTORY, HISTORY_COLUMNS, TOPIC_RECORD
+from . import storage
 
 
 class Tables:
@@ -27,7 +27,7 @@ class Tables:
         self.root = root
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, f"{name}.parquet")
+        return storage.join(self.root, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -80,7 +80,7 @@ def write_history_snapshot(history: DataFrame, root: str, label: str | None = No
     complete. Returns the snapshot path.
     """
     name = label or time.strftime("%Y%m%dT%H%M%S") + f"-{time.time_ns() % 1_000_000:06d}"
-    path = os.path.join(root, f"snapshot={name}")
+    path = storage.join(root, f"snapshot={name}")
     (
         history.select(*HISTORY_COLUMNS)
         .orderBy("symbol", "date")
@@ -94,14 +94,13 @@ def write_history_snapshot(history: DataFrame, root: str, label: str | None = No
     return path
 
 
-def latest_snapshot(root: str) -> str | None:
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The newest complete snapshot under ``root``, or None."""
-    if not os.path.isdir(root):
-        return None
-    done = sorted(
-        n for n in os.listdir(root) if n.startswith("snapshot=") and os.path.exists(os.path.join(root, n, "_SUCCESS"))
-    )
-    return os.path.join(root, done[-1]) if done else None
+    done = [
+        n for n in storage.list_names(spark, root)
+        if n.startswith("snapshot=") and storage.exists(spark, storage.join(root, n, "_SUCCESS"))
+    ]
+    return storage.join(root, done[-1]) if done else None
 
 
 def read_landed_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +109,7 @@ def read_landed_responses(spark: SparkSession, root: str) -> DataFrame:
     The requested symbol comes from the folder, the fetch time from the file's
     modification time, and the id from the file path.
     """
-    raw = spark.read.option("wholetext", True).text(os.path.join(root, "symbol=*", "*"))
+    raw = spark.read.option("wholetext", True).text(storage.join(root, "symbol=*", "*"))
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
         F.regexp_extract(F.col("_metadata.file_path"), r"symbol=([^/]+)/", 1).alias("symbol"),

@@ -9,46 +9,50 @@ also being read).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import storage
+
 MONTH_PARTITION = "month"
 
+# Most partition values an upsert names explicitly; beyond this the touched
+# partitions are found with a semi-join instead.
+PRUNE_LIMIT = 10_000
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder to stage data in")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared work root for one run's outputs."""
-    path = os.path.join(work_root(spark), "barworks-runs", f"{label}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
+    path = storage.join(work_root(spark), "barworks-runs", f"{label}-{uuid.uuid4().hex[:12]}")
+    storage.mkdirs(spark, path)
     return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point Spark's reliable checkpoints at the work root when none is set."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(work_root(spark), "rdd-checkpoints"))
+        spark.sparkContext.setCheckpointDir(storage.join(work_root(spark), "rdd-checkpoints"))
 
 
-def exists(path: str) -> bool:
-    return os.path.isdir(path) and any(not n.startswith((".", "_")) or n == "_spark_metadata" for n in os.listdir(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a layer has been written at ``path`` (data files or a stream's log)."""
+    return any(not n.startswith((".", "_")) or n == "_spark_metadata" for n in storage.list_names(spark, path))
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A whole layer with its fixed schema; a layer not written yet is empty."""
-    if not exists(path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -86,10 +90,18 @@ def upsert_partitions(
     ensure_checkpoint_dir(spark)
     columns = [f.name for f in schema.fields]
     updates = updates.select(*columns, partition)
-    if exists(path):
-        touched = updates.select(partition).distinct()
+    if exists(spark, path):
         current = spark.read.parquet(path).select(*columns, partition)
-        existing = current.join(touched, current[partition].eqNullSafe(touched[partition]), "left_semi")
+        values = [r[0] for r in updates.select(partition).distinct().limit(PRUNE_LIMIT + 1).collect()]
+        if len(values) <= PRUNE_LIMIT:
+            # named values prune the scan to the touched partition folders
+            wanted = F.col(partition).isin([v for v in values if v is not None])
+            if None in values:
+                wanted = wanted | F.col(partition).isNull()
+            existing = current.where(wanted)
+        else:
+            touched = updates.select(partition).distinct()
+            existing = current.join(touched, current[partition].eqNullSafe(touched[partition]), "left_semi")
         merged = merge(existing, updates)
     else:
         merged = merge(spark.createDataFrame([], updates.schema), updates)

@@ -16,7 +16,6 @@ read before the topic's own folder, batch and stream alike.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import timestamp_literal, utc_now
 from ..schemas import TOPIC_RECORD
+from . import storage
 
 # Delivery settings of the publisher: all acks, 3 retries, 5 ms linger,
 # 16 KB batches, no compression, 30 s request timeout.
@@ -37,11 +37,11 @@ PRODUCER_OPTIONS = {
 }
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream accepts: folders and globs as they are, a single file as an exact glob."""
-    if any(ch in path for ch in "*?[{") or not os.path.isfile(path):
+    if any(ch in path for ch in "*?[{") or not storage.is_file(spark, path):
         return path
-    head, name = os.path.split(path.rstrip("/"))
+    head, _, name = path.rstrip("/").rpartition("/")
     return f"{head}/{{{name}}}"
 
 
@@ -102,17 +102,17 @@ class FileTopic:
     segments: tuple[str, ...] = ()
 
     def _own_files(self) -> str:
-        return os.path.join(self.root, "run=*", "*.parquet")
+        return storage.join(self.root, "run=*", "*.parquet")
 
-    def _has_own_files(self) -> bool:
-        return os.path.isdir(self.root) and any(
-            n.startswith("run=") and os.path.exists(os.path.join(self.root, n, "_SUCCESS"))
-            for n in os.listdir(self.root)
+    def _has_own_files(self, spark: SparkSession) -> bool:
+        return any(
+            n.startswith("run=") and storage.exists(spark, storage.join(self.root, n, "_SUCCESS"))
+            for n in storage.list_names(spark, self.root)
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
         parts = [spark.read.schema(TOPIC_RECORD).parquet(s) for s in self.segments]
-        if self._has_own_files():
+        if self._has_own_files(spark):
             parts.append(spark.read.schema(TOPIC_RECORD).parquet(self._own_files()))
         if not parts:
             return spark.createDataFrame([], TOPIC_RECORD)
@@ -127,7 +127,7 @@ class FileTopic:
         With ``fail_on_data_loss=False`` files removed by retention before they
         were read are skipped and the stream continues with what remains.
         """
-        os.makedirs(self.root, exist_ok=True)
+        storage.mkdirs(spark, self.root)
 
         def reader(path: str) -> DataFrame:
             r = spark.readStream.schema(TOPIC_RECORD)
@@ -135,15 +135,15 @@ class FileTopic:
                 r = r.option("ignoreMissingFiles", "true")
             return r.parquet(path)
 
-        streams = [reader(stream_path(s)) for s in self.segments]
-        streams.append(reader(stream_path(self._own_files())))
+        streams = [reader(stream_path(spark, s)) for s in self.segments]
+        streams.append(reader(stream_path(spark, self._own_files())))
         out = streams[0]
         for s in streams[1:]:
             out = out.unionByName(s)
         return out.select(*TOPIC_RECORD.fieldNames())
 
-    def committed(self, run_id: str) -> bool:
-        return os.path.exists(os.path.join(self.root, f"run={run_id}", "_SUCCESS"))
+    def committed(self, spark: SparkSession, run_id: str) -> bool:
+        return storage.exists(spark, storage.join(self.root, f"run={run_id}", "_SUCCESS"))
 
     def next_offset(self, spark: SparkSession) -> int:
         top = self.read(spark).agg(F.max("offset")).first()[0]
@@ -151,9 +151,9 @@ class FileTopic:
 
     def publish(self, records: DataFrame, run_id: str, timestamp: _dt.datetime | None = None) -> bool:
         """Append ``key, value, partition`` rows as run ``run_id``; False if already there."""
-        if self.committed(run_id):
-            return False
         spark = records.sparkSession
+        if self.committed(spark, run_id):
+            return False
         base = self.next_offset(spark)
         moment = timestamp or utc_now()
         out = records.select(
@@ -165,5 +165,5 @@ class FileTopic:
             timestamp_literal(moment).alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        out.write.mode("overwrite").parquet(os.path.join(self.root, f"run={run_id}"))
+        out.write.mode("overwrite").parquet(storage.join(self.root, f"run={run_id}"))
         return True

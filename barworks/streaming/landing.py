@@ -10,7 +10,6 @@ for errors, each with its own checkpoint.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.values import utc_now
 from ..operators.history import response_bars, response_errors
 from ..operators.validation import check_rows, dead_letters, encode_dead_letters, encode_messages, published_rows
+from ..sources import storage
 from ..sources.files import read_csv_text
 from .ingest import _start
 
@@ -65,7 +65,7 @@ def start_csv_publisher(
         ).select(
             "file", "total", (F.col("total") - F.col("failed")).alias("sent"), "failed", F.lit(batch_id).alias("batch_id")
         )
-        per_file.write.mode("overwrite").parquet(os.path.join(summary_path, f"batch_id={batch_id}"))
+        per_file.write.mode("overwrite").parquet(storage.join(summary_path, f"batch_id={batch_id}"))
 
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -76,6 +76,6 @@ def start_response_landing(
     responses: DataFrame, bars_path: str, errors_path: str, checkpoint_root: str, available_now: bool = True
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Flatten landed responses into daily bars, routing failures and malformed days aside."""
-    bars = _start(response_bars(responses), bars_path, os.path.join(checkpoint_root, "bars"), available_now)
-    errors = _start(response_errors(responses), errors_path, os.path.join(checkpoint_root, "errors"), available_now)
+    bars = _start(response_bars(responses), bars_path, storage.join(checkpoint_root, "bars"), available_now)
+    errors = _start(response_errors(responses), errors_path, storage.join(checkpoint_root, "errors"), available_now)
     return bars, errors

@@ -61,7 +61,7 @@ def test_history_job_writes_new_snapshots_and_is_idempotent(spark, workdir):
     first = jobs.job_history(spark, df, root, label="a")
     second = jobs.job_history(spark, df, root, label="b")
     assert first.outputs["history"] != second.outputs["history"] and os.path.isdir(first.outputs["history"])
-    assert latest_snapshot(root) == second.outputs["history"]
+    assert latest_snapshot(spark, root) == second.outputs["history"]
     a = sorted(tuple(r) for r in H.typed_history(read_csv_text(spark, first.outputs["history"])).collect())
     b = sorted(tuple(r) for r in H.typed_history(read_csv_text(spark, second.outputs["history"])).collect())
     assert a == b and len(a) == 2

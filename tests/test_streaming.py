@@ -1,3 +1,4 @@
+import math
 import os
 
 from barworks.operators.cleaning import build_silver, latest_bar
@@ -25,8 +26,13 @@ def _split_topic(spark, data_root, topic: FileTopic, pieces: int):
         yield i
 
 
+def _plain(x):
+    return "NaN" if isinstance(x, float) and math.isnan(x) else x
+
+
 def rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(_plain(x) for x in r) for r in df.select(*cols).collect()),
+                  key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def test_bronze_resumes_without_loss_or_repeats(spark, data_root, workdir):
