@@ -61,7 +61,8 @@ def _silver(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return C.build_silver(_bronze(spark, tables_dir), **kw)
 
 
-def _decoded_topic(spark: SparkSession, topic: FileTopic) -> DataFrame:
+def decoded_topic(spark: SparkSession, topic: FileTopic) -> DataFrame:
+    """A topic's price messages decoded, with their partition (no broker time)."""
     decoded = decode_prices(topic.read(spark), keep=("partition",))
     return decoded.select("partition", *[c for c in BRONZE.fieldNames() if c != "kafka_timestamp"])
 
@@ -145,7 +146,7 @@ def job_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the publish job into a fresh topic and return the published messages, decoded."""
     layout = _empty_layout(spark, "publish")
     jobs.job_publish(spark, Tables(spark, tables_dir).bar_csv(), layout.price_topic, layout.dead_letter_topic, "publish")
-    return _decoded_topic(spark, layout.price_topic)
+    return decoded_topic(spark, layout.price_topic)
 
 
 def history_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def history_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _empty_layout(spark, "history-to-topic")
     snapshot = jobs.job_history(spark, t.api_responses(), layout.history_root, t.bar_csv()).outputs["history"]
     jobs.job_publish(spark, snapshot, layout.price_topic, layout.dead_letter_topic, "history")
-    return _decoded_topic(spark, layout.price_topic).drop("processed_at")
+    return decoded_topic(spark, layout.price_topic).drop("processed_at")
 
 
 # --------------------------------------------------------------- dead letters

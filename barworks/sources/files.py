@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from ..schemas import API_RESPONSE, CSV_TEXT, HISTORY, HISTORY_COLUMNS, TOPIC_RECORD
+from ..schemas import API_RESPONSE, CSV_TEXT, HISTORY_COLUMNS, TOPIC_RECORD
 from . import storage
 
 
@@ -117,5 +117,3 @@ def read_landed_responses(spark: SparkSession, root: str) -> DataFrame:
         F.col("value").alias("body"),
     )
 
-
-HISTORY_SCHEMA = HISTORY

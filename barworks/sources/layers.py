@@ -51,10 +51,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A whole layer with its fixed schema; a layer not written yet is empty."""
+    """A whole layer with exactly its schema's columns; a layer not written yet is empty.
+
+    Partition columns of the storage layout are not part of the layer.
+    """
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def overwrite_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
