@@ -16,9 +16,10 @@ read before the topic's own folder, batch and stream alike.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.values import timestamp_literal, utc_now
@@ -45,6 +46,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{head}/{{{name}}}"
 
 
+# Upper bound of one micro-batch when a stream catches up on a backlog.
+MAX_FILES_PER_TRIGGER = 1000
+MAX_OFFSETS_PER_TRIGGER = 50_000_000
+
+
 @dataclass
 class KafkaTopic:
     """A topic on a Kafka cluster."""
@@ -63,7 +69,8 @@ class KafkaTopic:
         }
 
     def read_stream(self, spark: SparkSession, fail_on_data_loss: bool = False) -> DataFrame:
-        return spark.readStream.format("kafka").options(**self._reader_options(fail_on_data_loss)).load()
+        opts = {"maxOffsetsPerTrigger": str(MAX_OFFSETS_PER_TRIGGER), **self._reader_options(fail_on_data_loss)}
+        return spark.readStream.format("kafka").options(**opts).load()
 
     def read(self, spark: SparkSession) -> DataFrame:
         opts = self._reader_options(False)
@@ -95,6 +102,9 @@ class FileTopic:
     Offsets are unique and increasing within each partition but may be sparse:
     a run takes offsets above every offset already in the topic, spread by
     ``monotonically_increasing_id`` so no task has to number rows serially.
+    Each run records its highest offset in a small marker, so the next run
+    finds its starting offset without scanning the topic; segments are
+    scanned once, for their ``offset`` column only.
     """
 
     name: str
@@ -130,7 +140,7 @@ class FileTopic:
         storage.mkdirs(spark, self.root)
 
         def reader(path: str) -> DataFrame:
-            r = spark.readStream.schema(TOPIC_RECORD)
+            r = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
             if not fail_on_data_loss:
                 r = r.option("ignoreMissingFiles", "true")
             return r.parquet(path)
@@ -145,8 +155,33 @@ class FileTopic:
     def committed(self, spark: SparkSession, run_id: str) -> bool:
         return storage.exists(spark, storage.join(self.root, f"run={run_id}", "_SUCCESS"))
 
+    def _high_water(self, spark: SparkSession) -> int | None:
+        tops = []
+        for name in storage.list_names(spark, self.root):
+            folder = storage.join(self.root, name)
+            mark = storage.join(folder, "_HIGH_WATER")
+            if not name.startswith("run=") or not storage.exists(spark, storage.join(folder, "_SUCCESS")):
+                continue
+            if storage.exists(spark, mark):
+                tops.append(json.loads(storage.read_text(spark, mark))["max_offset"])
+            else:
+                # committed before its marker was written: read that run's offsets
+                tops.append(spark.read.schema(TOPIC_RECORD).parquet(folder).agg(F.max("offset")).first()[0])
+        if self.segments:
+            mark = storage.join(self.root, "_SEGMENTS_HIGH_WATER")
+            if not storage.exists(spark, mark):
+                top = None
+                for s in self.segments:
+                    v = spark.read.schema(TOPIC_RECORD).parquet(s).agg(F.max("offset")).first()[0]
+                    top = v if top is None or (v is not None and v > top) else top
+                storage.mkdirs(spark, self.root)
+                storage.write_text(spark, mark, json.dumps({"max_offset": top}))
+            tops.append(json.loads(storage.read_text(spark, mark))["max_offset"])
+        tops = [t for t in tops if t is not None]
+        return max(tops) if tops else None
+
     def next_offset(self, spark: SparkSession) -> int:
-        top = self.read(spark).agg(F.max("offset")).first()[0]
+        top = self._high_water(spark)
         return 0 if top is None else int(top) + 1
 
     def publish(self, records: DataFrame, run_id: str, timestamp: _dt.datetime | None = None) -> bool:
@@ -165,5 +200,8 @@ class FileTopic:
             timestamp_literal(moment).alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        out.write.mode("overwrite").parquet(storage.join(self.root, f"run={run_id}"))
+        seen = Observation(f"offsets-{run_id}")
+        folder = storage.join(self.root, f"run={run_id}")
+        out.observe(seen, F.max("offset").alias("top")).write.mode("overwrite").parquet(folder)
+        storage.write_text(spark, storage.join(folder, "_HIGH_WATER"), json.dumps({"max_offset": seen.get["top"]}))
         return True
