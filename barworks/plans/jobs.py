@@ -72,9 +72,8 @@ def job_history(
     old = H.typed_history(_text_rows(spark, source))
     new = H.response_bars(responses)
     merged = H.merge_history(old, new)
-    seen = Observation("history")
-    snapshot = write_history_snapshot(merged.observe(seen, F.count(F.lit(1)).alias("n")), history_root, label)
-    report = Report("history", {"history_rows": int(seen.get["n"])}, {"history": snapshot})
+    snapshot, rows = write_history_snapshot(merged, history_root, label)
+    report = Report("history", {"history_rows": rows}, {"history": snapshot})
     if errors_path:
         errors = H.response_errors(responses)
         report.counts["errors"] = overwrite_layer(errors, errors_path)

@@ -281,6 +281,158 @@ bronze AS (
 
 CSV_TO_MONTHLY_METRICS_SQL = f"WITH {CSV_METRICS_BRONZE_CTE},{CANDIDATES_CTE},{SILVER_CTE}{GOLD_SELECT}"
 
+# Landed responses flattened: one row per well-formed day, fields read by position.
+RESPONSE_BARS_CTE = f"""
+resp AS (
+    SELECT response_id, symbol, fetched_at,
+           CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS j
+    FROM api_responses
+),
+series AS (
+    SELECT response_id, symbol, fetched_at, j->'$."Time Series (Daily)"' AS ts
+    FROM resp WHERE json_type(j, '$."Time Series (Daily)"') = 'OBJECT'
+),
+days AS (
+    SELECT response_id, symbol, fetched_at, e.key AS day, e.value AS obj
+    FROM series, json_each(series.ts) AS e
+),
+fields AS (
+    SELECT d.response_id, d.day, g.id AS pos, json_extract_string(g.value, '$') AS txt
+    FROM days d, json_each(CASE WHEN json_type(d.obj) = 'OBJECT' THEN d.obj ELSE '{{}}'::JSON END) AS g
+),
+numbered AS (
+    SELECT response_id, day, pos, {_num('txt')} AS num FROM fields
+),
+per_day AS (
+    SELECT response_id, day, count(*) AS n, bool_and(num IS NOT NULL) AS all_numbers,
+           list(num ORDER BY pos) AS nums
+    FROM numbered GROUP BY response_id, day
+),
+bars AS (
+    SELECT d.response_id, d.symbol, d.fetched_at,
+           try_strptime(d.day, '%Y-%m-%d')::DATE AS date,
+           p.nums[1] AS open, p.nums[2] AS high, p.nums[3] AS low, p.nums[4] AS close, p.nums[5] AS volume
+    FROM days d JOIN per_day p ON d.response_id = p.response_id AND d.day = p.day
+    WHERE p.n = 5 AND p.all_numbers AND regexp_matches(d.day, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+      AND try_strptime(d.day, '%Y-%m-%d') IS NOT NULL
+)"""
+
+RESPONSE_BARS_SQL = f"""WITH {RESPONSE_BARS_CTE}
+SELECT response_id, symbol, fetched_at, date, open, high, low, close, volume FROM bars"""
+
+LATEST_RESPONSE_BARS_SQL = f"""WITH {RESPONSE_BARS_CTE},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, response_id DESC) AS rn FROM bars
+)
+SELECT symbol, date, open, high, low, close, volume, response_id FROM ranked WHERE rn = 1"""
+
+RESPONSE_COVERAGE_SQL = f"""WITH {RESPONSE_BARS_CTE},
+per_symbol AS (
+    SELECT r.symbol, count(*) AS responses,
+           count(*) FILTER (WHERE json_type(r.j, '$."Time Series (Daily)"') = 'OBJECT') AS usable,
+           max(r.fetched_at) AS last_fetched_at
+    FROM resp r GROUP BY r.symbol
+),
+covered AS (
+    SELECT symbol, count(DISTINCT date) AS days, min(date) AS first_date, max(date) AS last_date
+    FROM bars GROUP BY symbol
+)
+SELECT p.symbol, p.responses, p.usable, p.responses - p.usable AS failed, coalesce(c.days, 0) AS days,
+       c.first_date, c.last_date, p.last_fetched_at
+FROM per_symbol p LEFT JOIN covered c ON p.symbol = c.symbol"""
+
+# History merge: new bars over history; latest fetch, then highest id; then
+# the greatest values (the tie order Spark's struct maximum uses).
+MERGE_ROWS_CTE = f"""{RESPONSE_BARS_CTE},
+history AS ({CSV_TYPED_SQL}),
+merge_rows AS (
+    SELECT date, open, high, low, close, volume, symbol, 0 AS is_new,
+           NULL::TIMESTAMPTZ AS fetched_at, NULL::BIGINT AS response_id FROM history
+    UNION ALL
+    SELECT date, open, high, low, close, volume, symbol, 1, fetched_at, response_id FROM bars
+)"""
+
+_MERGE_ORDER = (
+    "is_new DESC, fetched_at DESC NULLS LAST, response_id DESC NULLS LAST, open DESC NULLS LAST, "
+    "high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST"
+)
+
+HISTORY_MERGE_SQL = f"""WITH {MERGE_ROWS_CTE},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY {_MERGE_ORDER}) AS rn
+    FROM merge_rows WHERE symbol IS NOT NULL AND date IS NOT NULL
+)
+SELECT date, open, high, low, close, volume, symbol FROM ranked WHERE rn = 1
+UNION ALL
+SELECT date, open, high, low, close, volume, symbol FROM merge_rows WHERE symbol IS NULL OR date IS NULL"""
+
+HISTORY_MERGE_BY_DATE_SQL = f"""WITH {MERGE_ROWS_CTE},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY date ORDER BY {_MERGE_ORDER}, symbol DESC NULLS LAST) AS rn
+    FROM merge_rows
+)
+SELECT date, open, high, low, close, volume, symbol FROM ranked WHERE rn = 1"""
+
+# Candidates that keep an unparsable date under a null day.
+UNDATED_CANDIDATES_CTE = CANDIDATES_CTE.replace(" AND day IS NOT NULL", "")
+
+MONTHLY_KEEP_UNDATED_SQL = f"WITH {BRONZE_CTE},{UNDATED_CANDIDATES_CTE},{SILVER_CTE}{GOLD_SELECT}"
+
+SILVER_PLAIN_SQL = f"""WITH {BRONZE_CTE},{CANDIDATES_CTE},{SILVER_CTE}
+SELECT date, symbol, round((high - low)::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS daily_range,
+       round((close - open)::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS price_change, close
+FROM silver"""
+
+GOLD_PREVIEW_SQL = f"""WITH {BRONZE_CTE},{CANDIDATES_CTE},{SILVER_CTE}, gold AS ({GOLD_SELECT})
+SELECT (row_number() OVER (ORDER BY symbol ASC NULLS FIRST, month ASC NULLS FIRST))::INTEGER AS position, *
+FROM gold ORDER BY symbol ASC NULLS FIRST, month ASC NULLS FIRST LIMIT 10"""
+
+CSV_TO_SILVER_SQL = f"""WITH {CSV_METRICS_BRONZE_CTE},{CANDIDATES_CTE},{SILVER_CTE}
+SELECT date, symbol, open, high, low, close, volume, daily_range, price_change FROM silver"""
+
+# The merged history as the publisher reads it back: dates as text, numbers as numbers.
+_HISTORY_RANKED = f"""
+ranked_history AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY {_MERGE_ORDER}) AS rn
+    FROM merge_rows WHERE symbol IS NOT NULL AND date IS NOT NULL
+),
+merged_history AS (
+    SELECT date, open, high, low, close, volume, symbol FROM ranked_history WHERE rn = 1
+    UNION ALL
+    SELECT date, open, high, low, close, volume, symbol FROM merge_rows WHERE symbol IS NULL OR date IS NULL
+),
+history_published AS (
+    SELECT (('0x' || substr(md5(symbol), 1, 8))::BIGINT % 4)::INTEGER AS "partition",
+           strftime(date, '%Y-%m-%d') AS date, symbol, open, high, low, close,
+           TRY_CAST(trunc(volume) AS BIGINT) AS volume, 'csv_file' AS source
+    FROM merged_history
+    WHERE symbol IS NOT NULL AND volume IS NOT NULL AND isfinite(volume)
+      AND TRY_CAST(trunc(volume) AS BIGINT) IS NOT NULL
+)"""
+
+HISTORY_TO_TOPIC_SQL = f"""WITH {MERGE_ROWS_CTE},{_HISTORY_RANKED}
+SELECT * FROM history_published"""
+
+# Full refresh: the published history joins the topic with a later broker time.
+REFRESH_BRONZE_CTE = f"""{MERGE_ROWS_CTE},{_HISTORY_RANKED},{BRONZE_CTE.replace("bronze AS (", "topic_bronze AS (", 1)},
+bronze AS (
+    SELECT "partition", "offset", "key", kafka_timestamp, readable, date, symbol, open, high, low, close, volume,
+           processed_at, source FROM topic_bronze
+    UNION ALL
+    SELECT "partition", -row_number() OVER () AS "offset", NULL AS "key", TIMESTAMPTZ '9999-01-01 00:00:00+00' AS kafka_timestamp,
+           true AS readable, date, symbol, open, high, low, close, volume, 'refresh' AS processed_at, source
+    FROM history_published
+)"""
+
+REFRESH_GOLD_SQL = f"WITH {REFRESH_BRONZE_CTE},{CANDIDATES_CTE},{SILVER_CTE}{GOLD_SELECT}"
+
+LAYER_COUNTS_SQL = f"""WITH {MERGE_ROWS_CTE},{_HISTORY_RANKED},{BRONZE_CTE},{CANDIDATES_CTE},{SILVER_CTE},
+gold AS ({GOLD_SELECT})
+SELECT 'history' AS layer, count(*) AS rows FROM merged_history
+UNION ALL SELECT 'bronze', count(*) FROM bronze
+UNION ALL SELECT 'silver', count(*) FROM silver
+UNION ALL SELECT 'gold', count(*) FROM gold"""
+
 # Query name -> statement.
 ORACLES = {
     "job_bronze": BRONZE_SQL,
@@ -315,4 +467,18 @@ ORACLES = {
     "stream_publish_csv": PUBLISHED_SQL,
     "csv_history_typed": CSV_TYPED_SQL,
     "csv_to_monthly_metrics": CSV_TO_MONTHLY_METRICS_SQL,
+    "api_response_bars": RESPONSE_BARS_SQL,
+    "stream_response_landing": RESPONSE_BARS_SQL,
+    "latest_response_bars": LATEST_RESPONSE_BARS_SQL,
+    "response_coverage": RESPONSE_COVERAGE_SQL,
+    "job_history": HISTORY_MERGE_SQL,
+    "history_merge_by_date": HISTORY_MERGE_BY_DATE_SQL,
+    "monthly_metrics_keep_undated": MONTHLY_KEEP_UNDATED_SQL,
+    "silver_plain_doubles": SILVER_PLAIN_SQL,
+    "gold_preview": GOLD_PREVIEW_SQL,
+    "csv_to_silver": CSV_TO_SILVER_SQL,
+    "history_to_topic": HISTORY_TO_TOPIC_SQL,
+    "responses_to_serving_table": REFRESH_GOLD_SQL,
+    "resume_full_refresh": REFRESH_GOLD_SQL,
+    "layer_row_counts": LAYER_COUNTS_SQL,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -72,18 +72,21 @@ def read_history_text(spark: SparkSession, path: str | None) -> DataFrame:
     return df.select(*[(F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c) for c in CSV_TEXT.fieldNames()])
 
 
-def write_history_snapshot(history: DataFrame, root: str, label: str | None = None) -> str:
+def write_history_snapshot(history: DataFrame, root: str, label: str | None = None) -> tuple[str, int]:
     """Write the history as a new headed CSV snapshot, sorted by symbol then date.
 
     Snapshots are never rewritten in place: each goes to its own folder under
     ``root``, so the history being read stays intact until the new one is
-    complete. Returns the snapshot path.
+    complete. Returns the snapshot path and the rows written (observed above
+    the sort, whose sampling pass would otherwise be counted too).
     """
     name = label or time.strftime("%Y%m%dT%H%M%S") + f"-{time.time_ns() % 1_000_000:06d}"
     path = storage.join(root, f"snapshot={name}")
+    seen = Observation(f"history-{name}")
     (
         history.select(*HISTORY_COLUMNS)
         .orderBy("symbol", "date")
+        .observe(seen, F.count(F.lit(1)).alias("n"))
         .write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
@@ -91,7 +94,7 @@ def write_history_snapshot(history: DataFrame, root: str, label: str | None = No
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return path
+    return path, int(seen.get["n"])
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
