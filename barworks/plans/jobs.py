@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from ..functions.values import utc_now
 from ..operators import history as H
 from ..operators import validation as V
-from ..operators.cleaning import build_silver
+from ..operators.cleaning import build_silver, rejects
+from ..operators.messages import decode_prices
 from ..operators.metrics import first_rows, monthly_metrics, sort_monthly
 from ..schemas import BRONZE, GOLD, SILVER
 from ..sources.files import latest_snapshot, read_csv_text, read_history_text, write_history_snapshot
@@ -139,6 +140,18 @@ def job_silver(
     return Report("silver", {"silver_rows": n}, {"silver": silver_path}, preview)
 
 
+def job_quarantine(spark: SparkSession, price_topic, rejects_path: str) -> Report:
+    """Write every price message silver drops, with its first failing rule, beside silver.
+
+    Messages are identified by partition and offset, which bronze does not
+    keep, so the quarantine is taken from the topic itself.
+    """
+    decoded = decode_prices(price_topic.read(spark), keep=("partition", "offset"))
+    n = overwrite_layer(rejects(decoded), rejects_path)
+    log.info("quarantine: %d messages", n)
+    return Report("quarantine", {"rejected": n}, {"rejects": rejects_path})
+
+
 def job_gold(spark: SparkSession, silver_path: str, gold_path: str, exact_arithmetic: bool = True) -> Report:
     """Rebuild the monthly metrics in full, sorted by symbol then month."""
     silver = read_layer(spark, silver_path, SILVER)

@@ -249,9 +249,11 @@ def silver_plain_doubles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message silver drops, with the first rule it fails."""
-    decoded = decode_prices(Tables(spark, tables_dir).price_messages(), keep=("partition", "offset"))
-    return C.rejects(decoded)
+    """Every message silver drops, with the first rule it fails, written beside silver."""
+    layout = _layout(spark, tables_dir, "quarantine")
+    path = layout.path("silver_rejects")
+    jobs.job_quarantine(spark, layout.price_topic, path)
+    return spark.read.parquet(path)
 
 
 def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

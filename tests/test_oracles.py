@@ -1,4 +1,7 @@
-"""Queries compared with DuckDB statements over the sf0.01 tables."""
+"""Queries compared with DuckDB statements over the sf0.01 tables and the odd tables.
+
+The odd tables are a small copy with nulls, repeated rows and repeated keys.
+"""
 
 import os
 
@@ -9,6 +12,9 @@ from barworks.plans.sql import ORACLES
 from compare import differences
 
 CHECKED = sorted(n for n in ORACLES if hasattr(q, n))
+# Lazy plans over the tables (no stored layers), quick enough to run twice.
+LAZY = [n for n in CHECKED if not n.startswith(("job_", "stream_", "monitor_", "csv_to_", "history_to", "responses_to",
+                                                "layer_", "gold_preview", "silver_incremental", "gold_incremental"))]
 
 
 @pytest.mark.parametrize("name", CHECKED)
@@ -17,10 +23,9 @@ def test_query_matches_statement(spark, data_root, name):
     assert differences(getattr(q, name)(spark, sf), sf, ORACLES[name]) == []
 
 
-def test_odd_tables_run(spark, data_root):
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+@pytest.mark.parametrize("name", LAZY)
+def test_query_matches_statement_on_odd_tables(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
-    for name in ("topic_to_monthly_metrics", "silver_rejects", "csv_row_verdicts", "api_response_bars",
-                 "dead_letter_records", "symbol_text_variants"):
-        assert differences(getattr(q, name)(spark, odd), odd, ORACLES[name]) == [] if name in ORACLES else True
+    assert differences(getattr(q, name)(spark, odd), odd, ORACLES[name]) == []

@@ -100,3 +100,15 @@ def test_results_do_not_depend_on_partitioning(spark, workdir):
     one = gold_rows(monthly_metrics(build_silver(to_bronze(records.coalesce(1)))))
     many = gold_rows(monthly_metrics(build_silver(to_bronze(records.repartition(7)))))
     assert one == many
+
+
+def test_missing_history_is_empty_but_missing_publish_input_fails(spark, workdir):
+    import pytest
+
+    from barworks.operators.history import typed_history
+    from barworks.sources.files import read_history_text
+
+    assert typed_history(read_history_text(spark, os.path.join(workdir, "absent.csv"))).count() == 0
+    layout = Layout(os.path.join(workdir, "deploy"))
+    with pytest.raises(Exception):
+        jobs.job_publish(spark, os.path.join(workdir, "absent.csv"), layout.price_topic, layout.dead_letter_topic, "r")
