@@ -112,3 +112,19 @@ def test_missing_history_is_empty_but_missing_publish_input_fails(spark, workdir
     layout = Layout(os.path.join(workdir, "deploy"))
     with pytest.raises(Exception):
         jobs.job_publish(spark, os.path.join(workdir, "absent.csv"), layout.price_topic, layout.dead_letter_topic, "r")
+
+
+def test_plain_doubles_stay_within_a_cent_of_exact(spark, data_root):
+    from barworks.plans import queries as q
+
+    sf = os.path.join(data_root, "sf0.01")
+    exact = {(r.symbol, r.month): r for r in q.topic_to_monthly_metrics(spark, sf).collect()}
+    plain = {(r.symbol, r.month): r for r in q.gold_plain_doubles(spark, sf).collect()}
+    assert exact.keys() == plain.keys()
+    for key, e in exact.items():
+        p = plain[key]
+        assert e.max_high == p.max_high and e.min_low == p.min_low
+        assert abs(e.avg_volume - p.avg_volume) <= 1
+        for c in ("avg_close", "net_price_change", "avg_daily_range"):
+            a, b = getattr(e, c), getattr(p, c)
+            assert abs(a - b) <= max(0.01 + 1e-9, 0.001 * abs(a)), (key, c, a, b)
