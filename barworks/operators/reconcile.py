@@ -25,17 +25,19 @@ COMPARED = ("open", "high", "low", "close", "volume")
 def reconcile(history: DataFrame, silver: DataFrame) -> DataFrame:
     """Bars missing from either side, or differing in value (NaN equals NaN)."""
     h = history.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select(
-        "symbol", "date", *[F.col(c).alias(f"history_{c}") for c in COMPARED]
+        "symbol", "date", F.lit(True).alias("_in_history"), *[F.col(c).alias(f"history_{c}") for c in COMPARED]
+    )
+    s = silver.select(
+        "symbol", "date", F.lit(True).alias("_in_silver"),
+        *[F.col(c).cast("double").alias(f"silver_{c}") for c in COMPARED],
     )
-    s = silver.select("symbol", "date", *[F.col(c).cast("double").alias(f"silver_{c}") for c in COMPARED])
     joined = h.join(s, ["symbol", "date"], "full_outer")
-    in_h = F.col("history_close").isNotNull() | F.col("history_open").isNotNull() | F.col("history_volume").isNotNull()
     differs = F.lit(False)
     for c in COMPARED:
         differs = differs | ~F.col(f"history_{c}").eqNullSafe(F.col(f"silver_{c}"))
     status = (
-        F.when(F.col("silver_close").isNull(), F.lit("missing_in_silver"))
-        .when(~in_h & F.col("history_close").isNull(), F.lit("missing_in_history"))
+        F.when(F.col("_in_silver").isNull(), F.lit("missing_in_silver"))
+        .when(F.col("_in_history").isNull(), F.lit("missing_in_history"))
         .when(differs, F.lit("differs"))
     )
     return joined.withColumn("status", status).where(F.col("status").isNotNull()).select(

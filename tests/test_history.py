@@ -68,3 +68,18 @@ def test_history_job_writes_new_snapshots_and_is_idempotent(spark, workdir):
     header = open([os.path.join(second.outputs["history"], n) for n in os.listdir(second.outputs["history"])
                    if n.endswith(".csv")][0]).readline().strip()
     assert header == "date,open,high,low,close,volume,symbol"
+
+
+def test_reconcile_reports_each_kind_once(spark):
+    from barworks.operators.reconcile import reconcile
+
+    d = dt.date(2024, 1, 2)
+    history = spark.createDataFrame(
+        [(d, 1.0, 2.0, 0.5, 1.5, 10.0, "A"), (d, 1.0, 2.0, 0.5, 1.5, 10.0, "B"),
+         (d, None, None, None, None, None, "C"), (None, 1.0, 1.0, 1.0, 1.0, 1.0, "D")], HISTORY)
+    silver = spark.createDataFrame(
+        [(d, "A", 1.0, 2.0, 0.5, 1.5, 10), (d, "B", 1.0, 2.0, 0.5, 1.6, 10), (d, "C", 1.0, 1.0, 1.0, 1.0, 1),
+         (d, "E", 1.0, 1.0, 1.0, 1.0, 1)],
+        "date date, symbol string, open double, high double, low double, close double, volume long")
+    got = {(r.symbol, r.status) for r in reconcile(history, silver).collect()}
+    assert got == {("B", "differs"), ("C", "differs"), ("E", "missing_in_history")}
