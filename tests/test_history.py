@@ -83,3 +83,14 @@ def test_reconcile_reports_each_kind_once(spark):
         "date date, symbol string, open double, high double, low double, close double, volume long")
     got = {(r.symbol, r.status) for r in reconcile(history, silver).collect()}
     assert got == {("B", "differs"), ("C", "differs"), ("E", "missing_in_history")}
+
+
+def test_merging_again_with_the_same_responses_changes_nothing(spark):
+    df = responses(spark, [("AAA", series_body(GOOD_DAYS))])
+    old = spark.createDataFrame([(dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 10.0, 1.0, "AAA"),
+                                 (None, 1.0, 1.0, 1.0, 5.0, 1.0, None)], HISTORY)
+    once = H.merge_history(old, H.response_bars(df))
+    twice = H.merge_history(once, H.response_bars(df))
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    assert sorted(map(tuple, once.collect()), key=key) == sorted(map(tuple, twice.collect()), key=key)
+    assert H.merge_history(old, H.response_bars(df.limit(0))).count() == old.count()

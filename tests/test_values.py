@@ -56,3 +56,32 @@ def test_exact_difference_rounds_ties_away_from_zero(spark):
     df = spark.createDataFrame([(10.375, 0.0), (1.005, 0.0), (0.3, 0.1), (-1.005, 0.0), (10.75, 9.5)], "a double, b double")
     got = [r.d for r in df.select(exact_difference(F.col("a"), F.col("b")).alias("d")).collect()]
     assert got == [10.38, 1.01, 0.2, -1.01, 1.25]
+
+
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
+
+number_text = st.one_of(
+    st.floats(allow_nan=False, allow_infinity=False).map(repr),
+    st.integers(-10**20, 10**20).map(str),
+    st.from_regex(r"\A[ ]?[+-]?[0-9]{0,4}\.?[0-9]{0,4}([eE][+-]?[0-9]{1,3})?[ ]?\Z"),
+    st.sampled_from(["nan", "NaN", "-inf", "+Infinity", "1,204.50", "abc", "#N/A", "-", ".", "e5", "1e", "0x1p3"]),
+)
+
+
+@settings(max_examples=40, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(number_text, min_size=1, max_size=30))
+def test_parse_number_agrees_with_python_float(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(parse_number(F.col("t")).alias("v")).collect()]
+    for text, value in zip(texts, got):
+        try:
+            want = float(text)
+        except ValueError:
+            want = None
+        if want is None:
+            assert value is None, text
+        elif math.isnan(want):
+            assert value is not None and math.isnan(value), text
+        else:
+            assert value == want, text
