@@ -2,9 +2,10 @@
 
 Counts live in Spark's state store and each trigger writes the groups it
 updated into a table keyed by group, replacing their earlier counts. Price
-counts use a three-day watermark (messages up to three days late still
-count; older state is dropped); dead-letter counts keep every hour, which is
-a small state (hours x five kinds).
+counts keep an hour's state for four days of event time: a message up to
+three days behind its partition still counts even when other partitions have
+moved event time on, and older state is dropped. Dead-letter counts keep
+every hour, which is a small state (hours x five kinds).
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ DEAD_LETTER_RATE = T.StructType(
     ]
 )
 
-LATE_ALLOWANCE = "3 days"
+LATE_ALLOWANCE = "4 days"
 
 
 def _utc_day(ts) -> F.Column:
