@@ -77,3 +77,27 @@ def test_merging_batches_in_any_order(spark, data_root, workdir):
         maintainer.merge_records(records.where(F.col("offset") % 3 == i))
     full = build_silver(to_bronze(records))
     assert rows(read_layer(spark, silver, SILVER), SILVER_OUT) == rows(full, SILVER_OUT)
+
+
+def test_hourly_counts_across_batches_include_late_messages(spark, workdir):
+    import datetime as dt
+
+    from barworks.streaming import counts as SC
+    from fixtures import message, topic_rows
+
+    topic = FileTopic("daily_bars", os.path.join(workdir, "topic"))
+    table, ck = os.path.join(workdir, "counts"), os.path.join(workdir, "ck")
+    t0 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
+    first = topic_rows(spark, [message(), message(close=0.0), message(symbol="BBB")], start=t0)
+    first.write.parquet(os.path.join(topic.root, "run=a"))
+    run(SC.start_hourly_message_counts(topic.read_stream(spark), table, ck))
+    # a later batch: newer messages and one two days late for the first hour
+    late = topic_rows(spark, [message(), message()], start=t0 + dt.timedelta(days=2))
+    late = late.union(topic_rows(spark, [message(close=1.0)], start=t0 + dt.timedelta(minutes=5)))
+    late.write.parquet(os.path.join(topic.root, "run=b"))
+    run(SC.start_hourly_message_counts(topic.read_stream(spark), table, ck))
+    got = {(r.symbol, r.hour_start.isoformat()): (r.messages, r.valid) for r in read_layer(spark, table, SC.HOURLY_COUNTS).collect()}
+    assert got[("AAA", "2026-03-01T10:00:00")] == (3, 2)
+    assert got[("BBB", "2026-03-01T10:00:00")] == (1, 1)
+    assert got[("AAA", "2026-03-03T10:00:00")] == (2, 2)
+    assert len(got) == 3
