@@ -87,7 +87,8 @@ def upsert_partitions(
     Only partitions that ``updates`` touches are read and rewritten.
     ``merge(existing_rows, updates)`` returns the new content of those
     partitions (both inputs carry ``schema`` plus the partition column).
-    Returns the merged rows of the touched partitions (checkpointed).
+    ``updates`` must hold one row per key. Returns the merged rows of the
+    touched partitions (checkpointed).
     """
     spark = updates.sparkSession
     ensure_checkpoint_dir(spark)
@@ -107,7 +108,8 @@ def upsert_partitions(
             existing = current.join(touched, current[partition].eqNullSafe(touched[partition]), "left_semi")
         merged = merge(existing, updates)
     else:
-        merged = merge(spark.createDataFrame([], updates.schema), updates)
+        # first write: updates are already one row per key
+        merged = updates
     merged = merged.select(*columns, partition).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")

@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from barworks.operators import validation as V
 from barworks.operators.cleaning import build_silver
