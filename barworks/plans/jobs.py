@@ -32,7 +32,7 @@ from ..schemas import BRONZE, GOLD, SILVER
 from ..sources.files import latest_snapshot, read_csv_text, read_history_text, write_history_snapshot
 from ..sources.layers import overwrite_layer, read_layer
 from ..sources.serving import ServingTable
-from ..streaming.ingest import run, start_bronze
+from ..streaming.ingest import run_counting, start_bronze
 
 log = logging.getLogger("barworks")
 
@@ -118,8 +118,7 @@ def job_bronze(
 ) -> Report:
     """Drain what the price topic holds past the checkpoint into bronze, then stop."""
     records = price_topic.read_stream(spark, fail_on_data_loss=fail_on_data_loss)
-    query = run(start_bronze(records, bronze_path, checkpoint, keep_raw=keep_raw))
-    added = sum(p.get("numInputRows", 0) for p in query.recentProgress) if query.recentProgress else 0
+    _, added = run_counting(spark, lambda: start_bronze(records, bronze_path, checkpoint, keep_raw=keep_raw))
     return Report("bronze", {"added": added}, {"bronze": bronze_path})
 
 

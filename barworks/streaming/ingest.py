@@ -8,8 +8,11 @@ then stops; ``False`` runs continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+import threading
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ..operators.cleaning import rejects
 from ..operators.messages import decode_prices, price_monitor_view, dead_letter_fields, to_bronze
@@ -34,6 +37,63 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+class InputRows(StreamingQueryListener):
+    """Counts the rows each streaming query read, over all of its micro-batches.
+
+    A query's own ``recentProgress`` keeps only the latest updates, so a long
+    catch-up would be under-counted; a listener sees every batch.
+    """
+
+    def __init__(self):
+        self._rows: dict[str, dict[int, int]] = {}
+        self._lock = threading.Lock()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        p = event.progress
+        with self._lock:
+            self._rows.setdefault(str(p.id), {})[p.batchId] = p.numInputRows
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
+
+    def total(self, query: StreamingQuery, timeout: float = 60.0) -> int:
+        """Rows read by a finished query, once its last batch with data has been reported here.
+
+        Batches without data may be reported as idle instead, so only the last
+        batch that read rows is waited for.
+        """
+        with_data = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+        if not with_data:
+            return 0
+        last = max(with_data)
+        deadline = time.monotonic() + timeout
+        while True:
+            with self._lock:
+                seen = self._rows.get(str(query.id), {})
+                if last in seen:
+                    return sum(seen.values())
+            if time.monotonic() > deadline:
+                raise TimeoutError("progress of the streaming query was not delivered")
+            time.sleep(0.05)
+
+
+def run_counting(spark: SparkSession, start) -> tuple[StreamingQuery, int]:
+    """Start a query with ``start()``, wait for it, and return it with the rows it read."""
+    listener = InputRows()
+    spark.streams.addListener(listener)
+    try:
+        query = run(start())
+        return query, listener.total(query)
+    finally:
+        spark.streams.removeListener(listener)
+
+
 def start_bronze(
     records: DataFrame, bronze_path: str, checkpoint: str, keep_raw: bool = False, available_now: bool = True
 ) -> StreamingQuery:

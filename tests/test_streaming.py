@@ -101,3 +101,17 @@ def test_hourly_counts_across_batches_include_late_messages(spark, workdir):
     assert got[("BBB", "2026-03-01T10:00:00")] == (1, 1)
     assert got[("AAA", "2026-03-03T10:00:00")] == (2, 2)
     assert len(got) == 3
+
+
+def test_bronze_counts_every_micro_batch(spark, data_root, workdir):
+    from barworks.sources import topics
+
+    topic = FileTopic("daily_bars", os.path.join(workdir, "topic"))
+    list(_split_topic(spark, data_root, topic, 3))
+    limit = topics.MAX_FILES_PER_TRIGGER
+    topics.MAX_FILES_PER_TRIGGER = 1  # one file per micro-batch
+    try:
+        report = jobs.job_bronze(spark, topic, os.path.join(workdir, "bronze"), os.path.join(workdir, "ck"))
+    finally:
+        topics.MAX_FILES_PER_TRIGGER = limit
+    assert report.counts["added"] == topic.read(spark).count()
