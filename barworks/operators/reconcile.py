@@ -67,6 +67,7 @@ def replay_dead_letters(
     checked = V.check_rows(rows.select(*V.TEXT_COLUMNS, F.col("partition").alias("dead_partition"),
                                        F.col("offset").alias("dead_offset")),
                            carry=("dead_partition", "dead_offset"))
+    checked = V.limit_message_size(checked, clock)
     passing = V.published_rows(checked, clock)
     price_topic.publish(V.encode_messages(passing), run_id=run_id, timestamp=clock)
     return passing

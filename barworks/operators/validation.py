@@ -10,7 +10,11 @@ failing check is reported:
    order, holds text that is not a number (``nan`` and ``inf`` are numbers;
    an empty price passes as null);
 4. ``Data validation failed: volume``: volume is empty, not a number, NaN,
-   infinite or past 64 bits once truncated toward zero.
+   infinite or past 64 bits once truncated toward zero;
+5. ``Message too large: <n> bytes``: the encoded message would exceed the
+   topic's message size limit, so the send would fail. The publishing jobs
+   apply this transport rule with :func:`limit_message_size`; the row
+   verdicts alone cover rules 1-4.
 
 ``date`` is never checked. All of it is column expressions: no row passes
 through Python.
@@ -34,6 +38,8 @@ PRICE_TOPIC = "daily_bars"
 DEAD_LETTER_TOPIC = "daily_bars_dlq"
 SOURCE_LABEL = "csv_file"
 PARTITIONS = 4
+# Largest message the producer sends (Kafka's default request size).
+MAX_MESSAGE_BYTES = 1_048_576
 
 
 def check_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -64,6 +70,21 @@ def check_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return typed.withColumn("error", error)
 
 
+def limit_message_size(checked: DataFrame, processed_at: _dt.datetime, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
+    """Reject passing rows whose encoded message would exceed ``max_bytes``."""
+    message = {
+        "date": F.col("date"),
+        "symbol": F.col("symbol"),
+        **{c: F.col(f"_{c}") for c in (*PRICES, "volume")},
+        "processed_at": F.lit(iso_utc(processed_at)),
+        "source": F.lit(SOURCE_LABEL),
+    }
+    size = F.octet_length(encode_price_message(message))
+    too_large = F.col("error").isNull() & (size > max_bytes)
+    reason = F.format_string("Message too large: %d bytes", size)
+    return checked.withColumn("error", F.when(too_large, reason).otherwise(F.col("error")))
+
+
 def verdicts(rows: DataFrame) -> DataFrame:
     """Each row's original text and its rejection reason (null when it passes)."""
     return check_rows(rows).select(*TEXT_COLUMNS, "error")

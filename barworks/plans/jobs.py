@@ -99,7 +99,7 @@ def job_publish(
     """
     moment = clock or utc_now()
     rows = csv if isinstance(csv, DataFrame) else read_csv_text(spark, csv)
-    checked = V.check_rows(rows)
+    checked = V.limit_message_size(V.check_rows(rows), moment)
     sent_seen, failed_seen = Observation("sent"), Observation("failed")
     valid = V.published_rows(checked, moment).observe(sent_seen, F.count(F.lit(1)).alias("n"))
     rejected = V.dead_letters(checked, moment).observe(failed_seen, F.count(F.lit(1)).alias("n"))

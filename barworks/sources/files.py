@@ -112,7 +112,7 @@ def read_landed_responses(spark: SparkSession, root: str) -> DataFrame:
     The requested symbol comes from the folder, the fetch time from the file's
     modification time, and the id from the file path.
     """
-    raw = spark.read.option("wholetext", True).text(storage.join(root, "symbol=*", "*"))
+    raw = spark.read.text(storage.join(root, "symbol=*", "*"), wholetext=True)
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
         F.regexp_extract(F.col("_metadata.file_path"), r"symbol=([^/]+)/", 1).alias("symbol"),

@@ -17,7 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.values import utc_now
 from ..operators.history import response_bars, response_errors
-from ..operators.validation import check_rows, dead_letters, encode_dead_letters, encode_messages, published_rows
+from ..operators.validation import (
+    check_rows,
+    dead_letters,
+    encode_dead_letters,
+    encode_messages,
+    limit_message_size,
+    published_rows,
+)
 from ..sources import storage
 from ..sources.files import read_csv_text
 from .ingest import _start
@@ -56,7 +63,7 @@ def start_csv_publisher(
             return
         moment: _dt.datetime = clock() if clock else utc_now()
         rows = read_csv_text(spark, paths).withColumn("file", F.col("_metadata.file_path"))
-        checked = check_rows(rows, carry=("file",))
+        checked = limit_message_size(check_rows(rows, carry=("file",)), moment)
         run_id = f"csv-batch-{batch_id}"
         price_topic.publish(encode_messages(published_rows(checked, moment)), run_id=run_id, timestamp=moment)
         dead_letter_topic.publish(encode_dead_letters(dead_letters(checked, moment)), run_id=run_id, timestamp=moment)

@@ -94,3 +94,18 @@ def test_merging_again_with_the_same_responses_changes_nothing(spark):
     key = lambda r: tuple((x is None, str(x)) for x in r)
     assert sorted(map(tuple, once.collect()), key=key) == sorted(map(tuple, twice.collect()), key=key)
     assert H.merge_history(old, H.response_bars(df.limit(0))).count() == old.count()
+
+
+def test_reading_landed_response_files(spark, workdir):
+    from barworks.sources.files import read_landed_responses
+
+    for symbol, body in (("AAA", series_body(GOOD_DAYS)), ("BBB", json.dumps({"Note": "rate limited"}))):
+        folder = os.path.join(workdir, "landing", f"symbol={symbol}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "response-1.json"), "w") as fh:
+            fh.write(body)
+    landed = read_landed_responses(spark, os.path.join(workdir, "landing"))
+    assert sorted(r.symbol for r in landed.collect()) == ["AAA", "BBB"]
+    assert landed.select("response_id").distinct().count() == 2
+    bars = sorted((r.symbol, str(r.date)) for r in H.response_bars(landed).collect())
+    assert bars == [("AAA", "2024-01-02"), ("AAA", "2024-01-03")]

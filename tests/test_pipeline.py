@@ -127,3 +127,11 @@ def test_plain_doubles_stay_within_a_cent_of_exact(spark, data_root):
         for c in ("avg_close", "net_price_change", "avg_daily_range"):
             a, b = getattr(e, c), getattr(p, c)
             assert abs(a - b) <= max(0.01 + 1e-9, 0.001 * abs(a)), (key, c, a, b)
+
+
+def test_oversized_message_becomes_a_dead_letter(spark):
+    rows = edge_rows(spark).limit(2)
+    checked = V.limit_message_size(V.check_rows(rows), CLOCK, max_bytes=150)
+    errors = [r.error for r in checked.collect()]
+    assert all(e is not None and e.startswith("Message too large: ") for e in errors)
+    assert V.limit_message_size(V.check_rows(rows), CLOCK).where("error is not null").count() == 0
