@@ -135,3 +135,16 @@ def test_oversized_message_becomes_a_dead_letter(spark):
     errors = [r.error for r in checked.collect()]
     assert all(e is not None and e.startswith("Message too large: ") for e in errors)
     assert V.limit_message_size(V.check_rows(rows), CLOCK).where("error is not null").count() == 0
+
+
+def test_csv_columns_bind_by_header_name(spark, workdir):
+    from barworks.sources.files import read_csv_text
+
+    path = os.path.join(workdir, "reordered.csv")
+    with open(path, "w") as fh:
+        fh.write("symbol,volume,close,low,high,open,date,venue\n")
+        fh.write("AAA,1000.0,10.5,9.5,10.75,10.0,2024-01-02,MAIN\n")
+        fh.write(",1000.0,10.5,9.5,10.75,10.0,2024-01-02,MAIN\n")
+    checked = V.check_rows(read_csv_text(spark, path)).collect()
+    assert checked[0].error is None and checked[0]._open == 10.0 and checked[0]._volume == 1000
+    assert checked[1].error == "Symbol must be string, got null"
