@@ -375,7 +375,8 @@ def reconcile_history_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _maintained(spark: SparkSession, tables_dir: str, label: str, gold=False, latest=False, from_bronze=False,
-                serving=False):
+                serving=False) -> Layout:
+    """Run a bar maintainer over the topic (or over bronze it first drains) to the end."""
     layout = _layout(spark, tables_dir, label)
     maintainer = BarMaintainer(
         silver_path=layout.silver,
@@ -389,36 +390,36 @@ def _maintained(spark: SparkSession, tables_dir: str, label: str, gold=False, la
     else:
         stream = layout.price_topic.read_stream(spark)
     SI.run(maintainer.start(stream, layout.path("_checkpoints", "maintain"), from_bronze=from_bronze))
-    return layout, maintainer
+    return layout
 
 
 def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver upserted batch by batch from the topic stream."""
-    layout, _ = _maintained(spark, tables_dir, "stream-silver")
+    layout = _maintained(spark, tables_dir, "stream-silver")
     return read_layer(spark, layout.silver, SILVER).select(*SILVER_OUT)
 
 
 def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver merged from bronze rows appended since the last run."""
-    layout, _ = _maintained(spark, tables_dir, "silver-incremental", from_bronze=True)
+    layout = _maintained(spark, tables_dir, "silver-incremental", from_bronze=True)
     return read_layer(spark, layout.silver, SILVER).select(*SILVER_OUT)
 
 
 def stream_monthly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold kept current per touched (symbol, month) as messages arrive."""
-    layout, _ = _maintained(spark, tables_dir, "stream-gold", gold=True)
+    layout = _maintained(spark, tables_dir, "stream-gold", gold=True)
     return read_layer(spark, layout.gold, GOLD)
 
 
 def gold_incremental_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows of touched months recomputed from changed silver bars, serving updated alike."""
-    layout, maintainer = _maintained(spark, tables_dir, "gold-incremental", gold=True, from_bronze=True, serving=True)
+    layout = _maintained(spark, tables_dir, "gold-incremental", gold=True, from_bronze=True, serving=True)
     return read_layer(spark, layout.gold, GOLD)
 
 
 def stream_latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticker's latest bar kept current as messages arrive."""
-    layout, _ = _maintained(spark, tables_dir, "stream-latest", latest=True)
+    layout = _maintained(spark, tables_dir, "stream-latest", latest=True)
     return spark.read.parquet(layout.path("latest")).select(*C.LATEST_BAR_COLUMNS)
 
 
