@@ -68,6 +68,5 @@ def replay_dead_letters(
                                        F.col("offset").alias("dead_offset")),
                            carry=("dead_partition", "dead_offset"))
     checked = V.limit_message_size(checked, clock)
-    passing = V.published_rows(checked, clock)
-    price_topic.publish(V.encode_messages(passing), run_id=run_id, timestamp=clock)
-    return passing
+    price_topic.publish(V.message_records(checked), run_id=run_id, timestamp=clock)
+    return V.published_rows(checked, clock)

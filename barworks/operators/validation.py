@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_codec import encode_price_message
 from ..functions.values import iso_utc, parse_number, symbol_partition, truncate_to_long
+from .messages import once
 
 REQUIRED = ("symbol", "open", "high", "low", "close", "volume")
 PRICES = ("open", "high", "low", "close")
@@ -71,7 +72,11 @@ def check_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def limit_message_size(checked: DataFrame, processed_at: _dt.datetime, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
-    """Reject passing rows whose encoded message would exceed ``max_bytes``."""
+    """Encode each passing row's message once (``_message``) and reject those over ``max_bytes``.
+
+    The encoding is emitted through a generator so later filters on ``error``
+    do not copy it; :func:`message_records` then sends ``_message`` as is.
+    """
     message = {
         "date": F.col("date"),
         "symbol": F.col("symbol"),
@@ -79,10 +84,20 @@ def limit_message_size(checked: DataFrame, processed_at: _dt.datetime, max_bytes
         "processed_at": F.lit(iso_utc(processed_at)),
         "source": F.lit(SOURCE_LABEL),
     }
-    size = F.octet_length(encode_price_message(message))
-    too_large = F.col("error").isNull() & (size > max_bytes)
+    encoded = F.when(F.col("error").isNull(), encode_price_message(message)).alias("_message")
+    with_message = once(checked, [*[F.col(c) for c in checked.columns], encoded])
+    size = F.octet_length(F.col("_message"))
     reason = F.format_string("Message too large: %d bytes", size)
-    return checked.withColumn("error", F.when(too_large, reason).otherwise(F.col("error")))
+    return with_message.withColumn("error", F.when(size > max_bytes, reason).otherwise(F.col("error")))
+
+
+def message_records(checked: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
+    """Passing rows as topic records (key, value, partition), from :func:`limit_message_size` output."""
+    return checked.where(F.col("error").isNull()).select(
+        F.encode(F.col("symbol"), "UTF-8").alias("key"),
+        F.col("_message").alias("value"),
+        symbol_partition(F.col("symbol"), partitions).alias("partition"),
+    )
 
 
 def verdicts(rows: DataFrame) -> DataFrame:

@@ -101,14 +101,9 @@ def job_publish(
     rows = csv if isinstance(csv, DataFrame) else read_csv_text(spark, csv)
     checked = V.limit_message_size(V.check_rows(rows), moment)
     sent_seen, failed_seen = Observation("sent"), Observation("failed")
-    # each task sends a ticker's rows in date order; no global sort, so no shuffle
-    valid = (
-        V.published_rows(checked, moment)
-        .sortWithinPartitions("partition", "symbol", "date")
-        .observe(sent_seen, F.count(F.lit(1)).alias("n"))
-    )
+    valid = V.message_records(checked).observe(sent_seen, F.count(F.lit(1)).alias("n"))
     rejected = V.dead_letters(checked, moment).observe(failed_seen, F.count(F.lit(1)).alias("n"))
-    wrote_prices = price_topic.publish(V.encode_messages(valid), run_id=run_id, timestamp=moment)
+    wrote_prices = price_topic.publish(valid, run_id=run_id, timestamp=moment)
     wrote_letters = dead_letter_topic.publish(V.encode_dead_letters(rejected), run_id=run_id, timestamp=moment)
     sent = int(sent_seen.get["n"]) if wrote_prices is not False else 0
     failed = int(failed_seen.get["n"]) if wrote_letters is not False else 0

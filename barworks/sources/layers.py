@@ -112,7 +112,9 @@ def upsert_partitions(
         merged = updates
     merged = merged.select(*columns, partition).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        # rebalance: AQE coalesces small output partitions and splits skewed ones
+        merged.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)

@@ -21,9 +21,8 @@ from ..operators.validation import (
     check_rows,
     dead_letters,
     encode_dead_letters,
-    encode_messages,
     limit_message_size,
-    published_rows,
+    message_records,
 )
 from ..sources import storage
 from ..sources.files import read_csv_text
@@ -65,7 +64,7 @@ def start_csv_publisher(
         rows = read_csv_text(spark, paths).withColumn("file", F.col("_metadata.file_path"))
         checked = limit_message_size(check_rows(rows, carry=("file",)), moment)
         run_id = f"csv-batch-{batch_id}"
-        price_topic.publish(encode_messages(published_rows(checked, moment)), run_id=run_id, timestamp=moment)
+        price_topic.publish(message_records(checked), run_id=run_id, timestamp=moment)
         dead_letter_topic.publish(encode_dead_letters(dead_letters(checked, moment)), run_id=run_id, timestamp=moment)
         per_file = checked.groupBy("file").agg(
             F.count(F.lit(1)).alias("total"), F.count_if(F.col("error").isNotNull()).alias("failed")
