@@ -148,3 +148,32 @@ def test_csv_columns_bind_by_header_name(spark, workdir):
     checked = V.check_rows(read_csv_text(spark, path)).collect()
     assert checked[0].error is None and checked[0]._open == 10.0 and checked[0]._volume == 1000
     assert checked[1].error == "Symbol must be string, got null"
+
+
+def test_replay_republishes_letters_that_pass_now(spark, workdir):
+    import json
+
+    from barworks.operators.reconcile import replay_dead_letters
+    from barworks.sources.topics import FileTopic
+    from fixtures import topic_rows
+
+    # made-up dead letters for the test: a send timeout with valid fields, a bad open, a NaN symbol
+    letters = [
+        json.dumps({"date": "2024-01-02", "open": 10.0, "high": 11.0, "low": 9.0, "close": 10.5, "volume": 100.0,
+                    "symbol": "AAA", "error": "send timed out", "timestamp": "2026-01-01T00:00:00+00:00"}),
+        json.dumps({"date": "2024-01-03", "open": "abc", "high": "11.0", "low": "9.0", "close": "10.5",
+                    "volume": "100.0", "symbol": "AAA", "error": "Data validation failed: open",
+                    "timestamp": "2026-01-01T00:00:00+00:00"}),
+        '{"date": "2024-01-04", "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0, "volume": 1.0, "symbol": NaN, '
+        '"error": "Symbol must be string", "timestamp": "2026-01-01T00:00:00+00:00"}',
+    ]
+    records = topic_rows(spark, letters)
+    topic = FileTopic("daily_bars", os.path.join(workdir, "topic"))
+    sent = replay_dead_letters(records, topic, CLOCK).collect()
+    assert [(r.symbol, r.date, r.volume) for r in sent] == [("AAA", "2024-01-02", 100)]
+    fixes = spark.createDataFrame([(0, 1, None, "10.0", None, None, None, None, None)],
+                                  "partition int, offset long, date string, open string, high string, low string, "
+                                  "close string, volume string, symbol string")
+    fixed = replay_dead_letters(records, topic, CLOCK, corrections=fixes, run_id="fixed").collect()
+    assert sorted(r.date for r in fixed) == ["2024-01-02", "2024-01-03"]
+    assert topic.read(spark).count() == 3
