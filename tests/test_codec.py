@@ -82,3 +82,21 @@ def test_encoding_round_trips(spark, rows):
                 assert isinstance(have, float) and math.isnan(have)
             else:
                 assert have == want, (name, want, have)
+
+
+def test_encoded_messages_have_exactly_the_nine_members(spark):
+    import json
+
+    from barworks.operators import validation as V
+    from fixtures import CLOCK, edge_rows
+
+    rows = edge_rows(spark).union(spark.createDataFrame([("2024-01-02", "nan", "inf", "1", "2", "5", "ZZZ")],
+                                                        edge_rows(spark).schema))
+    records = V.encode_messages(V.published_rows(V.check_rows(rows), CLOCK)).collect()
+    names = {"date", "open", "high", "low", "close", "volume", "symbol", "processed_at", "source"}
+    decoded = [json.loads(bytes(r.value).decode("utf-8")) for r in records]  # Python reads bare NaN/Infinity
+    assert all(set(d) == names for d in decoded)
+    assert any(d["open"] is None for d in decoded)  # a null price is written out as null
+    odd = [d for d in decoded if d["symbol"] == "ZZZ"][0]
+    assert math.isnan(odd["open"]) and odd["high"] == math.inf
+    assert all(bytes(r.key).decode() == d["symbol"] for r, d in zip(records, decoded))
