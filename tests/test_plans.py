@@ -30,3 +30,10 @@ def test_silver_filters_reach_the_bronze_scan(spark, workdir):
         assert f in pushed
     # duplicates collapse before the shuffle: a partial aggregate sits below the first exchange
     assert plan.index("partial_max(struct(kafka_timestamp") < plan.index("Exchange") or "partial_max" in plan
+
+
+def test_out_of_order_windows_are_per_offset_block(spark, data_root):
+    text = plan_text(q.out_of_order_messages(spark, os.path.join(data_root, "sf0.001")))
+    windows = [line for line in text.splitlines() if line.startswith("Arguments") and "specifiedwindowframe" in line.lower()]
+    inside = [w for w in windows if "offset" in w and "ASC" in w]
+    assert inside and all("_block" in w for w in inside)
