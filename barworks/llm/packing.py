@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import TextEncoder, text_bytes
+from .tokens import text_bytes, text_encoder
 
 PACKED_SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -167,13 +167,14 @@ def pack_texts(
     """
 
     def pack(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
-        rows = (
-            (doc, ids + end, len(ids) // 4 + 1)
+        texts = (
+            (doc, np.frombuffer(ids, encoder.dtype).astype("<u4").tobytes() + end)
             for batch in batches
             for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(text_bytes(batch.column(1))))
         )
+        rows = ((doc, ids, len(ids) // 4) for doc, ids in texts)
         yield from _packed(rows, limits, block_tokens)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import storage
-from .tokens import TextEncoder, text_bytes
+from .tokens import text_bytes, text_encoder
 
 READ_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -46,13 +46,14 @@ def _name(part: int, kind: str) -> str:
     return f"part-{part:05d}.{kind}"
 
 
-def _write_part(path: str, tokenizer: str, end_id: int, dtype: str):
+def _write_part(path: str, tokenizer: str, end_id: int):
     def write(batches):
         context = TaskContext.get()
         part, attempt = context.partitionId(), context.taskAttemptId()
         fs, root = _store(path)
         fs.create_dir(root, recursive=True)
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
+        dtype = np.dtype("<u4" if end_id >> 16 else encoder.dtype)
         end = np.array([end_id], dtype).tobytes()
         offsets, docs = [0], []
         temporary = {k: f"{root}/.{_name(part, k)}-{attempt}" for k in ("ids", "offsets", "docs")}
@@ -60,15 +61,16 @@ def _write_part(path: str, tokenizer: str, end_id: int, dtype: str):
             for batch in batches:
                 docs += batch.column("doc_id").to_pylist()
                 for ids in encoder.encode(text_bytes(batch.column("text"))):
-                    out.write(np.frombuffer(ids, "<u4").astype(dtype).tobytes() + end)
-                    offsets.append(offsets[-1] + len(ids) // 4 + 1)
+                    own = np.frombuffer(ids, encoder.dtype).astype(dtype, copy=False)
+                    out.write(own.tobytes() + end)
+                    offsets.append(offsets[-1] + len(own) + 1)
         for kind, values in (("offsets", offsets), ("docs", docs)):
             with fs.open_output_stream(temporary[kind]) as out:
                 out.write(np.array(values, "<i8").tobytes())
         for kind, name in temporary.items():
             fs.move(name, f"{root}/{_name(part, kind)}")
         yield pa.RecordBatch.from_pydict(
-            {"part": pa.array([part], pa.int32()), "docs": [len(docs)], "tokens": [offsets[-1]]}
+            {"part": pa.array([part], pa.int32()), "docs": [len(docs)], "tokens": [offsets[-1]], "dtype": [dtype.str]}
         )
 
     return write
@@ -81,18 +83,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     columns are ignored. Rows that share a ``doc_id`` follow in order of text.
     """
     spark = docs.sparkSession
-    with open(tokenizer, encoding="utf-8") as f:
-        vocabulary = json.load(f)
-    top = max(end_id, *vocabulary["model"]["vocab"].values(), *(t["id"] for t in vocabulary["added_tokens"]))
-    dtype = "<u2" if top < 1 << 16 else "<u4"
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
     parts = ordered.mapInArrow(
-        _write_part(path, tokenizer, end_id, dtype), "part int, docs long, tokens long"
+        _write_part(path, tokenizer, end_id), "part int, docs long, tokens long, dtype string"
     ).collect()  # one row for each part
+    dtype = next((p.dtype for p in parts), "<u4")  # the same for all
     index = {"dtype": dtype, "parts": [[p.part, p.docs, p.tokens] for p in sorted(parts)]}
     storage.write_text(spark, storage.join(path, "index.json"), json.dumps(index))
 

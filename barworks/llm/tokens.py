@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -36,33 +37,46 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 class TextEncoder:
-    """Encodes UTF-8 texts into little-endian unsigned 32-bit ids, as bytes.
+    """Encodes UTF-8 texts into little-endian unsigned ids, as bytes.
 
-    ``max_words`` bounds the remembered words; when they are full, they are
-    forgotten and collected anew, which changes the time only.
+    ``dtype`` is 16 bits wide when every id fits, else 32. ``max_words`` bounds
+    the remembered words; when they are full, they are forgotten and collected
+    anew, which changes the time only.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.words: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.top_id = max(vocabulary.values())
+        self.dtype = "<u2" if self.top_id < 1 << 16 else "<u4"
+        self.last = np.zeros(self.top_id + 1, bool)  # ids that end a word
+        self.last[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         probe = "a  b\n\ta don't"
         self.by_word = self._ids(probe) == b"".join(self._ids(w) for w in probe.split())
 
     def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
         new = words - self.words.keys()
         if len(self.words) + len(new) > self.max_words:
             self.words.clear()
             new = words
-        new = list(new)
-        texts = [w.decode("utf-8", "replace") for w in new]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        plain = [w for w in new if w.isalpha() or w.decode("utf-8", "replace").isalpha()]
+        # Words of letters alone are encoded as one text, which is faster, and told apart by their last ids.
+        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(plain):
+            joined, width = ids.tobytes(), ids.itemsize
+            bounds = [0, *(ends * width).tolist()]
+            self.words.update(zip(plain, map(joined.__getitem__, map(slice, bounds, bounds[1:]))))
+        rest = list(new - self.words.keys())
+        texts = [w.decode("utf-8", "replace") for w in rest]
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.words[word] = np.array(found.ids, self.dtype).tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, in order."""
@@ -76,6 +90,12 @@ class TextEncoder:
             yield from (b"".join(map(known, words)) for words in split)
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder that the tasks of one Python worker share, with the words they have met."""
+    return TextEncoder(path)
+
+
 def text_bytes(column) -> list[bytes]:
     """An Arrow column of binary texts as a list, null counting as empty."""
     return [t or b"" for t in column.to_pylist()]
