@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..sources import storage
 from ..sources.layers import new_run_dir
-from . import exact_dedup, packing, quality_rules, token_files
+from . import exact_dedup, near_duplicates, packing, quality_rules, token_files
 from .tokens import default_tokenizer
 
 
@@ -31,6 +31,11 @@ def exact_text_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its component of near duplicates: 3-word shingles, Jaccard 0.9 or more."""
+    return near_duplicates.near_duplicate_components(_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, each document ending with id 1."""
     packed = packing.pack_texts(_table(spark, tables_dir, "documents"), default_tokenizer(), end_id=1)
