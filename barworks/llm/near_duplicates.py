@@ -93,12 +93,17 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     found = []
     for c in range(_class(size), _class(size * 100 // percent) + 1):
         most = math.ceil(CLASS_RATIO ** (c + 1))
-        parts = 2 * most * (100 - percent) // (100 + percent) + 1
+        most_apart = 2 * most * (100 - percent) // (100 + percent)
+        spare = most_apart // 25
+        parts = most_apart + spare + 1
         part = (_mixed(shingles) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, _mixed(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
-        # An empty part says nothing of a text, but two sets may have no other in common.
-        found.append(_mixed(sums + _mixed(np.arange(parts, dtype=np.uint64) + np.uint64(c << 32))))
+        signatures = _mixed(sums + _mixed(np.arange(parts, dtype=np.uint64) + np.uint64(c << 32)))
+        # Linked sets have more than ``spare`` parts in common. Unless that many are
+        # empty, which says nothing of a text, one with shingles is among them.
+        full = np.bincount(part, minlength=parts) > 0
+        found.append(signatures[full] if parts - full.sum() <= spare else signatures)
     return np.concatenate(found)
 
 
