@@ -1,19 +1,49 @@
 """Connected components of a graph too large for one machine.
 
-Alternates two steps that hang every node on its smallest neighbour, until the
-edges form stars around each component's smallest node. A step is one
-aggregation and one join on the node, so a node with very many edges costs
-partial minima and a join that Spark can split, never a group in one task.
+Each task first joins up the edges that it holds, a bounded number, which
+leaves one edge for each node it has met. When all edges fit one task, that is
+the result. Otherwise two steps follow that hang every node on its smallest
+neighbour, and all is repeated until the edges form stars around each
+component's smallest node. A step is one aggregation and one join on the node,
+so a node with very many edges costs partial minima and a join that Spark can
+split, never a group in one task.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.layers import ensure_checkpoint_dir
 
 
+# Edges that one task joins up.
+TASK_EDGES = 1_000_000
+
+
+def _join_up(batches):
+    """The edges of a task as stars around the smallest node of each local component."""
+    parent = {}
+
+    def root(node):
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    kind = None
+    for batch in batches:
+        kind = batch.column(0).type
+        for high, low in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            high, low = root(high), root(low)
+            if high != low:
+                parent[max(high, low)] = min(high, low)
+    stars = [(node, root(node)) for node in list(parent) if parent[node] != node]
+    if stars:
+        high, low = zip(*stars)
+        yield pa.RecordBatch.from_arrays([pa.array(high, kind), pa.array(low, kind)], names=["high", "low"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the smallest of it and its neighbours."""
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -57,8 +87,15 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         .checkpoint()
     )
     before = None
-    while (now := _state(edges)) != before:
-        before = now
+    while True:
+        state = _state(edges)
+        tasks = -(-state[0] // TASK_EDGES) or 1
+        if state == before:
+            break
+        edges = edges.coalesce(tasks).mapInArrow(_join_up, edges.schema)
+        if tasks == 1:
+            break
         edges = _small_star(_large_star(edges)).checkpoint()
+        before = state
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())

@@ -38,7 +38,7 @@ from ..sources.layers import new_run_dir
 from .components import connected_components
 from .tokens import text_bytes
 
-BLOCK_SHINGLES = 400_000  # shingles in the sets of one task
+BLOCK_SHINGLES = 150_000  # shingles in the sets of one task
 CLASS_RATIO = 1.5  # sizes of a class; each has its own number of parts
 
 
