@@ -23,7 +23,6 @@ import heapq
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -36,32 +35,13 @@ from pyspark.sql import functions as F
 from ..sources import storage
 from ..sources.layers import new_run_dir
 from .components import connected_components
+from .hashes import mixed, run_hashes, word_hashes
 from .tokens import text_bytes
 
 BLOCK_SHINGLES = 150_000  # shingles in the sets of one task
 CLASS_RATIO = 1.5  # sizes of a class; each has its own number of parts
 
 
-class WordHashes(dict):
-    """64-bit hashes of the words met so far."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-@lru_cache(maxsize=1)
-def _word_hashes() -> WordHashes:
-    return WordHashes()
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
-
-
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's runs of ``width`` words, A-Z in lower case.
 
@@ -70,12 +50,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word_hashes().__getitem__, words), np.uint64, len(words))
-    width = min(width, len(words))
-    runs = np.full(len(words) - width + 1, width, np.uint64)
-    for i in range(width):
-        runs = _mixed(runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(words) - width + 1 + i])
-    return np.unique(runs)
+    return np.unique(run_hashes(word_hashes(words), min(width, len(words))))
 
 
 def _class(size: int) -> int:
@@ -96,10 +71,10 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         most_apart = 2 * most * (100 - percent) // (100 + percent)
         spare = most_apart // 25
         parts = most_apart + spare + 1
-        part = (_mixed(shingles) % np.uint64(parts)).astype(np.int64)
+        part = (mixed(shingles) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, _mixed(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
-        signatures = _mixed(sums + _mixed(np.arange(parts, dtype=np.uint64) + np.uint64(c << 32)))
+        np.add.at(sums, part, mixed(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
+        signatures = mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(c << 32)))
         # Linked sets have more than ``spare`` parts in common. Unless that many are
         # empty, which says nothing of a text, one with shingles is among them.
         full = np.bincount(part, minlength=parts) > 0

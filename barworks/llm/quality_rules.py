@@ -95,14 +95,31 @@ def compression(
     return ratio, len(chunks), bad, out
 
 
-def judge_quality(
-    docs: DataFrame,
-    min_words: int = 50,
-    max_repeated: float = 0.5,
-    bands: Sequence[Band] = BANDS,
-    chunk_bytes: int = 4096,
-    max_bad_chunks: float = 0.25,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Rules:
+    """What a document has to satisfy; see ``judge_quality``."""
+
+    min_words: int = 50
+    max_repeated: float = 0.5
+    bands: Sequence[Band] = BANDS
+    chunk_bytes: int = 4096
+    max_bad_chunks: float = 0.25
+
+    def judge(self, texts: list[bytes]) -> list[pa.Array]:
+        """The columns of ``RULES_SCHEMA`` for UTF-8 texts."""
+        compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        rows = []
+        for text in texts:
+            counts = text_counts(text)
+            ratio, chunks, bad, out = compression(compressor, text, self.chunk_bytes, self.bands)
+            failed = counts[0] < self.min_words or counts[4] > self.max_repeated * counts[0]
+            kept = not failed and not out and bad <= self.max_bad_chunks * chunks
+            rows.append((*counts, ratio, chunks, bad, failed, kept))
+        types = [pa.int64()] * 5 + [pa.float64(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
+        return [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(types), types)]
+
+
+def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Counts and verdict for each document, by ``doc_id``.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more
@@ -111,22 +128,24 @@ def judge_quality(
     more than ``max_bad_chunks`` of their chunks out. A null text has no words.
     Other columns are ignored; repeated rows are judged each.
     """
+    names = [field.split()[0] for field in RULES_SCHEMA.split(", ")]
 
     def judge(batches):
-        compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
         for batch in batches:
-            rows = []
-            for text in text_bytes(batch.column(1)):
-                counts = text_counts(text)
-                ratio, chunks, bad, out = compression(compressor, text, chunk_bytes, bands)
-                failed = counts[0] < min_words or counts[4] > max_repeated * counts[0]
-                kept = not failed and not out and bad <= max_bad_chunks * chunks
-                rows.append((*counts, ratio, chunks, bad, failed, kept))
-            names = [field.split()[0] for field in RULES_SCHEMA.split(", ")]
-            types = [pa.int64()] * 5 + [pa.float64(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(types), types)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", *names])
+            found = rules.judge(text_bytes(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *found], names=["doc_id", *names])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         judge, f"doc_id long, {RULES_SCHEMA}"
     )
+
+
+def keep_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` the rules keep."""
+    at = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(rules.judge(text_bytes(batch.column(at).cast(pa.large_binary())))[-1])
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -6,15 +6,35 @@ package to a whole table and returns its full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import storage
 from ..sources.layers import new_run_dir
-from . import exact_dedup, near_duplicates, packing, quality_rules, token_files
+from . import (
+    exact_dedup,
+    language_model,
+    line_classifier,
+    line_dedup,
+    near_duplicates,
+    packing,
+    pieces,
+    quality_rules,
+    token_files,
+    url_filters,
+)
 from .tokens import default_tokenizer
 
 
+# Whole domains and sections to block, with exceptions.
+URL_RULES = (
+    url_filters.Rule("net", "/", "block"),
+    url_filters.Rule("example.net", "/en/", "allow"),
+    url_filters.Rule("example.com", "/de/", "block"),
+    url_filters.Rule("org", "/fr/", "allow"),
+)
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(storage.join(tables_dir, f"{name}.parquet"))
 
@@ -55,3 +75,39 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path, default_tokenizer(), end_id=2)
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one but for a word."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, rule and verdict for every page."""
+    pages = _table(spark, tables_dir, "pages")
+    return url_filters.judge_urls(pages.select("page_id", "url"), url_filters.page_links(pages), URL_RULES)
+
+
+def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding gives the text back."""
+    return pieces.encode_pieces(_table(spark, tables_dir, "documents"), pieces.default_model())
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's stupid-backoff score under the n-gram counts of all others."""
+    return language_model.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The fifth of documents that no classifier learns from, for measuring it."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality from 0 to 1, learned from ``labels`` without the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = line_classifier.train(docs, _table(spark, tables_dir, "labels").where(~held_out()))
+    return line_classifier.score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= line_classifier.GOOD).cast("int").alias("predicted")
+    )
