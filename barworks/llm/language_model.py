@@ -5,9 +5,10 @@ n-grams with their counts to tables partitioned by hash; a table adds up what
 all chunks sent and answers each with the totals of its n-grams. The answers
 join the chunk's documents, whose words are then scored and summed.
 
-n-grams travel as packed arrays, one row for each chunk and table, which takes a
-fraction of a row for each n-gram. A chunk counts its own repetitions first, so
-a very frequent word costs a table one number for each chunk.
+n-grams travel as packed arrays, one row for each chunk and table that share any,
+so there are never more rows than n-grams and mostly far fewer. A chunk counts its
+own repetitions first, so a very frequent word costs a table one number for each
+chunk.
 
 A document's own n-grams are taken out of the totals it is scored with, so text
 that nothing else resembles backs off to shorter n-grams.
@@ -33,8 +34,17 @@ def document_grams(texts: list[str | None], order: int) -> list[list[np.ndarray]
     return [[run_hashes(h, n) for n in range(1, order + 1)] for h in hashes]
 
 
-def _joined(grams: list[list[np.ndarray]]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint64), *(g for doc in grams for g in doc)])
+# Not an n-gram: its count is the number of words.
+WORDS = np.zeros(1, np.uint64)
+
+
+def _distinct(grams: list[list[np.ndarray]], tables: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of a chunk with their counts, their order by table, and each one's table in that order."""
+    found, counts = np.unique(np.concatenate([WORDS, *(g for doc in grams for g in doc)]), return_counts=True)
+    counts[0] = sum(len(doc[0]) for doc in grams)
+    table = (found % np.uint64(tables)).astype(np.int64)
+    by_table = np.argsort(table, kind="stable")
+    return found, counts, by_table, table[by_table]
 
 
 def score_words(totals: list[np.ndarray], words: int) -> np.ndarray:
@@ -48,22 +58,19 @@ def score_words(totals: list[np.ndarray], words: int) -> np.ndarray:
 
 
 def _count(order: int, tables: int):
-    """A chunk's distinct n-grams and their counts, one row for each table. Gram 0 counts the words."""
+    """A chunk's distinct n-grams and their counts, one row for each table that has any."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        grams = document_grams(rows["text"].tolist(), order)
-        found, counts = np.unique(_joined(grams), return_counts=True)
-        table = (found % np.uint64(tables)).astype(np.int64)
-        by_table = np.argsort(table, kind="stable")
-        bounds = np.searchsorted(table[by_table], np.arange(tables + 1))
+        found, counts, by_table, table = _distinct(document_grams(rows["text"].tolist(), order), tables)
         found, counts = found[by_table], counts[by_table].astype("<u4")
+        own, starts = np.unique(table, return_index=True)
+        bounds = list(zip(starts, [*starts[1:], len(table)]))
         return pd.DataFrame(
             {
-                "table": np.arange(tables, dtype=np.int32),
+                "table": own,
                 "chunk": rows["chunk"].iloc[0],
-                "words": sum(len(g[0]) for g in grams),
-                "grams": [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])],
-                "counts": [counts[a:b].tobytes() for a, b in zip(bounds, bounds[1:])],
+                "grams": [found[a:b].tobytes() for a, b in bounds],
+                "counts": [counts[a:b].tobytes() for a, b in bounds],
             }
         )
 
@@ -75,13 +82,12 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     grams = np.frombuffer(b"".join(rows["grams"]), np.uint64)
     counts = np.frombuffer(b"".join(rows["counts"]), "<u4")
     _, place = np.unique(grams, return_inverse=True)
-    totals = np.bincount(place, counts).astype("<u8")[place] if len(grams) else counts
+    totals = np.bincount(place, counts).astype("<u8")[place]
     ends = np.cumsum([len(g) // 8 for g in rows["grams"]])
     return pd.DataFrame(
         {
             "table": rows["table"],
             "chunk": rows["chunk"],
-            "words": int(rows["words"].sum()),
             "totals": [totals[a:b].tobytes() for a, b in zip([0, *ends], ends)],
         }
     )
@@ -92,11 +98,10 @@ def _score(order: int, tables: int):
         if not len(rows):
             return pd.DataFrame({"doc_id": [], "n_words": [], "log10_prob": [], "perplexity": []})
         grams = document_grams(rows["text"].tolist(), order)
-        found = np.unique(_joined(grams))
-        by_table = np.argsort((found % np.uint64(tables)).astype(np.int64), kind="stable")
+        found, _, by_table, _ = _distinct(grams, tables)
         totals = np.empty(len(found), np.int64)
         totals[by_table] = np.frombuffer(b"".join(answers.sort_values("table")["totals"]), "<u8")
-        words = int(answers["words"].iloc[0])
+        words = int(totals[0])
         sums, sizes = [], []
         for doc in grams:
             others = []
@@ -133,9 +138,9 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
         F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"),
     )
     sent = chunked.groupBy("chunk").applyInPandas(
-        _count(order, chunks), "table int, chunk int, words long, grams binary, counts binary"
+        _count(order, chunks), "table int, chunk int, grams binary, counts binary"
     )
-    answers = sent.groupBy("table").applyInPandas(_answer, "table int, chunk int, words long, totals binary")
+    answers = sent.groupBy("table").applyInPandas(_answer, "table int, chunk int, totals binary")
     return (
         chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_score(order, chunks), SCORE_SCHEMA)
     )

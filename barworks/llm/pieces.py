@@ -10,8 +10,8 @@ known of that position:
   if it gives them for their two texts alone.
 
 Pieces never reach over the start of a word, so words are encoded one by one
-and remembered. Characters without a piece become their bytes, or the unknown
-id when the model has no bytes.
+and remembered. Characters without a piece become their bytes; when the model
+has no bytes, each run of them becomes the unknown id.
 """
 
 from __future__ import annotations
@@ -143,7 +143,11 @@ class PieceCodec:
         """The ids of a text."""
         text = self.normalizer.normalize(text)
         words = self.word.findall(text) if self.word else [text] if text else []
-        return np.frombuffer(b"".join(map(self._word_ids, words)), "<i4")
+        ids = np.frombuffer(b"".join(map(self._word_ids, words)), "<i4")
+        if self.bytes_ or not len(ids):
+            return ids
+        unknown = ids == self.unknown
+        return ids[~(unknown & np.concatenate([[False], unknown[:-1]]))]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; the space that encoding puts in front is taken off."""
