@@ -8,17 +8,22 @@ Lines under the same key are all within the bound of each other, or of the one
 line that owns the key, so the earliest is found by an aggregate alone.
 
 Only lines that can have a partner emit keys: with a single word changed, the
-first or the last words of two lines are the same, up to half of the line.
+first or the last words of two lines are the same, up to half of the line. They
+leave out words of the rest alone.
 
-A key is a sum of hashes of neighbouring words, which makes each key cheap for
-long lines too. As other orders of the words may give the same sum, the words of
-a line are compared with those of the earlier line before it is dropped.
+A key joins the half that lines share with a sum of hashes of neighbouring words,
+which makes each key cheap for long lines too. As other orders of the words may
+give the same sum, the words of a line are compared with those of the earlier
+line before it is dropped.
 
 Everything here is a DataFrame operation; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,27 +39,39 @@ def _line_id(line: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line with a word: ``doc_id, pos, line``, without the space around it."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).select(
-        "doc_id", "pos", F.trim(F.regexp_replace("line", "[\t\r\f\x0b]", " ")).alias("line")
+    return docs.select("doc_id", F.posexplode(_split_lines(F.col("text"))).alias("pos", "line")).select(
+        "doc_id", "pos", F.trim("line").alias("line")
     ).where("line != ''")
 
 
+def _split_lines(text: Column) -> Column:
+    """A text's lines, with spaces for all other white space. Few texts have any, and looking is cheap."""
+    other = reduce(or_, (F.contains(text, F.lit(c)) for c in "\t\r\f\v"))
+    return F.split(F.when(other, F.regexp_replace(text, "[\t\r\f\x0b]", " ")).otherwise(text), "\n")
+
+
 def _word_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def _half(words: Column) -> Column:
+    """The greatest power of two up to half of a number of words."""
+    return F.pow(F.lit(2), F.floor(F.log2(words / 2))).cast("int")
 
 
 def _half_keys(line: Column, words: Column) -> Column:
-    """Hashes of the first and last words, as many as the greatest power of two up to half the line.
+    """Hashes of the first and of the last ``_half(words)`` words.
 
-    A line of one word more may use the next power, so such a line gives both.
+    A line of one word less may use the next lower power, so such a line gives
+    the keys of both.
     """
 
-    def keys(n: Column) -> list[Column]:
-        half = F.pow(F.lit(2), F.floor(F.log2(n / 2))).cast("int")
+    def keys(half: Column) -> Column:
         first, last = (F.call_function("substring_index", line, F.lit(" "), k) for k in (half, -half))
-        return [F.xxhash64(half, F.lit("first"), first), F.xxhash64(half, F.lit("last"), last)]
+        return F.array(F.xxhash64(half, F.lit("first"), first), F.xxhash64(half, F.lit("last"), last))
 
-    return F.array_distinct(F.array(*keys(words), *keys(words - 1)))
+    half = _half(words)
+    return F.when(half * 2 == words, F.concat(keys(half), keys((half / 2).cast("int")))).otherwise(keys(half))
 
 
 def _pair(a: Column, b: Column) -> Column:
@@ -74,63 +91,71 @@ def _same_but_one(a: Column, b: Column) -> Column:
 
 def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
     """Distinct lines within one word of an earlier one, as ``doc_id, pos`` of their first place."""
-    candidates = firsts.where(F.col("n_words") >= min_words)
-    halves = candidates.select("first", F.explode("halves").alias("half"))
+    size = F.col("n_words")
+    length = F.when(F.col("kind") < 2, _half(size)).otherwise((_half(size) / 2).cast("int"))
+    is_first = F.col("kind") % 2 == 0
+    halves = firsts.where(size >= min_words).select(
+        "first.doc_id", "first.pos", "n_words", F.posexplode("halves").alias("kind", "half")
+    )
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
+    # What differs lies outside the half that two lines share, so only words from there are left out.
     wanted = (
-        halves.join(shared, "half").select("first").distinct()
-        .groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first.pos").alias("places"))
+        halves.join(shared, "half", "left_semi")
+        .select(
+            "doc_id", "pos", "half",
+            F.when(is_first, length + 1).otherwise(1).alias("from"),
+            F.when(is_first, size).otherwise(size - length).alias("to"),
+        )
+        .repartition("doc_id")
+        .groupBy("doc_id", "pos").agg(F.collect_list(F.struct("half", "from", "to")).alias("halves"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("pos", "halves")).alias("places"))
     )
     words = (
         docs.select("doc_id", "text").join(wanted, "doc_id")
-        .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("places").alias("pos"))
+        .select("doc_id", _split_lines(F.col("text")).alias("lines"), F.explode("places").alias("place"))
         .select(
-            F.struct("doc_id", "pos").alias("first"),
-            F.split(F.trim(F.regexp_replace(F.element_at("lines", F.col("pos") + 1), "[\t\r\f\x0b]", " ")), " ").alias("words"),
+            "doc_id", "place.pos", "place.halves",
+            F.split(F.trim(F.element_at("lines", F.col("place.pos") + 1)), " ").alias("words"),
         )
         .checkpoint()
     )
-    padded = words.select(
-        "first",
-        F.size("words").alias("n"),
-        F.concat(F.array(F.lit("\n")), "words", F.array(F.lit("\n"))).alias("w"),
-    )
 
     def at(i: Column) -> Column:
         return F.element_at("w", i)
 
-    summed = padded.withColumn(
-        "total",
-        F.aggregate(F.sequence(F.lit(1), F.col("n") + 1), F.lit(0).cast("long"), lambda s, i: s + _pair(at(i), at(i + 1))),
+    ends = F.array(F.lit("\n"))
+    summed = words.select("doc_id", "pos", "halves", F.concat(ends, "words", ends).alias("w")).withColumn(
+        "total", F.aggregate(F.zip_with(F.expr("slice(w, 1, size(w) - 1)"), F.expr("slice(w, 2, size(w) - 1)"), _pair), F.lit(0).cast("long"), add)
     )
-    own = F.struct(F.lit(0).alias("place"), F.col("n").alias("left"), F.col("total").alias("sum"))
-    left_out = F.transform(
-        F.sequence(F.lit(2), F.col("n") + 1),
-        lambda i: F.struct(
-            (i - 1).alias("place"),
-            (F.col("n") - 1).alias("left"),
-            (F.col("total") - _pair(at(i - 1), at(i)) - _pair(at(i), at(i + 1)) + _pair(at(i - 1), at(i + 1))).alias("sum"),
-        ),
+    # Place 0 leaves out nothing.
+    places = summed.select("doc_id", "pos", "w", "total", F.explode("halves").alias("half")).select(
+        "doc_id", "pos", "w", "total", "half.half",
+        F.explode(F.concat(F.array(F.lit(0)), F.sequence("half.from", "half.to"))).alias("place"),
     )
-    keys = summed.select("first", F.explode(F.concat(F.array(own), left_out)).alias("key")).select("first", "key.*")
+    i = F.col("place") + 1
+    left = F.when(F.col("place") == 0, F.col("total")).otherwise(
+        F.col("total") - _pair(at(i - 1), at(i)) - _pair(at(i), at(i + 1)) + _pair(at(i - 1), at(i + 1))
+    )
+    keys = places.select("doc_id", "pos", "place", F.xxhash64("half", left).alias("key"))
 
     # A replaced word: the lines left out the same place. An added word: one line owns what the others leave.
-    replaced = keys.where("place > 0").groupBy("place", "left", "sum").agg(F.min("first").alias("earliest"), F.count(F.lit(1)).alias("n"))
-    owned = keys.groupBy("left", "sum").agg(
-        F.min(F.when(F.col("place") == 0, F.col("first"))).alias("owner"),
-        F.min(F.when(F.col("place") > 0, F.col("first"))).alias("longer"),
-    ).where("owner is not null and longer is not null")
+    line = F.struct("doc_id", "pos")
     later = keys.where("place > 0")
+    replaced = later.groupBy("key", "place").agg(F.min(line).alias("earliest"), F.count(F.lit(1)).alias("n"))
+    owned = keys.groupBy("key").agg(
+        F.min(F.when(F.col("place") == 0, line)).alias("owner"), F.min(F.when(F.col("place") > 0, line)).alias("longer")
+    ).where("owner is not null and longer is not null")
     pairs = (
-        later.join(replaced.where("n > 1"), ["place", "left", "sum"]).select("first", "earliest")
-        .unionByName(later.join(owned, ["left", "sum"]).select("first", F.col("owner").alias("earliest")))
+        later.join(replaced.where("n > 1"), ["key", "place"]).select(line.alias("first"), "earliest")
+        .unionByName(later.join(owned, "key").select(line.alias("first"), F.col("owner").alias("earliest")))
         .unionByName(owned.select(F.col("owner").alias("first"), F.col("longer").alias("earliest")))
         .where("earliest < first")
         .distinct()
     )
-    earlier = words.select(F.col("first").alias("earliest"), F.col("words").alias("earlier_words"))
+    own = words.select(line.alias("first"), "words")
+    earlier = words.select(line.alias("earliest"), F.col("words").alias("earlier_words"))
     return (
-        pairs.join(words, "first").join(earlier, "earliest")
+        pairs.join(own, "first").join(earlier, "earliest")
         .where(_same_but_one(F.col("words"), F.col("earlier_words")))
         .select("first.doc_id", "first.pos").distinct()
     )
