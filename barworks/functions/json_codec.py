@@ -5,8 +5,8 @@ Payloads are parsed once with ``from_json`` into a struct whose members are
 it has the type the field needs: a text field must be a JSON string, a price a
 JSON number (``NaN`` and ``Infinity`` allowed), a volume a JSON integer. So
 ``"open": "1.5"`` and ``"volume": 100.0`` decode to null, as does ``"symbol": NaN``.
-A payload that is not a JSON object at all is flagged through the corrupt-record
-column, in the same parse.
+A payload is parsed as the only element of an array, so text around the object,
+several objects and a payload that is not an object all give a null struct.
 """
 
 from __future__ import annotations
@@ -17,25 +17,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_KINDS = ("DOUBLE", "FLOAT")
 
 
 def variant_schema(fields: Iterable[str]) -> T.StructType:
-    """A struct of ``VARIANT`` members plus the corrupt-record column."""
-    return T.StructType(
-        [T.StructField(name, T.VariantType()) for name in fields]
-        + [T.StructField(CORRUPT, T.StringType())]
-    )
+    """A struct of ``VARIANT`` members."""
+    return T.StructType([T.StructField(name, T.VariantType()) for name in fields])
 
 
 def parse_members(text: Column, fields: Iterable[str]) -> Column:
-    """Parse JSON text into a struct of the named members, each a ``VARIANT``."""
-    return F.from_json(
-        text, variant_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+    """Parse a JSON object into a struct of the named members, each a ``VARIANT``; null for other text."""
+    rows = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(variant_schema(fields)), {"allowSingleQuotes": "false"}
     )
+    return F.when(F.size(rows) == 1, rows[0])
 
 
 def json_kind(member: Column) -> Column:
@@ -69,16 +65,6 @@ def json_scalar_text(member: Column) -> Column:
     )
 
 
-def is_json_object(value_text: Column, parsed: Column) -> Column:
-    """True when the text parsed cleanly as a JSON object."""
-    return (
-        value_text.isNotNull()
-        & parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & F.ltrim(value_text).startswith("{")
-    )
-
-
 PRICE_TEXT_FIELDS = ("date", "symbol", "processed_at", "source")
 PRICE_NUMBER_FIELDS = ("open", "high", "low", "close")
 PRICE_FIELDS = ("date", "symbol", "open", "high", "low", "close", "volume", "processed_at", "source")

@@ -46,7 +46,7 @@ def parse_number(text: Column) -> Column:
 
 def truncate_to_long(x: Column) -> Column:
     """Truncate a double toward zero; NaN, infinity and values past 64 bits give null."""
-    return F.when(~F.isnan(x) & (F.abs(x) != float("inf")), x.try_cast("long"))
+    return F.when(~F.isnan(x) & (x < 2.0**63), x.try_cast("long"))  # the cast turns 2^63 into the greatest long
 
 
 def parse_day(text: Column) -> Column:
@@ -67,7 +67,7 @@ def month_key(date: Column) -> Column:
 
 
 def exact(x: Column) -> Column:
-    """A double as an exact decimal of its shortest text."""
+    """A double as an exact decimal of its shortest text; null from 1e20 up and for NaN and infinity."""
     return x.try_cast(EXACT)
 
 
@@ -80,10 +80,11 @@ def exact_difference(a: Column, b: Column, exact_arithmetic: bool = True) -> Col
     """``a - b`` rounded half away from zero to 2 places.
 
     With ``exact_arithmetic=False`` the difference is taken on the doubles, as
-    a plain floating-point job would.
+    a plain floating-point job would. So are prices too large for the decimal.
     """
     if exact_arithmetic:
-        return round2(exact(a) - exact(b))
+        finite = F.when(is_finite(a) & is_finite(b), F.round(a - b, 2))
+        return F.coalesce(round2(F.try_subtract(exact(a), exact(b))), finite)
     return F.round(a - b, 2)
 
 

@@ -165,8 +165,3 @@ def merge_history(history: DataFrame, new_bars: DataFrame, keys=("symbol", "date
         kept = rows.where(~has_key)
         return merged.select(*HISTORY_COLUMNS).unionByName(kept.select(*HISTORY_COLUMNS))
     return latest_versions(rows, keys=keys, order=order).select(*HISTORY_COLUMNS)
-
-
-def sort_history(history: DataFrame) -> DataFrame:
-    """History in symbol, then date order, as it is written."""
-    return history.orderBy("symbol", "date")

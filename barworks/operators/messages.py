@@ -23,7 +23,7 @@ def with_parsed_payload(records: DataFrame, fields=J.PRICE_FIELDS) -> DataFrame:
 
 def readable(records_with_payload: DataFrame) -> Column:
     """True when the payload is a JSON object (not null, not truncated)."""
-    return J.is_json_object(F.col("value").cast("string"), F.col(_PARSED))
+    return F.col(_PARSED).isNotNull()
 
 
 def decode_prices(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -2,7 +2,8 @@
 
 One hash aggregate computes all six measures in a single pass, with partial
 aggregation before the shuffle on ``(symbol, month)``. By default sums and
-means are exact on the prices' decimal text and rounded half away from zero;
+means are exact on the prices' decimal text and rounded half away from zero (as
+doubles for prices too large for a decimal);
 ``exact_arithmetic=False`` gives the plain floating-point result.
 """
 
@@ -12,20 +13,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.values import exact, month_key, round2
+from ..functions.values import exact, is_finite, month_key, round2
 
 GOLD_KEYS = ("symbol", "month")
 
 
+def _exactly(name: str, exact_aggregate, aggregate):
+    """An aggregate over finite values as decimals, or as doubles where one of them or the result is too large."""
+    x = F.col(name)
+    finite = F.when(is_finite(x), x)
+    found = F.when(F.count(exact(x)) == F.count(finite), exact_aggregate(exact(x)))
+    return F.coalesce(round2(found), F.round(aggregate(finite), 2))
+
+
+def _extreme(x):
+    return F.when(is_finite(x), F.round(x, 2))
+
+
 def _measures(exact_arithmetic: bool):
     if exact_arithmetic:
         return [
-            round2(F.avg(exact(F.col("close")))).alias("avg_close"),
-            round2(exact(F.max("high"))).alias("max_high"),
-            round2(exact(F.min("low"))).alias("min_low"),
+            _exactly("close", F.try_avg, F.avg).alias("avg_close"),
+            _extreme(F.max("high")).alias("max_high"),
+            _extreme(F.min("low")).alias("min_low"),
             F.round(F.avg(F.col("volume").cast(T.DecimalType(38, 0))), 0).cast("long").alias("avg_volume"),
-            round2(F.sum(exact(F.col("price_change")))).alias("net_price_change"),
-            round2(F.avg(exact(F.col("daily_range")))).alias("avg_daily_range"),
+            _exactly("price_change", F.try_sum, F.sum).alias("net_price_change"),
+            _exactly("daily_range", F.try_avg, F.avg).alias("avg_daily_range"),
         ]
     return [
         F.round(F.avg("close"), 2).alias("avg_close"),

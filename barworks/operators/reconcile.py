@@ -49,14 +49,15 @@ def replay_dead_letters(
     records: DataFrame,
     price_topic,
     clock: _dt.datetime,
+    run_id: str,
     corrections: DataFrame | None = None,
-    run_id: str = "replay",
 ) -> DataFrame:
     """Republish the dead-lettered rows that pass validation now; returns what was sent.
 
     ``corrections`` (optional) holds fixed text rows keyed by the dead
     letter's ``partition`` and ``offset``; their non-null cells replace the
-    originals before validation.
+    originals before validation. ``run_id`` names this replay: one that is
+    already in the topic sends nothing again.
     """
     rows = dead_letter_input_text(records)
     if corrections is not None:
@@ -67,6 +68,6 @@ def replay_dead_letters(
     checked = V.check_rows(rows.select(*V.TEXT_COLUMNS, F.col("partition").alias("dead_partition"),
                                        F.col("offset").alias("dead_offset")),
                            carry=("dead_partition", "dead_offset"))
-    checked = V.limit_message_size(checked, clock)
-    price_topic.publish(V.message_records(checked), run_id=run_id, timestamp=clock)
-    return V.published_rows(checked, clock)
+    published = V.published_rows(checked, clock)
+    sent = price_topic.publish(V.encode_messages(published), run_id=run_id, timestamp=clock)
+    return published.where("false") if sent is False else published

@@ -102,9 +102,3 @@ def partition_summary(records: DataFrame) -> DataFrame:
         F.max("timestamp").alias("max_timestamp"),
         F.count_if(~readable(parsed)).alias("unreadable"),
     )
-
-
-def hour_start(ts) -> F.Column:
-    """A timestamp truncated to its UTC hour, whatever the session time zone."""
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))

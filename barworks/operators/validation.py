@@ -10,11 +10,9 @@ failing check is reported:
    order, holds text that is not a number (``nan`` and ``inf`` are numbers;
    an empty price passes as null);
 4. ``Data validation failed: volume``: volume is empty, not a number, NaN,
-   infinite or past 64 bits once truncated toward zero;
-5. ``Message too large: <n> bytes``: the encoded message would exceed the
-   topic's message size limit, so the send would fail. The publishing jobs
-   apply this transport rule with :func:`limit_message_size`; the row
-   verdicts alone cover rules 1-4.
+   infinite or past 64 bits once truncated toward zero.
+
+A message that the broker refuses fails the publishing job.
 
 ``date`` is never checked. All of it is column expressions: no row passes
 through Python.
@@ -29,7 +27,6 @@ from pyspark.sql import functions as F
 
 from ..functions.json_codec import encode_price_message
 from ..functions.values import iso_utc, parse_number, symbol_partition, truncate_to_long
-from .messages import once
 
 REQUIRED = ("symbol", "open", "high", "low", "close", "volume")
 PRICES = ("open", "high", "low", "close")
@@ -39,8 +36,6 @@ PRICE_TOPIC = "daily_bars"
 DEAD_LETTER_TOPIC = "daily_bars_dlq"
 SOURCE_LABEL = "csv_file"
 PARTITIONS = 4
-# Largest message the producer sends (Kafka's default request size).
-MAX_MESSAGE_BYTES = 1_048_576
 
 
 def check_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -71,33 +66,9 @@ def check_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return typed.withColumn("error", error)
 
 
-def limit_message_size(checked: DataFrame, processed_at: _dt.datetime, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
-    """Encode each passing row's message once (``_message``) and reject those over ``max_bytes``.
-
-    The encoding is emitted through a generator so later filters on ``error``
-    do not copy it; :func:`message_records` then sends ``_message`` as is.
-    """
-    message = {
-        "date": F.col("date"),
-        "symbol": F.col("symbol"),
-        **{c: F.col(f"_{c}") for c in (*PRICES, "volume")},
-        "processed_at": F.lit(iso_utc(processed_at)),
-        "source": F.lit(SOURCE_LABEL),
-    }
-    encoded = F.when(F.col("error").isNull(), encode_price_message(message)).alias("_message")
-    with_message = once(checked, [*[F.col(c) for c in checked.columns], encoded])
-    size = F.octet_length(F.col("_message"))
-    reason = F.format_string("Message too large: %d bytes", size)
-    return with_message.withColumn("error", F.when(size > max_bytes, reason).otherwise(F.col("error")))
-
-
-def message_records(checked: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
-    """Passing rows as topic records (key, value, partition), from :func:`limit_message_size` output."""
-    return checked.where(F.col("error").isNull()).select(
-        F.encode(F.col("symbol"), "UTF-8").alias("key"),
-        F.col("_message").alias("value"),
-        symbol_partition(F.col("symbol"), partitions).alias("partition"),
-    )
+def message_records(checked: DataFrame, processed_at: _dt.datetime, partitions: int = PARTITIONS) -> DataFrame:
+    """Passing rows as topic records: key (the ticker), JSON value and partition."""
+    return encode_messages(published_rows(checked, processed_at, partitions))
 
 
 def verdicts(rows: DataFrame) -> DataFrame:

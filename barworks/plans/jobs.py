@@ -29,7 +29,13 @@ from ..operators.cleaning import build_silver, rejects
 from ..operators.messages import decode_prices
 from ..operators.metrics import first_rows, monthly_metrics, sort_monthly
 from ..schemas import BRONZE, GOLD, SILVER
-from ..sources.files import latest_snapshot, read_csv_text, read_history_text, write_history_snapshot
+from ..sources.files import (
+    latest_snapshot,
+    read_csv_text,
+    read_history_text,
+    read_landed_responses,
+    write_history_snapshot,
+)
 from ..sources.layers import overwrite_layer, read_layer
 from ..sources.serving import ServingTable
 from ..streaming.ingest import run_counting, start_bronze
@@ -56,7 +62,7 @@ def _text_rows(spark: SparkSession, source) -> DataFrame:
 
 def job_history(
     spark: SparkSession,
-    responses: DataFrame,
+    responses,
     history_root: str,
     history=None,
     errors_path: str | None = None,
@@ -64,11 +70,14 @@ def job_history(
 ) -> Report:
     """Merge the bars of landed responses into the history and write a new snapshot.
 
+    ``responses`` is a landing folder of response files or a DataFrame of them.
     ``history`` (a CSV path, or a DataFrame of its text rows) defaults to the
     newest complete snapshot under ``history_root``; with none, the history
     starts empty. The earlier snapshot is left intact. Responses without a
     series and malformed days are written to ``errors_path`` when given.
     """
+    if not isinstance(responses, DataFrame):
+        responses = read_landed_responses(spark, responses)
     source = history if history is not None else latest_snapshot(spark, history_root)
     old = H.typed_history(_text_rows(spark, source))
     new = H.response_bars(responses)
@@ -99,9 +108,9 @@ def job_publish(
     """
     moment = clock or utc_now()
     rows = csv if isinstance(csv, DataFrame) else read_csv_text(spark, csv)
-    checked = V.limit_message_size(V.check_rows(rows), moment)
+    checked = V.check_rows(rows)
     sent_seen, failed_seen = Observation("sent"), Observation("failed")
-    valid = V.message_records(checked).observe(sent_seen, F.count(F.lit(1)).alias("n"))
+    valid = V.message_records(checked, moment).observe(sent_seen, F.count(F.lit(1)).alias("n"))
     rejected = V.dead_letters(checked, moment).observe(failed_seen, F.count(F.lit(1)).alias("n"))
     wrote_prices = price_topic.publish(valid, run_id=run_id, timestamp=moment)
     wrote_letters = dead_letter_topic.publish(V.encode_dead_letters(rejected), run_id=run_id, timestamp=moment)

@@ -175,7 +175,7 @@ def dead_letter_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-validate dead letters and republish the ones that pass now."""
     layout = _empty_layout(spark, "replay")
-    return R.replay_dead_letters(Tables(spark, tables_dir).dead_letters(), layout.price_topic, utc_now())
+    return R.replay_dead_letters(Tables(spark, tables_dir).dead_letters(), layout.price_topic, utc_now(), run_id="replay")
 
 
 # ------------------------------------------------------------- topic checks
@@ -428,7 +428,7 @@ def stream_hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFr
     layout = _layout(spark, tables_dir, "hourly-counts")
     path = layout.path("hourly_counts")
     SI.run(SC.start_hourly_message_counts(layout.price_topic.read_stream(spark), path, layout.path("_checkpoints", "hourly")))
-    return read_layer(spark, path, SC.HOURLY_COUNTS)
+    return SC.read_hourly_message_counts(spark, path)
 
 
 def stream_dead_letter_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,7 +436,7 @@ def stream_dead_letter_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _layout(spark, tables_dir, "dead-letter-rate")
     path = layout.path("dead_letter_rate")
     SI.run(SC.start_dead_letter_rate(layout.dead_letter_topic.read_stream(spark), path, layout.path("_checkpoints", "dlq")))
-    return read_layer(spark, path, SC.DEAD_LETTER_RATE)
+    return SC.read_dead_letter_rate(spark, path)
 
 
 def monitor_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

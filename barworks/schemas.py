@@ -106,13 +106,6 @@ PUBLISHED = T.StructType(
 )
 
 # A dead letter: the rejected row's text, the reason and the rejection time.
-DEAD_LETTER = T.StructType(
-    CSV_TEXT.fields
-    + [T.StructField("error", T.StringType()), T.StructField("timestamp", T.StringType())]
-)
-
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
-GOLD_COLUMNS = [f.name for f in GOLD.fields]
 BRONZE_COLUMNS = [f.name for f in BRONZE.fields]
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]
-CSV_COLUMNS = [f.name for f in CSV_TEXT.fields]

@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from ..functions.values import utc_now
 from ..schemas import API_RESPONSE, CSV_TEXT, HISTORY_COLUMNS, TOPIC_RECORD
 from . import storage
 
 
 class Tables:
-    """Named input tables stored as Parquet under one folder (``<root>/<name>.parquet``).
-
-    Parsing JSON payloads is the costly step of most jobs, and a Parquet file
-    splits no finer than its row groups. When a table arrives as fewer scan
-    partitions than the session can run at once, its rows are first spread
-    round-robin over that many partitions; a large table (many files or row
-    groups) is read as it is, with no extra shuffle.
-    """
+    """Named input tables stored as Parquet under one folder (``<root>/<name>.parquet``)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -32,31 +24,34 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def _spread(self, df: DataFrame) -> DataFrame:
-        slots = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            return df.repartition(slots)
-        return df
-
     def price_messages(self) -> DataFrame:
-        return self._spread(self.read("price_messages").select(*TOPIC_RECORD.fieldNames()))
+        return self.read("price_messages").select(*TOPIC_RECORD.fieldNames())
 
     def dead_letters(self) -> DataFrame:
-        return self._spread(self.read("dead_letters").select(*TOPIC_RECORD.fieldNames()))
+        return self.read("dead_letters").select(*TOPIC_RECORD.fieldNames())
 
     def bar_csv(self) -> DataFrame:
         return self.read("bar_csv")
 
     def api_responses(self) -> DataFrame:
-        return self._spread(self.read("api_responses").select(*API_RESPONSE.fieldNames()))
+        return self.read("api_responses").select(*API_RESPONSE.fieldNames())
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with every cell as text, columns bound by header name.
 
-    Extra columns are kept; an empty cell is null. Fails if the path is missing.
+    Extra columns are kept; an empty cell is null. Fails if the path is missing,
+    or if the headers of several files differ; see :func:`read_csv_files` for those.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
+
+
+def read_csv_files(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """Headed CSV files as one DataFrame for each distinct header, with a ``file`` column."""
+    by_header: dict[str, list[str]] = {}
+    for path in paths:
+        by_header.setdefault(storage.first_line(spark, path), []).append(path)
+    return [read_csv_text(spark, own).withColumn("file", F.col("_metadata.file_path")) for own in by_header.values()]
 
 
 def read_history_text(spark: SparkSession, path: str | None) -> DataFrame:
@@ -75,17 +70,18 @@ def read_history_text(spark: SparkSession, path: str | None) -> DataFrame:
 def write_history_snapshot(history: DataFrame, root: str, label: str | None = None) -> tuple[str, int]:
     """Write the history as a new headed CSV snapshot, sorted by symbol then date.
 
+    A snapshot's name starts with the time, so the newest is the last by name.
     Snapshots are never rewritten in place: each goes to its own folder under
     ``root``, so the history being read stays intact until the new one is
     complete. Returns the snapshot path and the rows written (observed above
     the sort, whose sampling pass would otherwise be counted too).
     """
-    name = label or time.strftime("%Y%m%dT%H%M%S") + f"-{time.time_ns() % 1_000_000:06d}"
+    name = "-".join([utc_now().strftime("%Y%m%dT%H%M%S.%fZ"), *([label] if label else [])])
     path = storage.join(root, f"snapshot={name}")
     seen = Observation(f"history-{name}")
     (
         history.select(*HISTORY_COLUMNS)
-        .orderBy("symbol", "date")
+        .orderBy("symbol", "date", *[c for c in HISTORY_COLUMNS if c not in ("symbol", "date")])  # splits undated rows too
         .observe(seen, F.count(F.lit(1)).alias("n"))
         .write.mode("overwrite")
         .option("header", True)
@@ -115,7 +111,8 @@ def read_landed_responses(spark: SparkSession, root: str) -> DataFrame:
     raw = spark.read.text(storage.join(root, "symbol=*", "*"), wholetext=True)
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
-        F.regexp_extract(F.col("_metadata.file_path"), r"symbol=([^/]+)/", 1).alias("symbol"),
+        # The path is an encoded URI, in which a plus sign stands for itself.
+        F.url_decode(F.replace(F.regexp_extract(F.col("_metadata.file_path"), r"symbol=([^/]+)/", 1), F.lit("+"), F.lit("%2B"))).alias("symbol"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
     )

@@ -19,10 +19,6 @@ from . import storage
 
 MONTH_PARTITION = "month"
 
-# Most partition values an upsert names explicitly; beyond this the touched
-# partitions are found with a semi-join instead.
-PRUNE_LIMIT = 10_000
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
@@ -96,16 +92,12 @@ def upsert_partitions(
     updates = updates.select(*columns, partition)
     if exists(spark, path):
         current = spark.read.parquet(path).select(*columns, partition)
-        values = [r[0] for r in updates.select(partition).distinct().limit(PRUNE_LIMIT + 1).collect()]
-        if len(values) <= PRUNE_LIMIT:
-            # named values prune the scan to the touched partition folders
-            wanted = F.col(partition).isin([v for v in values if v is not None])
-            if None in values:
-                wanted = wanted | F.col(partition).isNull()
-            existing = current.where(wanted)
-        else:
-            touched = updates.select(partition).distinct()
-            existing = current.join(touched, current[partition].eqNullSafe(touched[partition]), "left_semi")
+        # One value for each folder that is about to be rewritten; naming them prunes the scan.
+        values = [r[0] for r in updates.select(partition).distinct().collect()]
+        wanted = F.col(partition).isin([v for v in values if v is not None])
+        if None in values:
+            wanted = wanted | F.col(partition).isNull()
+        existing = current.where(wanted)
         merged = merge(existing, updates)
     else:
         # first write: updates are already one row per key

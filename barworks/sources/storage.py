@@ -54,6 +54,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    fs, p = _fs(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)
+    if fs.exists(target) or not fs.rename(p, target):
+        raise RuntimeError(f"cannot rename {path} to {to}")
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file; empty for an empty file."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, path)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -94,9 +95,8 @@ class KafkaTopic:
 class FileTopic:
     """A topic stored as Parquet record files under ``root``.
 
-    Each publish run writes one ``run=<id>`` folder in a single Spark job, and
-    only a committed job's files become visible, so a failed run leaves
-    nothing behind. Publishing a run id that is already committed is a no-op,
+    Each publish run writes a hidden folder and renames it to ``run=<id>`` when
+    it is complete, so readers see all of a run or nothing. Publishing a run id that is already committed is a no-op,
     which makes reruns and retries exactly-once per run.
 
     Offsets are unique and increasing within each partition but may be sparse:
@@ -201,7 +201,8 @@ class FileTopic:
             F.lit(0).alias("timestampType"),
         )
         seen = Observation(f"offsets-{run_id}")
-        folder = storage.join(self.root, f"run={run_id}")
-        out.observe(seen, F.max("offset").alias("top")).write.mode("overwrite").parquet(folder)
-        storage.write_text(spark, storage.join(folder, "_HIGH_WATER"), json.dumps({"max_offset": seen.get["top"]}))
+        staged = storage.join(self.root, f"_staged-{uuid.uuid4().hex}")
+        out.observe(seen, F.max("offset").alias("top")).write.parquet(staged)
+        storage.write_text(spark, storage.join(staged, "_HIGH_WATER"), json.dumps({"max_offset": seen.get["top"]}))
+        storage.rename(spark, staged, storage.join(self.root, f"run={run_id}"))
         return True

@@ -1,23 +1,21 @@
 """Hourly counts as streams: price messages per ticker, dead letters per reason kind.
 
-Counts live in Spark's state store and each trigger writes the groups it
-updated into a table keyed by group, replacing their earlier counts. Price
-counts keep an hour's state for four days of event time: a message up to
-three days behind its partition still counts even when other partitions have
-moved event time on, and older state is dropped. Dead-letter counts keep
-every hour, which is a small state (hours x five kinds).
+Each micro-batch is counted by itself and written to a folder of its own, and
+reading adds the batches up. So a message counts however late it comes, no state
+is kept, and a batch that is repeated after a failure replaces its earlier counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.cleaning import reject_reason
 from ..operators.messages import dead_letter_kinds, decode_prices
-from ..sources.layers import replace_keys, upsert_partitions
+from ..sources import storage
+from ..sources.layers import read_layer
 
 HOURLY_COUNTS = T.StructType(
     [
@@ -35,22 +33,12 @@ DEAD_LETTER_RATE = T.StructType(
     ]
 )
 
-LATE_ALLOWANCE = "4 days"
 
-
-def _utc_day(ts) -> F.Column:
-    """``yyyy-MM-dd`` of a timestamp in UTC, whatever the session time zone."""
-    return F.date_format(F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")), "yyyy-MM-dd")
-
-
-def hourly_message_counts(records: DataFrame, late_allowance: str | None = LATE_ALLOWANCE) -> DataFrame:
+def hourly_message_counts(records: DataFrame) -> DataFrame:
     """Messages and silver-valid messages per payload ticker and broker hour."""
     decoded = decode_prices(records)
-    valid = reject_reason().isNull()
-    if late_allowance:
-        decoded = decoded.withWatermark("kafka_timestamp", late_allowance)
     return decoded.groupBy("symbol", F.window("kafka_timestamp", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(valid).alias("valid")
+        F.count(F.lit(1)).alias("messages"), F.count_if(reject_reason().isNull()).alias("valid")
     ).select("symbol", F.col("w.start").alias("hour_start"), "messages", "valid")
 
 
@@ -62,21 +50,31 @@ def dead_letter_rate(records: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("hour_start"), "kind", "messages")
 
 
-def _start_upserting(counts: DataFrame, path: str, schema, keys, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(records: DataFrame, count, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", _utc_day(F.col("hour_start")))
-        upsert_partitions(rows, path, schema, keys, replace_keys(keys), partition="day")
+        count(batch).write.mode("overwrite").parquet(storage.join(path, f"batch={batch_id}"))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType, keys: tuple[str, ...]) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys]
+    return read_layer(spark, path, schema).groupBy(*keys).agg(*sums).select(*schema.fieldNames())
+
+
 def start_hourly_message_counts(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start_upserting(
-        hourly_message_counts(records), path, HOURLY_COUNTS, ("symbol", "hour_start"), checkpoint, available_now
-    )
+    return _start(records, hourly_message_counts, path, checkpoint, available_now)
+
+
+def read_hourly_message_counts(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, HOURLY_COUNTS, ("symbol", "hour_start"))
 
 
 def start_dead_letter_rate(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start_upserting(dead_letter_rate(records), path, DEAD_LETTER_RATE, ("hour_start", "kind"), checkpoint, available_now)
+    return _start(records, dead_letter_rate, path, checkpoint, available_now)
+
+
+def read_dead_letter_rate(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, DEAD_LETTER_RATE, ("hour_start", "kind"))

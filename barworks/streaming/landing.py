@@ -10,6 +10,8 @@ for errors, each with its own checkpoint.
 from __future__ import annotations
 
 import datetime as _dt
+import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +23,11 @@ from ..operators.validation import (
     check_rows,
     dead_letters,
     encode_dead_letters,
-    limit_message_size,
     message_records,
 )
 from ..sources import storage
-from ..sources.files import read_csv_text
+from ..sources.files import read_csv_files
+from ..sources.topics import MAX_FILES_PER_TRIGGER
 from .ingest import _start
 
 # Row shape of Spark's binary file source; only ``path`` is read.
@@ -44,14 +46,15 @@ def start_csv_publisher(
 ) -> StreamingQuery:
     """Publish each CSV file landing under ``landing`` once, even across restarts.
 
-    The stream tracks file paths only; each batch's files are then read as
-    headed CSV by column name. A per-file summary (total, sent, failed) is
+    The stream tracks file paths only, a bounded number for each batch; the files
+    are then read as headed CSV, each by its own header. A per-file summary (total, sent, failed) is
     written for every batch.
     """
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE)
         .option("pathGlobFilter", "*.csv")
+        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
         .load(landing)
         .select("path")
     )
@@ -61,10 +64,10 @@ def start_csv_publisher(
         if not paths:
             return
         moment: _dt.datetime = clock() if clock else utc_now()
-        rows = read_csv_text(spark, paths).withColumn("file", F.col("_metadata.file_path"))
-        checked = limit_message_size(check_rows(rows, carry=("file",)), moment)
-        run_id = f"csv-batch-{batch_id}"
-        price_topic.publish(message_records(checked), run_id=run_id, timestamp=moment)
+        checked = reduce(DataFrame.unionByName, (check_rows(rows, carry=("file",)) for rows in read_csv_files(spark, paths)))
+        query = json.loads(storage.read_text(spark, storage.join(checkpoint, "metadata")))["id"]
+        run_id = f"csv-{query}-{batch_id}"  # unique to this stream's checkpoint
+        price_topic.publish(message_records(checked, moment), run_id=run_id, timestamp=moment)
         dead_letter_topic.publish(encode_dead_letters(dead_letters(checked, moment)), run_id=run_id, timestamp=moment)
         per_file = checked.groupBy("file").agg(
             F.count(F.lit(1)).alias("total"), F.count_if(F.col("error").isNotNull()).alias("failed")

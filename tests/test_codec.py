@@ -100,3 +100,13 @@ def test_encoded_messages_have_exactly_the_nine_members(spark):
     odd = [d for d in decoded if d["symbol"] == "ZZZ"][0]
     assert math.isnan(odd["open"]) and odd["high"] == math.inf
     assert all(bytes(r.key).decode() == d["symbol"] for r, d in zip(records, decoded))
+
+
+def test_only_a_single_json_object_is_readable(spark):
+    from barworks.operators.messages import decode_prices
+    from fixtures import topic_rows
+
+    good = '{"symbol": "AAA", "close": 1.5}'
+    texts = [good, "\n" + good + " ", good + " x", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", "5", "null", "", good[:-1]]
+    found = decode_prices(topic_rows(spark, texts), keep=("offset",)).orderBy("offset").collect()
+    assert [(r.symbol, r.close) for r in found] == [("AAA", 1.5)] * 2 + [(None, None)] * 9

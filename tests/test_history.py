@@ -109,3 +109,21 @@ def test_reading_landed_response_files(spark, workdir):
     assert landed.select("response_id").distinct().count() == 2
     bars = sorted((r.symbol, str(r.date)) for r in H.response_bars(landed).collect())
     assert bars == [("AAA", "2024-01-02"), ("AAA", "2024-01-03")]
+
+
+def test_newest_snapshot_follows_time_not_label(spark, workdir):
+    root = os.path.join(workdir, "history")
+    for n, label in enumerate(("run-9", "run-10", None), 1):
+        bars = [(f"T{n}", series_body(GOOD_DAYS))]
+        report = jobs.job_history(spark, responses(spark, bars), root, label=label)
+        assert latest_snapshot(spark, root) == report.outputs["history"] and report.counts["history_rows"] == 2 * n
+
+
+def test_landed_tickers_are_as_requested(spark, workdir):
+    for symbol in ("A B", "A+B", "A%B"):
+        os.makedirs(os.path.join(workdir, f"symbol={symbol}"))
+        with open(os.path.join(workdir, f"symbol={symbol}", "1.json"), "w") as f:
+            f.write(series_body(GOOD_DAYS))
+    report = jobs.job_history(spark, workdir, os.path.join(workdir, "history"))
+    found = H.typed_history(read_csv_text(spark, report.outputs["history"])).select("symbol").distinct().collect()
+    assert sorted(r.symbol for r in found) == ["A B", "A%B", "A+B"]

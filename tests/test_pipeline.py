@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 
 from barworks.operators import validation as V
 from barworks.operators.cleaning import build_silver
@@ -129,12 +131,30 @@ def test_plain_doubles_stay_within_a_cent_of_exact(spark, data_root):
             assert abs(a - b) <= max(0.01 + 1e-9, 0.001 * abs(a)), (key, c, a, b)
 
 
-def test_oversized_message_becomes_a_dead_letter(spark):
-    rows = edge_rows(spark).limit(2)
-    checked = V.limit_message_size(V.check_rows(rows), CLOCK, max_bytes=150)
-    errors = [r.error for r in checked.collect()]
-    assert all(e is not None and e.startswith("Message too large: ") for e in errors)
-    assert V.limit_message_size(V.check_rows(rows), CLOCK).where("error is not null").count() == 0
+def test_large_rows_are_published(spark, workdir):
+    rows = edge_rows(spark).limit(1).withColumn("date", F.repeat(F.lit("9"), 2_000_000))
+    layout = Layout(os.path.join(workdir, "deploy"))
+    report = jobs.job_publish(spark, rows, layout.price_topic, layout.dead_letter_topic, "large", CLOCK)
+    assert report.counts["sent"] == layout.price_topic.read(spark).count() == 1
+
+
+def test_metrics_of_very_large_prices(spark):
+    from barworks.operators.cleaning import build_silver
+    from barworks.operators.messages import to_bronze
+    from barworks.operators.metrics import monthly_metrics
+    from fixtures import message, topic_rows
+
+    payloads = [message(date="2024-01-02", symbol="AAA", close=10.375)]
+    for symbol, price in (("B", 1e17), ("C", 1e21), ("D", 1e300)):
+        payloads += [
+            message(date=f"2024-01-0{d}", symbol=symbol, open=1.0, high=price, low=1.0, close=price) for d in (2, 3)
+        ]
+    gold = {r.symbol: r for r in monthly_metrics(build_silver(to_bronze(topic_rows(spark, payloads)))).collect()}
+    assert gold["AAA"].avg_close == 10.38
+    for symbol, price in (("B", 1e17), ("C", 1e21), ("D", 1e300)):
+        r = gold[symbol]
+        assert (r.avg_close, r.max_high, r.min_low) == (price, price, 1.0)
+        assert abs(r.avg_daily_range / price - 1) < 1e-9 and abs(r.net_price_change / price - 2) < 1e-9
 
 
 def test_csv_columns_bind_by_header_name(spark, workdir):
@@ -169,7 +189,7 @@ def test_replay_republishes_letters_that_pass_now(spark, workdir):
     ]
     records = topic_rows(spark, letters)
     topic = FileTopic("daily_bars", os.path.join(workdir, "topic"))
-    sent = replay_dead_letters(records, topic, CLOCK).collect()
+    sent = replay_dead_letters(records, topic, CLOCK, "first").collect()
     assert [(r.symbol, r.date, r.volume) for r in sent] == [("AAA", "2024-01-02", 100)]
     fixes = spark.createDataFrame([(0, 1, None, "10.0", None, None, None, None, None)],
                                   "partition int, offset long, date string, open string, high string, low string, "
@@ -177,3 +197,4 @@ def test_replay_republishes_letters_that_pass_now(spark, workdir):
     fixed = replay_dead_letters(records, topic, CLOCK, corrections=fixes, run_id="fixed").collect()
     assert sorted(r.date for r in fixed) == ["2024-01-02", "2024-01-03"]
     assert topic.read(spark).count() == 3
+    assert replay_dead_letters(records, topic, CLOCK, "first").count() == 0  # already in the topic

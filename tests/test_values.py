@@ -85,3 +85,11 @@ def test_parse_number_agrees_with_python_float(spark, texts):
             assert value is not None and math.isnan(value), text
         else:
             assert value == want, text
+
+
+def test_truncation_stops_at_64_bits(spark):
+    from barworks.functions.values import truncate_to_long
+
+    xs = [2.0**63, 2.0**63 - 1024, -(2.0**63), -(2.0**64), 1.9, -1.9, float("nan"), float("inf")]
+    frame = spark.createDataFrame([(x,) for x in xs], "x double")
+    assert [r[0] for r in frame.select(truncate_to_long(frame.x)).collect()] == [None, 2**63 - 1024, -(2**63), None, 1, -1, None, None]
