@@ -3,9 +3,11 @@
 Every link is found, and components are exact, without forming all pairs:
 
 1. Documents with the same set of shingles become one.
-2. Sets that link differ in few shingles. Dealt by hash into more parts than
-   that, they have a part in common. Documents with an equal part form a
-   candidate group, so the groups hold all links.
+2. Sets that link share one of their rarest shingles: of a set's shingles, in order
+   of how many documents have them, as many as it may lack in a linked set, and one
+   more. Documents with such a shingle in common form a candidate group, so the
+   groups hold all links. Passages that many documents share are not rare, so they
+   bring no documents together.
 3. Each group is searched through inverted lists for sets that share enough
    shingles (T-occurrence search). A set looks up the lists of its shingles:
    the short ones are merged through a heap, which gives the few sets that may
@@ -29,17 +31,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources import storage
 from ..sources.layers import new_run_dir
 from .components import connected_components
-from .hashes import mixed, run_hashes, word_hashes
+from .hashes import run_hashes, word_hashes
 from .tokens import text_bytes
 
 BLOCK_SHINGLES = 150_000  # shingles in the sets of one task
-CLASS_RATIO = 1.5  # sizes of a class; each has its own number of parts
+CHUNK_SHINGLES = 1_000_000  # shingles of the documents that are counted together
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -53,33 +56,73 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return np.unique(run_hashes(word_hashes(words), min(width, len(words))))
 
 
-def _class(size: int) -> int:
-    return math.floor(math.log(size) / math.log(CLASS_RATIO) + 1e-9)
+def _count(tables: int):
+    """The distinct shingles of a chunk and in how many of its documents they are, a row for each table."""
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        found, counts = np.unique(np.frombuffer(b"".join(rows["shingles"]), "<u8"), return_counts=True)
+        table = (found % np.uint64(tables)).astype(np.int64)
+        by_table = np.argsort(table, kind="stable")
+        own, starts = np.unique(table[by_table], return_index=True)
+        found, counts = found[by_table], counts[by_table].astype("<u4")
+        bounds = list(zip(starts, [*starts[1:], len(found)]))
+        return pd.DataFrame(
+            {
+                "table": own,
+                "chunk": rows["chunk"].iloc[0],
+                "shingles": [found[a:b].tobytes() for a, b in bounds],
+                "counts": [counts[a:b].tobytes() for a, b in bounds],
+            }
+        )
+
+    return count
+
+
+def _answer(rows: pd.DataFrame) -> pd.DataFrame:
+    """Which of each chunk's shingles in a table are in several documents, and in how many."""
+    shingles = np.frombuffer(b"".join(rows["shingles"]), "<u8")
+    _, place = np.unique(shingles, return_inverse=True)
+    totals = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), "<u4")).astype("<u8")[place]
+    ends = np.cumsum([len(own) // 8 for own in rows["shingles"]])
+    out = []
+    for chunk, a, b in zip(rows["chunk"], [0, *ends], ends):
+        several = totals[a:b] > 1
+        if several.any():
+            out.append((chunk, shingles[a:b][several].tobytes(), totals[a:b][several].tobytes()))
+    return pd.DataFrame(out, columns=["chunk", "shingles", "totals"])
+
+
+def rare_shared(sets: list[np.ndarray], shared: np.ndarray, totals: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Those of each set's rarest shingles that other documents have too; linked sets have one in common.
+
+    ``shared`` holds, in order, the shingles in several documents, ``totals`` in how many.
+    A linked set has at least ``percent`` of a set's shingles, so it has one of the others and one more.
+    """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    flat, owner = np.concatenate([np.empty(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), sizes)
+    if not len(shared):
+        return [flat[:0]] * len(sets)
+    at = np.minimum(np.searchsorted(shared, flat), len(shared) - 1)
+    count = np.where(shared[at] == flat, totals[at], 1)
+    order = np.lexsort((flat, count, owner))
+    rank = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = order[(rank < (sizes - -(-percent * sizes // 100) + 1)[owner]) & (count[order] > 1)]
+    return np.split(flat[rare], np.searchsorted(owner[rare], np.arange(1, len(sets))))
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's parts; linked sets have at least one in common.
+def _candidates(percent: int):
+    """The documents of a chunk that have a rare shingle in common with others."""
 
-    Linked sets of at most ``u`` shingles differ in at most
-    ``2 u (100 - percent) / (100 + percent)``. The larger set's class settles
-    the number of parts, so a set near the next class is dealt for both.
-    """
-    size = len(shingles)
-    found = []
-    for c in range(_class(size), _class(size * 100 // percent) + 1):
-        most = math.ceil(CLASS_RATIO ** (c + 1))
-        most_apart = 2 * most * (100 - percent) // (100 + percent)
-        spare = most_apart // 25
-        parts = most_apart + spare + 1
-        part = (mixed(shingles) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, mixed(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
-        signatures = mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(c << 32)))
-        # Linked sets have more than ``spare`` parts in common. Unless that many are
-        # empty, which says nothing of a text, one with shingles is among them.
-        full = np.bincount(part, minlength=parts) > 0
-        found.append(signatures[full] if parts - full.sum() <= spare else signatures)
-    return np.concatenate(found)
+    def find(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        shared = np.frombuffer(b"".join(answers["shingles"]), "<u8")
+        totals = np.frombuffer(b"".join(answers["totals"]), "<u8")
+        order = np.argsort(shared)
+        sets = [np.frombuffer(b, "<u8") for b in rows["shingles"]]
+        rare = rare_shared(sets, shared[order], totals[order], percent) if sets else []
+        found = [(doc, own, r.view(np.int64)) for doc, own, r in zip(rows["doc_id"], rows["shingles"], rare) if len(r)]
+        return pd.DataFrame(found, columns=["doc", "shingles", "rare"])
+
+    return find
 
 
 class Links:
@@ -212,47 +255,43 @@ def _links_between_blocks(members: DataFrame, links: DataFrame, percent: int, fo
     return links.unionByName(spark.read.parquet(path))
 
 
-def _summaries(width: int, percent: int):
-    """Each document's number of shingles, the digest of its set and its part signatures."""
+def _shingled(width: int):
+    """Each document's set of shingles, its digest and the chunk that it is counted with."""
 
-    def summarise(batches):
+    def shingle(batches):
+        first, total = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             sets = [shingle_set(text, width) for text in text_bytes(batch.column(1))]
+            sizes = np.array([len(s) for s in sets], np.int64)
+            ends = total + np.cumsum(sizes)
+            total += int(sizes.sum())
+            packed = [s.tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([part_signatures(s, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                    pa.array(sizes),
+                    pa.array([xxhash.xxh3_128_digest(s) for s in packed], pa.binary()),
+                    pa.array(first + ends // CHUNK_SHINGLES),
+                    pa.array(packed, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "set_digest", "parts"],
+                names=["doc_id", "n_shingles", "set_digest", "chunk", "shingles"],
             )
 
-    return summarise
-
-
-def _shingled(width: int):
-    def shingle(batches):
-        for batch in batches:
-            sets = [shingle_set(text, width).tobytes() for text in text_bytes(batch.column("text"))]
-            columns = {n: batch.column(n) for n in batch.schema.names if n != "text"}
-            yield pa.RecordBatch.from_pydict({**columns, "shingles": pa.array(sets, pa.binary())})
-
     return shingle
 
 
 def _neighbours(batches):
-    """Pairs of documents next to each other in the runs of rows with the same part."""
-    last_part, last_doc = None, None
+    """Pairs of documents next to each other in the runs of rows with the same shingle."""
+    last_shingle, last_doc = None, None
     for batch in batches:
-        part, doc = (batch.column(i).to_numpy() for i in (0, 1))
-        if not len(part):
+        shingle, doc = (batch.column(i).to_numpy() for i in (0, 1))
+        if not len(shingle):
             continue
-        before_part = np.concatenate([[part[0] if last_part is None else last_part], part[:-1]])
+        before_shingle = np.concatenate([[shingle[0] if last_shingle is None else last_shingle], shingle[:-1]])
         before_doc = np.concatenate([[doc[0] if last_doc is None else last_doc], doc[:-1]])
-        same = (before_part == part) & (before_doc != doc)
+        same = (before_shingle == shingle) & (before_doc != doc)
         pairs = np.unique(np.stack([before_doc[same], doc[same]]), axis=1)
-        last_part, last_doc = part[-1], doc[-1]
+        last_shingle, last_doc = shingle[-1], doc[-1]
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
@@ -266,20 +305,29 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    path = storage.join(folder, "summaries")
-    docs.mapInArrow(
-        _summaries(width, percent), "doc_id long, n_shingles long, set_digest binary, parts array<long>"
+    path = storage.join(folder, "sets")
+    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+        _shingled(width), "doc_id long, n_shingles long, set_digest binary, chunk long, shingles binary"
     ).write.parquet(path)
-    summaries = spark.read.parquet(path)
+    sets = spark.read.parquet(path)
+    summaries = sets.select("doc_id", "n_shingles", "set_digest")
 
     # Equal sets: the smallest id stands for all.
     first = summaries.groupBy("set_digest").agg(F.min("doc_id").alias("doc"), F.min("n_shingles").alias("size"))
     first = first.where("size > 0")
-    parts = summaries.join(first.select(F.col("doc").alias("doc_id")), "doc_id").select(
-        F.explode("parts").alias("part"), "doc_id"
+    tables = -(-(summaries.agg(F.sum("n_shingles")).first()[0] or 0) // CHUNK_SHINGLES) or 1
+    chunks = sets.where("n_shingles > 0").select("doc_id", "chunk", "shingles").groupBy("chunk")
+    counts = chunks.applyInPandas(_count(tables), "table long, chunk long, shingles binary, counts binary")
+    answers = counts.groupBy("table").applyInPandas(_answer, "chunk long, shingles binary, totals binary")
+    path = storage.join(folder, "candidates")
+    chunks.cogroup(answers.groupBy("chunk")).applyInPandas(
+        _candidates(percent), "doc long, shingles binary, rare array<long>"
+    ).write.parquet(path)
+    candidates = spark.read.parquet(path)
+    rare = candidates.select("doc", F.explode("rare").alias("shingle")).join(first.select("doc"), "doc")
+    pairs = rare.select("shingle", "doc").repartition("shingle").sortWithinPartitions("shingle", "doc").mapInArrow(
+        _neighbours, "a long, b long"
     )
-    pairs = parts.repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(_neighbours, "a long, b long")
     groups = connected_components(pairs.distinct(), "a", "b").select(F.col("node").alias("doc"), F.col("component").alias("group"))
 
     # Groups of sets that may link, in blocks of a bounded size.
@@ -287,9 +335,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     blocks = sized.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     sized = sized.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
     path = storage.join(folder, "members")
-    docs.withColumnRenamed("doc_id", "doc").join(sized, "doc").mapInArrow(
-        _shingled(width), "doc long, group long, size long, blocks int, block int, shingles binary"
-    ).write.parquet(path)
+    candidates.select("doc", "shingles").join(sized, "doc").write.parquet(path)
     members = spark.read.parquet(path)
     path = storage.join(folder, "links")
     members.groupBy("group", "block").applyInPandas(_search_block(percent), "a long, b long").write.parquet(path)
