@@ -31,7 +31,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +38,9 @@ from ..sources import storage
 from ..sources.layers import new_run_dir
 from .components import connected_components
 from .hashes import run_hashes, word_hashes
-from .tokens import text_bytes
 
 BLOCK_SHINGLES = 150_000  # shingles in the sets of one task
-CHUNK_SHINGLES = 1_000_000  # shingles of the documents that are counted together
+CHUNK_CHARS = 8_000_000  # text of the documents that are counted together
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -56,21 +54,34 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return np.unique(run_hashes(word_hashes(words), min(width, len(words))))
 
 
-def _count(tables: int):
-    """The distinct shingles of a chunk and in how many of its documents they are, a row for each table."""
+def _sets(rows: pd.DataFrame, width: int) -> list[np.ndarray]:
+    return [shingle_set(text or b"", width) for text in rows["text"]]
+
+
+def _places(shingles: np.ndarray, tables: int) -> np.ndarray:
+    """Each shingle's table and its 32-bit key there, as one number.
+
+    Shingles seldom share a key. If they do, they are counted together, which
+    keeps their order the same for all documents.
+    """
+    table, key = shingles % np.uint64(tables), (shingles // np.uint64(tables)) & np.uint64(0xFFFFFFFF)
+    return (table << np.uint64(32)) | key
+
+
+def _count(width: int, tables: int):
+    """A chunk's keys and in how many of its documents they are, a row for each table."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        found, counts = np.unique(np.frombuffer(b"".join(rows["shingles"]), "<u8"), return_counts=True)
-        table = (found % np.uint64(tables)).astype(np.int64)
-        by_table = np.argsort(table, kind="stable")
-        own, starts = np.unique(table[by_table], return_index=True)
-        found, counts = found[by_table], counts[by_table].astype("<u4")
+        places = _places(np.concatenate([np.empty(0, np.uint64), *_sets(rows, width)]), tables)
+        found, counts = np.unique(places, return_counts=True)
+        own, starts = np.unique(found >> np.uint64(32), return_index=True)
+        keys, counts = found.astype("<u4"), counts.astype("<u4")
         bounds = list(zip(starts, [*starts[1:], len(found)]))
         return pd.DataFrame(
             {
-                "table": own,
+                "table": own.astype(np.int64),
                 "chunk": rows["chunk"].iloc[0],
-                "shingles": [found[a:b].tobytes() for a, b in bounds],
+                "keys": [keys[a:b].tobytes() for a, b in bounds],
                 "counts": [counts[a:b].tobytes() for a, b in bounds],
             }
         )
@@ -79,50 +90,62 @@ def _count(tables: int):
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """Which of each chunk's shingles in a table are in several documents, and in how many."""
-    shingles = np.frombuffer(b"".join(rows["shingles"]), "<u8")
-    _, place = np.unique(shingles, return_inverse=True)
+    """Which of each chunk's keys in a table are in several documents, and in how many."""
+    keys = np.frombuffer(b"".join(rows["keys"]), "<u4")
+    _, place = np.unique(keys, return_inverse=True)
     totals = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), "<u4")).astype("<u8")[place]
-    ends = np.cumsum([len(own) // 8 for own in rows["shingles"]])
+    ends = np.cumsum([len(own) // 4 for own in rows["keys"]])
     out = []
-    for chunk, a, b in zip(rows["chunk"], [0, *ends], ends):
+    for table, chunk, a, b in zip(rows["table"], rows["chunk"], [0, *ends], ends):
         several = totals[a:b] > 1
         if several.any():
-            out.append((chunk, shingles[a:b][several].tobytes(), totals[a:b][several].tobytes()))
-    return pd.DataFrame(out, columns=["chunk", "shingles", "totals"])
+            out.append((table, chunk, keys[a:b][several].tobytes(), totals[a:b][several].tobytes()))
+    return pd.DataFrame(out, columns=["table", "chunk", "keys", "totals"])
 
 
-def rare_shared(sets: list[np.ndarray], shared: np.ndarray, totals: np.ndarray, percent: int) -> list[np.ndarray]:
+def rare_shared(
+    sets: list[np.ndarray], tables: int, shared: np.ndarray, totals: np.ndarray, percent: int
+) -> list[np.ndarray]:
     """Those of each set's rarest shingles that other documents have too; linked sets have one in common.
 
-    ``shared`` holds, in order, the shingles in several documents, ``totals`` in how many.
+    ``shared`` holds, in order, the places of shingles in several documents, ``totals`` in how many.
     A linked set has at least ``percent`` of a set's shingles, so it has one of the others and one more.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     flat, owner = np.concatenate([np.empty(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), sizes)
     if not len(shared):
         return [flat[:0]] * len(sets)
-    at = np.minimum(np.searchsorted(shared, flat), len(shared) - 1)
-    count = np.where(shared[at] == flat, totals[at], 1)
+    places = _places(flat, tables)
+    at = np.minimum(np.searchsorted(shared, places), len(shared) - 1)
+    count = np.where(shared[at] == places, totals[at], 1)
     order = np.lexsort((flat, count, owner))
     rank = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     rare = order[(rank < (sizes - -(-percent * sizes // 100) + 1)[owner]) & (count[order] > 1)]
     return np.split(flat[rare], np.searchsorted(owner[rare], np.arange(1, len(sets))))
 
 
-def _candidates(percent: int):
-    """The documents of a chunk that have a rare shingle in common with others."""
+def _summaries(width: int, tables: int, percent: int):
+    """Each document's set: size, digest, and its rare shingles in common with others, if any, with the whole set."""
 
-    def find(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        shared = np.frombuffer(b"".join(answers["shingles"]), "<u8")
+    def summarise(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        sets = _sets(rows, width)
+        tables_, keys = answers["table"].to_numpy(np.uint64), [np.frombuffer(b, "<u4") for b in answers["keys"]]
+        shared = np.concatenate([np.empty(0, np.uint64), *((t << np.uint64(32)) | k for t, k in zip(tables_, keys))])
         totals = np.frombuffer(b"".join(answers["totals"]), "<u8")
         order = np.argsort(shared)
-        sets = [np.frombuffer(b, "<u8") for b in rows["shingles"]]
-        rare = rare_shared(sets, shared[order], totals[order], percent) if sets else []
-        found = [(doc, own, r.view(np.int64)) for doc, own, r in zip(rows["doc_id"], rows["shingles"], rare) if len(r)]
-        return pd.DataFrame(found, columns=["doc", "shingles", "rare"])
+        rare = rare_shared(sets, tables, shared[order], totals[order], percent) if sets else []
+        packed = [s.tobytes() for s in sets]
+        return pd.DataFrame(
+            {
+                "doc_id": rows["doc_id"].to_numpy(),
+                "n_shingles": np.array([len(s) for s in sets], np.int64),
+                "set_digest": [xxhash.xxh3_128_digest(p) for p in packed],
+                "shingles": [p if len(r) else None for p, r in zip(packed, rare)],
+                "rare": [r.view(np.int64) if len(r) else None for r in rare],
+            }
+        )
 
-    return find
+    return summarise
 
 
 class Links:
@@ -255,31 +278,6 @@ def _links_between_blocks(members: DataFrame, links: DataFrame, percent: int, fo
     return links.unionByName(spark.read.parquet(path))
 
 
-def _shingled(width: int):
-    """Each document's set of shingles, its digest and the chunk that it is counted with."""
-
-    def shingle(batches):
-        first, total = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            sets = [shingle_set(text, width) for text in text_bytes(batch.column(1))]
-            sizes = np.array([len(s) for s in sets], np.int64)
-            ends = total + np.cumsum(sizes)
-            total += int(sizes.sum())
-            packed = [s.tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(sizes),
-                    pa.array([xxhash.xxh3_128_digest(s) for s in packed], pa.binary()),
-                    pa.array(first + ends // CHUNK_SHINGLES),
-                    pa.array(packed, pa.binary()),
-                ],
-                names=["doc_id", "n_shingles", "set_digest", "chunk", "shingles"],
-            )
-
-    return shingle
-
-
 def _neighbours(batches):
     """Pairs of documents next to each other in the runs of rows with the same shingle."""
     last_shingle, last_doc = None, None
@@ -305,9 +303,19 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    chunks = -(-size // CHUNK_CHARS) or 1
+    chunked = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("binary").alias("text"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("long").alias("chunk"),
+    ).groupBy("chunk")
+    counts = chunked.applyInPandas(_count(width, chunks), "table long, chunk long, keys binary, counts binary")
+    answers = counts.groupBy("table").applyInPandas(_answer, "table long, chunk long, keys binary, totals binary")
     path = storage.join(folder, "sets")
-    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        _shingled(width), "doc_id long, n_shingles long, set_digest binary, chunk long, shingles binary"
+    chunked.cogroup(answers.groupBy("chunk")).applyInPandas(
+        _summaries(width, chunks, percent),
+        "doc_id long, n_shingles long, set_digest binary, shingles binary, rare array<long>",
     ).write.parquet(path)
     sets = spark.read.parquet(path)
     summaries = sets.select("doc_id", "n_shingles", "set_digest")
@@ -315,15 +323,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     # Equal sets: the smallest id stands for all.
     first = summaries.groupBy("set_digest").agg(F.min("doc_id").alias("doc"), F.min("n_shingles").alias("size"))
     first = first.where("size > 0")
-    tables = -(-(summaries.agg(F.sum("n_shingles")).first()[0] or 0) // CHUNK_SHINGLES) or 1
-    chunks = sets.where("n_shingles > 0").select("doc_id", "chunk", "shingles").groupBy("chunk")
-    counts = chunks.applyInPandas(_count(tables), "table long, chunk long, shingles binary, counts binary")
-    answers = counts.groupBy("table").applyInPandas(_answer, "chunk long, shingles binary, totals binary")
-    path = storage.join(folder, "candidates")
-    chunks.cogroup(answers.groupBy("chunk")).applyInPandas(
-        _candidates(percent), "doc long, shingles binary, rare array<long>"
-    ).write.parquet(path)
-    candidates = spark.read.parquet(path)
+    candidates = sets.where("rare is not null").withColumnRenamed("doc_id", "doc")
     rare = candidates.select("doc", F.explode("rare").alias("shingle")).join(first.select("doc"), "doc")
     pairs = rare.select("shingle", "doc").repartition("shingle").sortWithinPartitions("shingle", "doc").mapInArrow(
         _neighbours, "a long, b long"

@@ -53,7 +53,7 @@ def _made_up(seed):
 @pytest.mark.parametrize("width,percent,block", [(3, 90, 150_000), (5, 80, 150_000), (3, 80, 400)])
 def test_components_equal_brute_force(spark, monkeypatch, width, percent, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)  # small blocks: groups span several
-    monkeypatch.setattr(near_duplicates, "CHUNK_SHINGLES", block)
+    monkeypatch.setattr(near_duplicates, "CHUNK_CHARS", 20 * block)
     docs = _made_up(width * percent)
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, size string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_components(frame, width, percent).collect()}
