@@ -4,11 +4,13 @@ A snapshot is a folder that is written once and never changed:
 
 * ``entries``: one row for each distinct text so far, with its digest, the
   document that stays and the number of documents;
-* ``filters``: a static filter over the digests of each bucket of entries.
+* ``filters``: a static filter over the digests of each bucket of entries;
+* ``texts``: the folders that hold the texts themselves, one for each batch, so
+  that a new snapshot does not copy the texts of the earlier ones.
 
 A new batch is first grouped among itself. The filters screen the groups'
-digests; most new texts end there. The rest join the entries of their digest
-and their bytes are compared. The result is the next snapshot.
+digests; most new texts end there. The rest join the stored texts of their
+digest and their bytes are compared. The result is the next snapshot.
 
 Texts are equal when they are identical without white space. Of equal texts
 the longest original stays, then the smallest ``doc_id``.
@@ -54,6 +56,7 @@ def group_batch(docs: DataFrame) -> DataFrame:
         )
         .groupBy("digest", "body")
         .agg(F.max("best").alias("best"), F.count(F.lit(1)).alias("size"))
+        .withColumn("check", F.xxhash64("body"))
     )
 
 
@@ -65,10 +68,11 @@ def _keys(digests: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(d[:8]) for d in digests), "<u8")
 
 
-def write_snapshot(entries: DataFrame, path: str) -> None:
-    """Write ``digest, body, best, size`` rows and their filters as a new snapshot."""
+def _write_snapshot(entries: DataFrame, texts: list[str], path: str) -> None:
+    """Write ``digest, check, best, size`` rows, their filters and the folders of their texts."""
     spark = entries.sparkSession
-    entries.write.parquet(storage.join(path, "entries"))
+    entries.select("digest", "check", "best", "size").write.parquet(storage.join(path, "entries"))
+    spark.createDataFrame([(folder,) for folder in texts], "folder string").write.parquet(storage.join(path, "texts"))
     stored = spark.read.parquet(storage.join(path, "entries")).select("digest")
     buckets = -(-stored.count() // BUCKET_ROWS) or 1
 
@@ -110,34 +114,47 @@ def screen(groups: DataFrame, path: str) -> DataFrame:
     )
 
 
+def first_snapshot(docs: DataFrame, path: str) -> None:
+    """Write the snapshot of a first batch of ``doc_id, text`` rows."""
+    staged = storage.join(path, "batch")
+    group_batch(docs).write.parquet(staged)
+    _write_snapshot(docs.sparkSession.read.parquet(staged), [staged], path)
+
+
 def add_batch(docs: DataFrame, path: str, next_path: str) -> None:
     """Merge a batch of ``doc_id, text`` rows into the snapshot at ``path`` as a new one."""
     spark = docs.sparkSession
-    staged = storage.join(next_path, "batch")
-    group_batch(docs).write.parquet(staged)
-    groups = spark.read.parquet(staged)
-    seen = screen(groups, path).where("seen").select("digest")
-    entries = spark.read.parquet(storage.join(path, "entries"))
-    candidates = groups.join(seen.distinct(), "digest")
-    known = candidates.select(
-        "digest", "body", F.col("best").alias("new_best"), F.col("size").alias("new_size")
-    )
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(storage.join(next_path, name))
+        return spark.read.parquet(storage.join(next_path, name))
+
+    groups = stored(group_batch(docs), "batch")
+    seen = stored(screen(groups, path).where("seen").select("digest").distinct(), "seen")
+    folders = [r.folder for r in spark.read.parquet(storage.join(path, "texts")).collect()]  # one for each batch
+    texts = spark.read.parquet(*folders).select("digest", "body").join(seen, "digest", "left_semi")
     # Equal digests and equal bytes: the stored entry takes the batch's documents in.
-    merged = entries.join(known, ["digest", "body"], "left").select(
+    known = stored(
+        groups.join(seen, "digest", "left_semi")
+        .join(texts, ["digest", "body"], "left_semi")
+        .select("digest", "check", F.col("best").alias("new_best"), F.col("size").alias("new_size")),
+        "known",
+    )
+    merged = spark.read.parquet(storage.join(path, "entries")).join(known, ["digest", "check"], "left").select(
         "digest",
-        "body",
+        "check",
         F.greatest("best", "new_best").alias("best"),
         (F.col("size") + F.coalesce("new_size", F.lit(0))).alias("size"),
     )
-    added = groups.join(known.join(entries.select("digest", "body"), ["digest", "body"]), ["digest", "body"], "left_anti")
-    write_snapshot(merged.unionByName(added), next_path)
+    added = groups.select("digest", "check", "best", "size").join(known, ["digest", "check"], "left_anti")
+    _write_snapshot(merged.unionByName(added), [*folders, storage.join(next_path, "batch")], next_path)
 
 
 def label_documents(docs: DataFrame, path: str) -> DataFrame:
     """Each document's class in a snapshot: ``doc_id, digest, keep_id, group_size, kept``."""
     entries = docs.sparkSession.read.parquet(storage.join(path, "entries"))
     classes = entries.select(
-        "digest", F.xxhash64("body").alias("check"), (-F.col("best.minus_id")).alias("keep_id"), F.col("size").alias("group_size")
+        "digest", "check", (-F.col("best.minus_id")).alias("keep_id"), F.col("size").alias("group_size")
     )
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -156,7 +173,7 @@ def dedup_in_batches(batches: list[DataFrame], path: str) -> DataFrame:
     """
     first, *rest = batches
     now = storage.join(path, "snapshot-0")
-    write_snapshot(group_batch(first), now)
+    first_snapshot(first, now)
     for i, batch in enumerate(rest, 1):
         after = storage.join(path, f"snapshot-{i}")
         add_batch(batch, now, after)

@@ -30,8 +30,9 @@ def test_batches_give_the_classes_of_all_documents(spark, workdir):
 
 def test_filters_screen_every_known_digest(spark, workdir):
     rows = made_up(2)
-    groups = exact_dedup.group_batch(frame(spark, rows))
-    exact_dedup.write_snapshot(groups, workdir)
+    docs = frame(spark, rows)
+    groups = exact_dedup.group_batch(docs)
+    exact_dedup.first_snapshot(docs, workdir)
     assert exact_dedup.screen(groups, workdir).where("not seen").count() == 0
 
 
