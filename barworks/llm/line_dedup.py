@@ -27,7 +27,8 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.layers import ensure_checkpoint_dir
+from ..sources import storage
+from ..sources.layers import ensure_checkpoint_dir, new_run_dir
 
 # Shorter lines count as copies only when they are equal: one word is too much of them.
 MIN_WORDS = 5
@@ -90,14 +91,24 @@ def _same_but_one(a: Column, b: Column) -> Column:
 
 
 def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
-    """Distinct lines within one word of an earlier one, as ``doc_id, pos`` of their first place."""
+    """Distinct lines within one word of an earlier one, as ``doc_id, pos`` of their first place.
+
+    Most keys belong to one line alone. Those that lines share are written first, so
+    that Spark knows their size when it joins them, and all further steps are small.
+    """
+    folder = new_run_dir(docs.sparkSession, "line-dedup")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(storage.join(folder, name))
+        return docs.sparkSession.read.parquet(storage.join(folder, name))
+
     size = F.col("n_words")
     length = F.when(F.col("kind") < 2, _half(size)).otherwise((_half(size) / 2).cast("int"))
     is_first = F.col("kind") % 2 == 0
     halves = firsts.where(size >= min_words).select(
         "first.doc_id", "first.pos", "n_words", F.posexplode("halves").alias("kind", "half")
     )
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
+    shared = stored(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"), "halves")
     # What differs lies outside the half that two lines share, so only words from there are left out.
     wanted = (
         halves.join(shared, "half", "left_semi")
@@ -137,6 +148,8 @@ def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
         F.col("total") - _pair(at(i - 1), at(i)) - _pair(at(i), at(i + 1)) + _pair(at(i - 1), at(i + 1))
     )
     keys = places.select("doc_id", "pos", "place", F.xxhash64("half", left).alias("key"))
+    several = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "keys")
+    keys = stored(keys.join(several, "key", "left_semi"), "places")
 
     # A replaced word: the lines left out the same place. An added word: one line owns what the others leave.
     line = F.struct("doc_id", "pos")
