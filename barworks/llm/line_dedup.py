@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources import storage
-from ..sources.layers import ensure_checkpoint_dir, new_run_dir
+from ..sources.layers import new_run_dir
 
 # Shorter lines count as copies only when they are equal: one word is too much of them.
 MIN_WORDS = 5
@@ -90,25 +90,26 @@ def _same_but_one(a: Column, b: Column) -> Column:
     return common(a, b) + common(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
 
 
-def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """``rows``, written and read again."""
+    path = storage.join(folder, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int, folder: str) -> DataFrame:
     """Distinct lines within one word of an earlier one, as ``doc_id, pos`` of their first place.
 
     Most keys belong to one line alone. Those that lines share are written first, so
     that Spark knows their size when it joins them, and all further steps are small.
     """
-    folder = new_run_dir(docs.sparkSession, "line-dedup")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(storage.join(folder, name))
-        return docs.sparkSession.read.parquet(storage.join(folder, name))
-
     size = F.col("n_words")
     length = F.when(F.col("kind") < 2, _half(size)).otherwise((_half(size) / 2).cast("int"))
     is_first = F.col("kind") % 2 == 0
     halves = firsts.where(size >= min_words).select(
         "first.doc_id", "first.pos", "n_words", F.posexplode("halves").alias("kind", "half")
     )
-    shared = stored(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"), "halves")
+    shared = _stored(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"), folder, "halves")
     # What differs lies outside the half that two lines share, so only words from there are left out.
     wanted = (
         halves.join(shared, "half", "left_semi")
@@ -121,15 +122,15 @@ def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
         .groupBy("doc_id", "pos").agg(F.collect_list(F.struct("half", "from", "to")).alias("halves"))
         .groupBy("doc_id").agg(F.collect_list(F.struct("pos", "halves")).alias("places"))
     )
-    words = (
+    found = (
         docs.select("doc_id", "text").join(wanted, "doc_id")
         .select("doc_id", _split_lines(F.col("text")).alias("lines"), F.explode("places").alias("place"))
         .select(
             "doc_id", "place.pos", "place.halves",
-            F.split(F.trim(F.element_at("lines", F.col("place.pos") + 1)), " ").alias("words"),
+            F.trim(F.element_at("lines", F.col("place.pos") + 1)).alias("line"),
         )
-        .checkpoint()
     )
+    words = _stored(found, folder, "lines").select("doc_id", "pos", "halves", F.split("line", " ").alias("words"))
 
     def at(i: Column) -> Column:
         return F.element_at("w", i)
@@ -148,8 +149,8 @@ def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
         F.col("total") - _pair(at(i - 1), at(i)) - _pair(at(i), at(i + 1)) + _pair(at(i - 1), at(i + 1))
     )
     keys = places.select("doc_id", "pos", "place", F.xxhash64("half", left).alias("key"))
-    several = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "keys")
-    keys = stored(keys.join(several, "key", "left_semi"), "places")
+    several = _stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), folder, "keys")
+    keys = _stored(keys.join(several, "key", "left_semi"), folder, "places")
 
     # A replaced word: the lines left out the same place. An added word: one line owns what the others leave.
     line = F.struct("doc_id", "pos")
@@ -184,7 +185,7 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     word stay. A null text stays null. ``doc_id`` is unique; all columns are kept, but
     for ``n_lines`` and ``n_dropped``, which are replaced.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    folder = new_run_dir(docs.sparkSession, "line-dedup")
     lines = _lines(docs)
     words = _word_count(F.col("line"))
     place = F.struct("doc_id", "pos")
@@ -192,16 +193,17 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "doc_id", "pos", _line_id(F.col("line")).alias("id"), words.alias("n_words"),
         F.when(words >= min_words, _half_keys(F.col("line"), words)).alias("halves"),
     )
-    firsts = marked.groupBy("id").agg(
+    grouped = marked.groupBy("id").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
         F.first("n_words").alias("n_words"), F.first("halves").alias("halves"),
-    ).checkpoint()
+    )
+    firsts = _stored(grouped, folder, "firsts")
     repeated = firsts.where("copies > 1").select("id", "first")
     copies = (
         marked.select("doc_id", "pos", "id").join(repeated, "id").where(place != F.col("first")).select("doc_id", "pos")
     )
     dropped = (
-        copies.unionByName(near_lines(firsts, docs, min_words))
+        copies.unionByName(near_lines(firsts, docs, min_words, folder))
         .groupBy("doc_id").agg(F.collect_set("pos").alias("_dropped"))
     )
     split = F.split("text", "\n")
