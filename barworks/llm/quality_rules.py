@@ -3,8 +3,8 @@
 Text that compresses far better than prose repeats itself; text that hardly
 compresses is noise such as encoded binaries. How well prose compresses depends
 on its length, so each band holds from a number of bytes up. A document is
-judged as a whole and by its chunks of a fixed size, which finds a repetitive
-or incompressible part that the rest of a long document would hide.
+judged as a whole and, when it is longer than a chunk, by chunks that cover all
+of it, which finds a repetitive or incompressible part that the rest would hide.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ class Band:
 
 # Below the first band a text is too short to tell. Prose of the languages that
 # use Latin letters stays between 0.85 and 0.35 from short texts to long ones.
-BANDS = (Band(128, 0.35, 1.0), Band(512, 0.3, 0.85), Band(2048, 0.25, 0.75), Band(16384, 0.2, 0.7))
+BANDS = (Band(128, 0.35, 1.0), Band(512, 0.3, 0.85), Band(1024, 0.3, 0.605), Band(2048, 0.25, 0.75), Band(16384, 0.2, 0.7))
 
 
 def band(size: int, bands: Sequence[Band] = BANDS) -> Band | None:
@@ -78,16 +78,19 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
 def compression(
     compressor: zstandard.ZstdCompressor, text: bytes, chunk_bytes: int, bands: Sequence[Band]
 ) -> tuple[float | None, int, int, bool]:
-    """The whole text's ratio, its full chunks, those out of their band, and whether the text is out."""
+    """The whole text's ratio, its chunks, those out of their band, and whether the text is out.
+
+    The last chunk ends with the text, so it may overlap the one before.
+    """
     if not text:
         return None, 0, 0, False
     ratio = len(compressor.compress(text)) / len(text)
     limits = band(len(text), bands)
     out = limits is not None and not limits.low <= ratio <= limits.high
-    chunks = range(0, len(text) - chunk_bytes + 1, chunk_bytes)
+    chunks = [*range(0, len(text) - chunk_bytes, chunk_bytes), len(text) - chunk_bytes] if len(text) > chunk_bytes else []
     limits = band(chunk_bytes, bands)
     bad = 0
-    if limits and len(chunks) > 1:
+    if limits:
         bad = sum(
             not limits.low * chunk_bytes <= len(compressor.compress(text[i : i + chunk_bytes])) <= limits.high * chunk_bytes
             for i in chunks
@@ -102,7 +105,7 @@ class Rules:
     min_words: int = 50
     max_repeated: float = 0.5
     bands: Sequence[Band] = BANDS
-    chunk_bytes: int = 4096
+    chunk_bytes: int = 1024
     max_bad_chunks: float = 0.25
 
     def judge(self, texts: list[bytes]) -> list[pa.Array]:

@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 
@@ -39,3 +40,28 @@ def test_only_text_like_prose_is_kept(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 5]
     assert keep_quality(docs.where("false")).count() == 0
+
+
+def _prose(rng, size):
+    vocabulary = ["".join(rng.choices("eeeetttaaaooiinnsshhrrdlucmfwygpbvk", k=rng.randint(2, 9))) for _ in range(800)]
+    return " ".join(rng.choices(vocabulary, k=size))[:size]
+
+
+def _base64(rng, size):
+    """Made up, like an encoded file with a space after every 12 characters."""
+    return " ".join(re.findall(".{12}", base64.b64encode(rng.randbytes(size)).decode()))[:size]
+
+
+def test_every_part_of_a_text_is_judged(spark):
+    rng = random.Random(3)
+    phrase = "the same few words again and again " * 200
+    rows = []
+    for size in (2100, 3000, 7900, 12_200):
+        part = max(size // 2, 1100) if size < 12_000 else 4000
+        prose = _prose(rng, size)
+        rows += [(len(rows), prose)]
+        for bad in (_base64(rng, part), phrase[:part]):
+            rows += [(len(rows), prose[:-part] + bad), (len(rows) + 1, bad + prose[part:])]
+    found = {r.doc_id: r for r in judge_quality(frame(spark, rows)).collect()}
+    assert [i for i, _ in rows if found[i].kept] == [0, 5, 10, 15]
+    assert all(found[i].n_chunks == -(-len(t) // 1024) for i, t in rows)
