@@ -38,9 +38,22 @@ class Band:
     high: float
 
 
-# Below the first band a text is too short to tell. Prose of the languages that
-# use Latin letters stays between 0.85 and 0.35 from short texts to long ones.
-BANDS = (Band(128, 0.35, 1.0), Band(512, 0.3, 0.85), Band(1024, 0.3, 0.605), Band(2048, 0.25, 0.75), Band(16384, 0.2, 0.7))
+# Below the first band a text is too short to tell. The upper limits lie between prose of
+# the languages that use Latin letters and noise: base64 from 192 bytes up, and random
+# letters from 1024 bytes up. Shorter random letters compress as well as prose does.
+BANDS = (
+    Band(128, 0.35, 0.95),
+    Band(192, 0.35, 0.9),
+    Band(256, 0.35, 0.84),
+    Band(384, 0.35, 0.79),
+    Band(512, 0.3, 0.74),
+    Band(768, 0.3, 0.67),
+    Band(1024, 0.3, 0.605),
+    Band(1536, 0.3, 0.59),
+    Band(2048, 0.25, 0.57),
+    Band(4096, 0.25, 0.55),
+    Band(16384, 0.2, 0.5),
+)
 
 
 def band(size: int, bands: Sequence[Band] = BANDS) -> Band | None:

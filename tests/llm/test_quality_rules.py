@@ -4,7 +4,7 @@ import re
 
 from texts import ODD, frame, made_up
 
-from barworks.llm.quality_rules import judge_quality, keep_quality
+from barworks.llm.quality_rules import BANDS, Rules, judge_quality, keep_quality
 
 
 def _counts(text):
@@ -65,3 +65,15 @@ def test_every_part_of_a_text_is_judged(spark):
     found = {r.doc_id: r for r in judge_quality(frame(spark, rows)).collect()}
     assert [i for i, _ in rows if found[i].kept] == [0, 5, 10, 15]
     assert all(found[i].n_chunks == -(-len(t) // 1024) for i, t in rows)
+
+
+def test_noise_is_out_of_every_band():
+    """At both ends of each band; random letters of less than 1024 bytes can't be told from prose."""
+    rng = random.Random(4)
+    rules = Rules(min_words=0)
+    ends = [b.size for b in BANDS] + [b.size - 1 for b in BANDS[1:]] + [60_000]
+    for size in ends:
+        letters = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(size))[:size]
+        texts = [_prose(rng, size), _base64(rng, size), letters]
+        kept = rules.judge([t.encode() for t in texts])[-1].to_pylist()
+        assert kept[:2] == [True, False] and not (kept[2] and size >= 1024), size
