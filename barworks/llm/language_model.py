@@ -123,7 +123,7 @@ def _score(order: int, tables: int):
     return score
 
 
-def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     """``doc_id, n_words, log10_prob, perplexity`` for each row of ``doc_id, text``.
 
     Words are what white space parts. ``log10_prob`` sums the words' scores; a

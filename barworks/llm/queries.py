@@ -95,7 +95,7 @@ def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's stupid-backoff score under the n-gram counts of all others."""
+    """Every document's stupid-backoff score under the counts of words, pairs and triples in all others."""
     return language_model.score_documents(_table(spark, tables_dir, "documents"))
 
 

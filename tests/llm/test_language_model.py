@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from texts import frame, made_up
 
-from barworks.llm import language_model
+from barworks.llm import language_model, queries
 
 
 def _expected(rows, order):
@@ -43,3 +43,10 @@ def test_no_documents_and_no_words(spark):
     assert language_model.score_documents(frame(spark, [])).count() == 0
     found = language_model.score_documents(frame(spark, [(1, None), (2, " ")])).collect()
     assert [(r.n_words, r.log10_prob, r.perplexity) for r in found] == [(0, 0.0, None)] * 2
+
+
+def test_known_pairs_in_an_unknown_order_score_lower(spark, workdir):
+    texts = ["we read old books"] * 21 + ["they read new books"] * 20 + ["we read new books"]
+    frame(spark, list(enumerate(texts))).write.parquet(f"{workdir}/documents.parquet")
+    found = {r.doc_id: r.log10_prob for r in queries.language_model_scores(spark, workdir).collect()}
+    assert found[41] < found[0] - 0.5
