@@ -11,10 +11,11 @@ Only lines that can have a partner emit keys: with a single word changed, the
 first or the last words of two lines are the same, up to half of the line. They
 leave out words of the rest alone.
 
-A key joins the half that lines share with a sum of hashes of neighbouring words,
-which makes each key cheap for long lines too. As other orders of the words may
-give the same sum, the words of a line are compared with those of the earlier
-line before it is dropped.
+A key joins the half that lines share with a hash of the words that are left, each
+taken with its place among them, so other orders of the same words have other keys.
+The hashes for all places come from one running sum over the line, which makes each
+key cheap for long lines too. Should two hashes be equal by chance, the words of a
+line are still compared with those of the earlier line before it is dropped.
 
 Everything here is a DataFrame operation; no Python runs on the executors.
 """
@@ -22,7 +23,7 @@ Everything here is a DataFrame operation; no Python runs on the executors.
 from __future__ import annotations
 
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +76,27 @@ def _half_keys(line: Column, words: Column) -> Column:
     return F.when(half * 2 == words, F.concat(keys(half), keys((half / 2).cast("int")))).otherwise(keys(half))
 
 
-def _pair(a: Column, b: Column) -> Column:
-    """Hash of two neighbouring words, short enough to add up over any line."""
-    return F.xxhash64(a, b).bitwiseAND(F.lit((1 << 38) - 1))
+def _whole(words: Column) -> Column:
+    """Hash of an array of words: all words' hashes with their places, joined by exclusive or."""
+    hashes = F.transform(words, lambda word, i: F.xxhash64(word, i))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+
+def _without_each(words: Column) -> Column:
+    """For each word, what turns ``_whole`` of the array into that of the array without the word.
+
+    The words after it move up by one place. What that changes is summed from the
+    end, over twice as many words in each step.
+    """
+    moves = F.transform(words, lambda word, i: F.xxhash64(word, i).bitwiseXOR(F.xxhash64(word, i - 1)))
+    steps = F.filter(F.array(*(F.lit(1 << i) for i in range(30))), lambda step: step < F.size(words))
+    moved = F.aggregate(
+        steps, moves,
+        lambda sums, step: F.transform(
+            sums, lambda x, i: x.bitwiseXOR(F.coalesce(F.get(sums, i + step), F.lit(0).cast("long")))
+        ),
+    )
+    return F.zip_with(moved, F.transform(words, lambda word, i: F.xxhash64(word, i - 1)), lambda a, b: a.bitwiseXOR(b))
 
 
 def _same_but_one(a: Column, b: Column) -> Column:
@@ -132,21 +151,16 @@ def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int, folder: str)
     )
     words = _stored(found, folder, "lines").select("doc_id", "pos", "halves", F.split("line", " ").alias("words"))
 
-    def at(i: Column) -> Column:
-        return F.element_at("w", i)
-
-    ends = F.array(F.lit("\n"))
-    summed = words.select("doc_id", "pos", "halves", F.concat(ends, "words", ends).alias("w")).withColumn(
-        "total", F.aggregate(F.zip_with(F.expr("slice(w, 1, size(w) - 1)"), F.expr("slice(w, 2, size(w) - 1)"), _pair), F.lit(0).cast("long"), add)
+    hashed = words.select(
+        "doc_id", "pos", "halves", _whole(F.col("words")).alias("whole"), _without_each(F.col("words")).alias("without")
     )
     # Place 0 leaves out nothing.
-    places = summed.select("doc_id", "pos", "w", "total", F.explode("halves").alias("half")).select(
-        "doc_id", "pos", "w", "total", "half.half",
+    places = hashed.select("doc_id", "pos", "whole", "without", F.explode("halves").alias("half")).select(
+        "doc_id", "pos", "whole", "without", "half.half",
         F.explode(F.concat(F.array(F.lit(0)), F.sequence("half.from", "half.to"))).alias("place"),
     )
-    i = F.col("place") + 1
-    left = F.when(F.col("place") == 0, F.col("total")).otherwise(
-        F.col("total") - _pair(at(i - 1), at(i)) - _pair(at(i), at(i + 1)) + _pair(at(i - 1), at(i + 1))
+    left = F.when(F.col("place") == 0, F.col("whole")).otherwise(
+        F.col("whole").bitwiseXOR(F.get("without", F.col("place") - 1))
     )
     keys = places.select("doc_id", "pos", "place", F.xxhash64("half", left).alias("key"))
     several = _stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), folder, "keys")

@@ -59,5 +59,15 @@ def test_lines_equal_brute_force(spark, seed):
     assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in found.collect()} == _expected(rows, 5)
 
 
+def test_other_orders_of_the_words_hide_no_copy(spark):
+    """The first line has the neighbouring words of the second, in another order."""
+    rows = [
+        (1, "| 1 | 2 | 4 | 3 | 5 | 6 |\n| 1 | 2 | 3 | 4 | 5 | 6 |\n| 1 | 2 | 3 | 4 | 5 | 7 |"),
+        (2, "a | b | d | c | e | f | g\na | b | c | d | e | f | g\na | b | c | d | e | f | g h"),
+    ]
+    found = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in dedup_lines(frame(spark, rows)).collect()}
+    assert found == _expected(rows, 5) and [found[i][2] for i in (1, 2)] == [1, 1]
+
+
 def test_empty_table(spark):
     assert dedup_lines(frame(spark, [])).count() == 0
