@@ -14,14 +14,17 @@ from ..sources.layers import new_run_dir
 from . import (
     exact_dedup,
     language_model,
+    lexical_search,
     line_classifier,
     line_dedup,
     near_duplicates,
     packing,
     pieces,
     quality_rules,
+    simhash,
     token_files,
     url_filters,
+    whitening,
 )
 from .tokens import default_tokenizer
 
@@ -111,3 +114,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_classifier.score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= line_classifier.GOOD).cast("int").alias("predicted")
     )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's whitened projections on the 16 main directions."""
+    return whitening.whiten_embeddings(_table(spark, tables_dir, "embeddings"))
+
+
+def simhash_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, with its component of fingerprints that differ in 4 bits or fewer."""
+    return simhash.simhash_components(_table(spark, tables_dir, "documents"))
