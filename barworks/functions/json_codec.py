@@ -5,8 +5,9 @@ Payloads are parsed once with ``from_json`` into a struct whose members are
 it has the type the field needs: a text field must be a JSON string, a price a
 JSON number (``NaN`` and ``Infinity`` allowed), a volume a JSON integer. So
 ``"open": "1.5"`` and ``"volume": 100.0`` decode to null, as does ``"symbol": NaN``.
-A payload is parsed as the only element of an array, so text around the object,
-several objects and a payload that is not an object all give a null struct.
+A payload is parsed as the first of two elements of an array. The second is a mark, which
+must be there, so text before or after the object, several objects and a payload that is
+not an object all give a null struct.
 """
 
 from __future__ import annotations
@@ -26,12 +27,21 @@ def variant_schema(fields: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.VariantType()) for name in fields])
 
 
+# Follows each payload; the parser stops at the first closing bracket, so it's missing where a payload has one too many.
+_END = T.StructField("_end", T.StringType())
+_MARK = "end of payload"
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse a JSON object into a struct of ``schema`` (with one more member); null for other text."""
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END.name}":"{_MARK}"}}]'))
+    rows = F.from_json(marked, T.ArrayType(T.StructType([*schema.fields, _END])), {"allowSingleQuotes": "false"})
+    return F.when((F.size(rows) == 2) & (F.get(rows, F.lit(1))[_END.name] == _MARK), F.get(rows, F.lit(0)))
+
+
 def parse_members(text: Column, fields: Iterable[str]) -> Column:
     """Parse a JSON object into a struct of the named members, each a ``VARIANT``; null for other text."""
-    rows = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(variant_schema(fields)), {"allowSingleQuotes": "false"}
-    )
-    return F.when(F.size(rows) == 1, rows[0])
+    return parse_object(text, variant_schema(fields))
 
 
 def json_kind(member: Column) -> Column:

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json_codec import json_text
+from ..functions.json_codec import json_text, parse_object
 from ..functions.values import parse_day, parse_number
 from ..schemas import HISTORY_COLUMNS
 from .cleaning import latest_versions
+from .messages import once
 
 SERIES = "Time Series (Daily)"
 FIELDS = ("open", "high", "low", "close", "volume")
@@ -30,65 +31,80 @@ _RESPONSE_SCHEMA = T.StructType(
 _DAY_SCHEMA = T.MapType(T.StringType(), T.StringType())
 
 
+def _last_of_each_day(series: Column) -> Column:
+    """The entries of a series, of a day named twice the last, as JSON readers take it."""
+    entries, days = F.map_entries(series), F.map_keys(series)
+
+    def is_last(entry, i):
+        later = F.slice(days, i + 2, F.size(days))
+        return ~F.array_contains(later, entry["key"])
+
+    return F.when(F.size(F.array_distinct(days)) == F.size(days), entries).otherwise(F.filter(entries, is_last))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Responses with their series (a map of day to raw day object) and failure reason."""
-    parsed = responses.withColumn("_r", F.from_json(F.col("body"), _RESPONSE_SCHEMA))
+    """Responses with their series (day and raw day object) and failure reason, each body parsed once."""
+    parsed = responses.withColumn("_r", parse_object(F.col("body"), _RESPONSE_SCHEMA))
     series = F.col("_r").getField(SERIES)
-    note = json_text(F.col("_r")["Note"])
-    return parsed.select(
+    found = once(parsed, [F.col("response_id"), F.col("symbol"), F.col("fetched_at"), series.alias("series"),
+                          json_text(F.col("_r")["Note"]).alias("note")])
+    return found.select(
         "response_id",
         "symbol",
         "fetched_at",
-        series.alias("series"),
-        F.when(series.isNull(), F.coalesce(note, F.lit(UNKNOWN_ERROR))).alias("failure"),
+        _last_of_each_day(F.col("series")).alias("series"),
+        F.when(F.col("series").isNull(), F.coalesce("note", F.lit(UNKNOWN_ERROR))).alias("failure"),
     )
 
 
-def _day_values(raw: Column) -> Column:
-    return F.map_values(F.from_json(raw, _DAY_SCHEMA))
-
+def response_days(responses: DataFrame) -> DataFrame:
+    """One row per day of every series, with its numbers and what is wrong, if anything.
 
-def response_days(parsed: DataFrame) -> DataFrame:
-    """One row per day of every series, with the parsed values and what is wrong, if anything."""
-    days = parsed.where(F.col("series").isNotNull()).select(
-        "response_id", "symbol", "fetched_at", F.explode("series").alias("day", "raw")
-    )
-    values = _day_values(F.col("raw"))
-    numbers = [parse_number(F.try_element_at(values, F.lit(i + 1))).alias(name) for i, name in enumerate(FIELDS)]
-    typed = days.select(
-        "response_id", "symbol", "fetched_at", "day", parse_day(F.col("day")).alias("date"),
-        F.when(values.isNull(), F.lit(-1)).otherwise(F.size(values)).alias("_fields"), *numbers,
-    )
-    all_numbers = F.lit(True)
+    A response without a series gives one row, with a null ``day`` and the reason as ``problem``.
+    """
+    parsed = parse_responses(responses)
+    days = parsed.select("response_id", "symbol", "fetched_at", "failure", F.explode_outer("series").alias("entry"))
+    read = once(days, [
+        *[F.col(c) for c in ("response_id", "symbol", "fetched_at", "failure")],
+        F.col("entry.key").alias("day"),
+        F.map_values(F.from_json(F.col("entry.value"), _DAY_SCHEMA)).alias("values"),
+    ]).where("day is not null or failure is not null")  # an empty series has no days
+    numbers = [parse_number(F.get("values", F.lit(i))).alias(name) for i, name in enumerate(FIELDS)]
+    typed = once(read, [
+        *[F.col(c) for c in ("response_id", "symbol", "fetched_at", "failure", "day")],
+        parse_day(F.col("day")).alias("date"), F.size("values").alias("fields"), *numbers,
+    ])
+    a_null = F.lit(False)
     for name in FIELDS:
-        all_numbers = all_numbers & F.col(name).isNotNull()
+        a_null = a_null | F.col(name).isNull()
     problem = (
-        F.when(F.col("date").isNull(), F.lit("day is not a valid yyyy-mm-dd date"))
-        .when(F.col("_fields") < 0, F.lit("day is not an object"))
-        .when(F.col("_fields") != 5, F.format_string("expected 5 fields, found %d", F.col("_fields")))
-        .when(~all_numbers, F.lit("a field is not a number"))
+        F.when(F.col("failure").isNotNull(), F.col("failure"))
+        .when(F.col("date").isNull(), F.lit("day is not a valid yyyy-mm-dd date"))
+        .when(F.coalesce("fields", F.lit(-1)) < 0, F.lit("day is not an object"))
+        .when(F.col("fields") != 5, F.format_string("expected 5 fields, found %d", F.col("fields")))
+        .when(a_null, F.lit("a field is not a number"))
     )
-    return typed.withColumn("problem", problem).drop("_fields")
+    return typed.select("response_id", "symbol", "fetched_at", "day", "date", *FIELDS, problem.alias("problem"))
+
+
+def bars_of(days: DataFrame) -> DataFrame:
+    """The well-formed days as bars, tagged with the requested symbol."""
+    return days.where(F.col("problem").isNull()).select("response_id", "symbol", "fetched_at", "date", *FIELDS)
+
+
+def errors_of(days: DataFrame) -> DataFrame:
+    """Responses without a series and malformed days, with the reason."""
+    return days.where(F.col("problem").isNotNull()).select("response_id", "symbol", "day", F.col("problem").alias("error"))
 
 
 def response_bars(responses: DataFrame) -> DataFrame:
     """One bar per well-formed day of every usable response, tagged with the requested symbol."""
-    days = response_days(parse_responses(responses))
-    return days.where(F.col("problem").isNull()).select(
-        "response_id", "symbol", "fetched_at", "date", *FIELDS
-    )
+    return bars_of(response_days(responses))
 
 
 def response_errors(responses: DataFrame) -> DataFrame:
     """Responses without a series (with the reason) and the malformed days of the others."""
-    parsed = parse_responses(responses)
-    failed = parsed.where(F.col("failure").isNotNull()).select(
-        "response_id", "symbol", F.lit(None).cast("string").alias("day"), F.col("failure").alias("error")
-    )
-    bad_days = response_days(parsed).where(F.col("problem").isNotNull()).select(
-        "response_id", "symbol", "day", F.col("problem").alias("error")
-    )
-    return failed.unionByName(bad_days)
+    return errors_of(response_days(responses))
 
 
 def latest_response_bars(bars: DataFrame) -> DataFrame:
@@ -102,32 +118,26 @@ def latest_response_bars(bars: DataFrame) -> DataFrame:
 
 
 def response_coverage(responses: DataFrame) -> DataFrame:
-    """Per requested ticker: responses landed, usable ones and the days they cover."""
-    parsed = parse_responses(responses)
-    per_symbol = parsed.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("series").isNotNull()).alias("usable"),
-        F.max("fetched_at").alias("last_fetched_at"),
+    """Per requested ticker: responses landed, usable ones and the days they cover.
+
+    Each response first gives one row for each of its days, so a date that many
+    responses hold is told apart once per ticker.
+    """
+    days = response_days(responses.select("response_id", "symbol", "fetched_at", "body"))
+    failed = F.when(F.col("day").isNull(), F.lit(1)).otherwise(0)
+    dates = days.groupBy("symbol", F.when(F.col("problem").isNull(), F.col("date")).alias("date")).agg(
+        F.sum(failed).alias("failed")
     )
-    days = (
-        response_days(parsed)
-        .where(F.col("problem").isNull())
-        .groupBy("symbol")
-        .agg(
-            F.countDistinct("date").alias("days"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
+    covered = dates.groupBy("symbol").agg(
+        F.sum("failed").alias("failed"), F.count("date").alias("days"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
     )
-    return per_symbol.join(days, "symbol", "left").select(
-        "symbol",
-        F.col("responses").cast("long"),
-        F.col("usable").cast("long"),
-        (F.col("responses") - F.col("usable")).cast("long").alias("failed"),
-        F.coalesce(F.col("days"), F.lit(0)).cast("long").alias("days"),
-        "first_date",
-        "last_date",
-        "last_fetched_at",
+    landed = responses.groupBy("symbol").agg(F.count(F.lit(1)).alias("responses"), F.max("fetched_at").alias("last_fetched_at"))
+    joined = landed.alias("l").join(covered.alias("c"), F.col("l.symbol").eqNullSafe(F.col("c.symbol")), "left")
+    none = F.coalesce("failed", F.lit(0))
+    return joined.select(
+        "l.symbol", "responses", (F.col("responses") - none).alias("usable"), none.alias("failed"),
+        F.coalesce("days", F.lit(0)).cast("long").alias("days"), "first_date", "last_date", "last_fetched_at",
     )
 
 

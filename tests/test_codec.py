@@ -107,6 +107,7 @@ def test_only_a_single_json_object_is_readable(spark):
     from fixtures import topic_rows
 
     good = '{"symbol": "AAA", "close": 1.5}'
-    texts = [good, "\n" + good + " ", good + " x", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", "5", "null", "", good[:-1]]
+    texts = [good, "\n" + good + " ", good + " x", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", "5", "null", "", good[:-1],
+             good + "]", good + "] junk", good + '],{"a":1}', "]" + good, good + '], [{"a": 1}', good + ",", good + ",5", good + ",[]"]
     found = decode_prices(topic_rows(spark, texts), keep=("offset",)).orderBy("offset").collect()
-    assert [(r.symbol, r.close) for r in found] == [("AAA", 1.5)] * 2 + [(None, None)] * 9
+    assert [(r.symbol, r.close) for r in found] == [("AAA", 1.5)] * 2 + [(None, None)] * 17

@@ -39,6 +39,23 @@ def test_flatten_and_errors(spark):
     assert all(errors.values())
 
 
+def test_invalid_json_and_repeated_days(spark):
+    """Bodies made up for the test: valid but for the text around them, and one that names a day twice."""
+    good = series_body({"2024-01-02": GOOD_DAYS["2024-01-02"]})
+    day = '"2024-01-02": {"a": "%s", "b": "2", "c": "1", "d": "2", "e": "5"}'
+    twice = '{"Time Series (Daily)": {%s, %s, "2024-01-03": 5, %s}}' % (day % "1", day.replace("02", "04") % "7", day % "9")
+    bodies = [good, good + " x", good + "]", good + "] x", good.replace('"', "'"), "[" + good + "]", twice,
+              '{"Time Series (Daily)": {}}', '{"Time Series (Daily)": "x"}']
+    df = responses(spark, [(str(i), b) for i, b in enumerate(bodies)])
+    bars = sorted((r.symbol, r.date.day, r.open) for r in H.response_bars(df).collect())
+    assert bars == [("0", 2, 10.0), ("6", 2, 9.0), ("6", 4, 7.0)]
+    errors = sorted((r.symbol, r.day or "") for r in H.response_errors(df).collect())
+    assert errors == [("1", ""), ("2", ""), ("3", ""), ("4", ""), ("5", ""), ("6", "2024-01-03"), ("8", "")]
+    covered = {r.symbol: (r.responses, r.usable, r.failed, r.days) for r in H.response_coverage(df).collect()}
+    assert covered["0"] == covered["6"][:3] + (1,) and covered["6"][3] == 2
+    assert covered["7"] == (1, 1, 0, 0) and covered["8"] == (1, 0, 1, 0)
+
+
 def test_merge_keeps_every_symbol(spark):
     old = spark.createDataFrame(
         [(dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 10.0, 1.0, "AAA"), (dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 20.0, 1.0, "BBB"),
