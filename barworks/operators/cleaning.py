@@ -122,6 +122,12 @@ def silver_versions(bronze: DataFrame, keep_undated: bool = False) -> DataFrame:
     )
 
 
+def broker_time_within(start: _dt.datetime, end: _dt.datetime) -> Column:
+    """Whether a row's broker time is from ``start`` up to, but not including, ``end``."""
+    time = F.col("kafka_timestamp")
+    return (time >= timestamp_literal(start)) & (time < timestamp_literal(end))
+
+
 def build_silver(
     bronze: DataFrame,
     exact_arithmetic: bool = True,

@@ -36,7 +36,7 @@ from ..sources.topics import FileTopic, stream_path
 from ..streaming import counts as SC
 from ..streaming import ingest as SI
 from ..streaming.landing import start_response_landing
-from ..streaming.upserts import BarMaintainer
+from ..streaming.upserts import LATEST, BarMaintainer
 from . import jobs
 from .refresh import Layout, full_refresh, publish_and_build
 
@@ -420,7 +420,7 @@ def gold_incremental_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticker's latest bar kept current as messages arrive."""
     layout = _maintained(spark, tables_dir, "stream-latest", latest=True)
-    return spark.read.parquet(layout.path("latest")).select(*C.LATEST_BAR_COLUMNS)
+    return read_layer(spark, layout.path("latest"), LATEST)
 
 
 def stream_hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,19 +1,23 @@
+import datetime as dt
 import json
 import math
 import os
 
 import pytest
 
-from barworks.operators.cleaning import build_silver, latest_bar
+from barworks.operators.cleaning import broker_time_within, build_silver, latest_bar
 from barworks.operators.messages import to_bronze
 from barworks.operators.metrics import monthly_metrics
 from barworks.plans import jobs
 from barworks.schemas import BRONZE, GOLD, SILVER, TOPIC_RECORD
+from barworks.sources import storage
 from barworks.sources.files import Tables
-from barworks.sources.layers import read_layer
+from barworks.sources.layers import read_layer, superseded_loads
+from barworks.sources.serving import derby_serving
 from barworks.sources.topics import FileTopic
 from barworks.streaming.ingest import run
-from barworks.streaming.upserts import BarMaintainer
+from barworks.streaming.upserts import LATEST, BarMaintainer
+from fixtures import message, topic_rows
 from pyspark.sql import functions as F
 
 SILVER_OUT = [c for c in SILVER.fieldNames() if c != "ingested_at"]
@@ -66,7 +70,7 @@ def test_incremental_silver_gold_and_latest_equal_full_rebuild(spark, data_root,
     assert rows(read_layer(spark, silver, SILVER), SILVER_OUT) == rows(full, SILVER_OUT)
     assert rows(read_layer(spark, gold, GOLD), GOLD.fieldNames()) == rows(monthly_metrics(full), GOLD.fieldNames())
     cols = ["symbol", "date", "open", "high", "low", "close", "volume"]
-    assert rows(spark.read.parquet(latest), cols) == rows(latest_bar(full), cols)
+    assert rows(read_layer(spark, latest, LATEST), cols) == rows(latest_bar(full), cols)
     # a rerun with nothing new changes nothing
     run(maintainer.start(topic.read_stream(spark), ck))
     assert rows(read_layer(spark, silver, SILVER), SILVER_OUT) == rows(full, SILVER_OUT)
@@ -82,6 +86,53 @@ def test_merging_batches_in_any_order(spark, data_root, workdir):
     assert rows(read_layer(spark, silver, SILVER), SILVER_OUT) == rows(full, SILVER_OUT)
 
 
+def test_withdrawn_messages_leave_every_table(spark, data_root, workdir):
+    records = Tables(spark, os.path.join(data_root, "sf0.001")).price_messages()
+    start, end = (dt.datetime(2026, m, 1, tzinfo=dt.timezone.utc) for m in (4, 7))
+    silver, gold, latest = (os.path.join(workdir, n) for n in ("silver", "gold", "latest"))
+    serving = derby_serving(os.path.join(workdir, "db"))
+    maintainer = BarMaintainer(silver, gold, latest, serving)
+    maintainer.merge_records(records)
+    bronze = to_bronze(records)
+    full = build_silver(bronze.where(~broker_time_within(start, end)))
+    before = read_layer(spark, gold, GOLD).count()
+    for _ in range(2):
+        maintainer.withdraw(bronze, start, end)
+        assert rows(read_layer(spark, silver, SILVER), SILVER_OUT) == rows(full, SILVER_OUT)
+        expected = rows(monthly_metrics(full), GOLD.fieldNames())
+        assert rows(read_layer(spark, gold, GOLD), GOLD.fieldNames()) == expected and len(expected) < before
+        assert rows(serving.read(spark), GOLD.fieldNames()) == expected
+        assert rows(read_layer(spark, latest, LATEST), LATEST.fieldNames()) == rows(latest_bar(full), LATEST.fieldNames())
+
+
+@pytest.mark.parametrize("step", ["write_text", "list_names", "mkdirs"])
+def test_merge_that_stops_leaves_the_earlier_version(spark, workdir, monkeypatch, step):
+    """The merge is stopped, as if the job had died, at each step after the new rows have been written."""
+    silver = os.path.join(workdir, "silver")
+    maintainer = BarMaintainer(silver)
+    first = topic_rows(spark, [message(), message(symbol="BBB"), message(date="2024-02-01")])
+    second = topic_rows(spark, [message(close=11.0), message(symbol="CCC")], start=dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))
+    maintainer.merge_records(first)
+    before = rows(read_layer(spark, silver, SILVER), SILVER_OUT)
+    actual = getattr(storage, step)
+
+    def stopped(session, path, *more):
+        if any("load=" in n for n in os.listdir(silver)) and len([n for n in os.listdir(silver) if n.startswith("load=")]) > 1:
+            raise RuntimeError("stopped")
+        return actual(session, path, *more)
+
+    monkeypatch.setattr(storage, step, stopped)
+    with pytest.raises(RuntimeError):
+        maintainer.merge_records(second)
+    monkeypatch.setattr(storage, step, actual)
+    assert rows(read_layer(spark, silver, SILVER), SILVER_OUT) == before
+    maintainer.merge_records(second)
+    full = build_silver(to_bronze(first.union(second)))
+    assert rows(read_layer(spark, silver, SILVER), SILVER_OUT) == rows(full, SILVER_OUT)
+    assert rows(read_layer(spark, silver, SILVER, version=1), SILVER_OUT) == before
+    assert len(superseded_loads(spark, silver)) == 1 and not superseded_loads(spark, silver, keep=5)[1:]
+
+
 def test_hourly_counts_across_batches_include_late_messages(spark, workdir):
     import datetime as dt
 
