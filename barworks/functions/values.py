@@ -109,6 +109,13 @@ def iso_utc(moment: _dt.datetime) -> str:
     return moment.astimezone(_dt.timezone.utc).isoformat()
 
 
+def epoch_micros(moment: _dt.datetime) -> int:
+    """Microseconds from 1970 to a moment, in UTC unless it says otherwise."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=_dt.timezone.utc)
+    return (moment - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
+
+
 def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 

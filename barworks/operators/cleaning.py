@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import (
@@ -122,6 +122,11 @@ def silver_versions(bronze: DataFrame, keep_undated: bool = False) -> DataFrame:
     )
 
 
+def broker_day(time: str) -> Column:
+    """The UTC date of a moment, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def broker_time_within(start: _dt.datetime, end: _dt.datetime) -> Column:
     """Whether a row's broker time is from ``start`` up to, but not including, ``end``."""
     time = F.col("kafka_timestamp")
@@ -151,6 +156,14 @@ def rejects(decoded: DataFrame, keep_undated: bool = False) -> DataFrame:
     )
 
 
+def reject_trend(decoded: DataFrame) -> DataFrame:
+    """Messages that silver drops per reason and UTC broker day, beside all messages of that day."""
+    reasons = decoded.select(broker_day("kafka_timestamp").alias("day"), reject_reason(readable=F.col("readable")).alias("reason"))
+    counts = reasons.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("messages"))  # a few rows for each day
+    total = F.sum("messages").over(Window.partitionBy("day"))
+    return counts.withColumn("day_messages", total).where("reason is not null")
+
+
 def versions_summary(bronze: DataFrame) -> DataFrame:
     """Per silver key: how many valid versions arrived and how their closes differ."""
     return (

@@ -4,6 +4,9 @@
 topic: a full outer join on ``(symbol, date)`` lists bars that only one side
 holds and bars whose values differ.
 
+``changed_bars`` picks the messages that would change silver, so that a publish
+need not resend the whole history.
+
 ``replay_dead_letters`` re-validates the rows held in dead letters (for
 instance after a send timeout, or once their source was corrected) with the
 publisher's rules and republishes those that pass now.
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import validation as V
+from .cleaning import SILVER_KEYS, candidates, latest_versions
 from .messages import dead_letter_input_text
 
 COMPARED = ("open", "high", "low", "close", "volume")
@@ -45,6 +49,14 @@ def reconcile(history: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def changed_bars(published: DataFrame, silver: DataFrame) -> DataFrame:
+    """The price messages that silver's filters would keep and whose bar silver lacks or holds with other values."""
+    valid = candidates(published.withColumns({"_date": F.col("date"), "kafka_timestamp": F.current_timestamp()}))
+    known = silver.select(*SILVER_KEYS, *COMPARED)
+    changed = valid.join(known, known.columns, "left_anti")  # no value is null on either side
+    return changed.withColumn("date", F.col("_date")).select(*published.columns)
+
+
 def replay_dead_letters(
     records: DataFrame,
     price_topic,
@@ -52,22 +64,20 @@ def replay_dead_letters(
     run_id: str,
     corrections: DataFrame | None = None,
 ) -> DataFrame:
-    """Republish the dead-lettered rows that pass validation now; returns what was sent.
+    """Republish the dead-lettered rows that pass validation now, each once; returns what was sent.
 
-    ``corrections`` (optional) holds fixed text rows keyed by the dead
-    letter's ``partition`` and ``offset``; their non-null cells replace the
-    originals before validation. ``run_id`` names this replay: one that is
-    already in the topic sends nothing again.
+    ``corrections`` (optional) holds whole source rows as text, with ``dead_partition`` and ``dead_offset`` of the
+    letter, ``corrected_at`` and ``fix_id``. A letter's latest correction replaces its row. ``run_id`` names
+    this replay: one that is already in the topic sends nothing again.
     """
-    rows = dead_letter_input_text(records)
+    letter = ("dead_partition", "dead_offset")
+    rows = dead_letter_input_text(records).dropDuplicates(["partition", "offset"]).select(
+        F.col("partition").alias(letter[0]), F.col("offset").alias(letter[1]), F.struct(*V.TEXT_COLUMNS).alias("row")
+    )
     if corrections is not None:
-        fix = corrections.select("partition", "offset", *[F.col(c).alias(f"_fix_{c}") for c in V.TEXT_COLUMNS])
-        rows = rows.join(fix, ["partition", "offset"], "left").select(
-            "partition", "offset", *[F.coalesce(F.col(f"_fix_{c}"), F.col(c)).alias(c) for c in V.TEXT_COLUMNS]
-        )
-    checked = V.check_rows(rows.select(*V.TEXT_COLUMNS, F.col("partition").alias("dead_partition"),
-                                       F.col("offset").alias("dead_offset")),
-                           carry=("dead_partition", "dead_offset"))
-    published = V.published_rows(checked, clock)
+        fixed = corrections.select(*letter, "corrected_at", "fix_id", F.struct(*V.TEXT_COLUMNS).alias("fixed"))
+        latest = latest_versions(fixed, keys=letter, order=("corrected_at", "fix_id")).select(*letter, "fixed")
+        rows = rows.join(latest, list(letter), "left").select(*letter, F.coalesce("fixed", "row").alias("row"))
+    published = V.published_rows(V.check_rows(rows.select("row.*", *letter)), clock)
     sent = price_topic.publish(V.encode_messages(published), run_id=run_id, timestamp=clock)
     return published.where("false") if sent is False else published

@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from ..functions.values import utc_now
 from ..operators import history as H
 from ..operators import validation as V
-from ..operators.cleaning import build_silver, rejects
+from ..operators.cleaning import broker_day, broker_time_within, build_silver, rejects
 from ..operators.messages import decode_prices
 from ..operators.metrics import first_rows, monthly_metrics, sort_monthly
+from ..operators.reconcile import changed_bars
+from ..operators.revisions import count_changes
 from ..schemas import BRONZE, GOLD, SILVER
 from ..sources.files import (
     latest_snapshot,
@@ -36,9 +38,11 @@ from ..sources.files import (
     read_landed_responses,
     write_history_snapshot,
 )
-from ..sources.layers import overwrite_layer, read_layer
+from ..sources.bronze import note_withdrawal, read_bronze, withdrawn
+from ..sources.layers import overwrite_layer, read_layer, version_named
 from ..sources.serving import ServingTable
 from ..streaming.ingest import run_counting, start_bronze
+from ..streaming.upserts import BarMaintainer
 
 log = logging.getLogger("barworks")
 
@@ -121,6 +125,73 @@ def job_publish(
     return report
 
 
+def job_publish_changes(
+    spark: SparkSession,
+    csv,
+    silver: DataFrame,
+    price_topic,
+    dead_letter_topic,
+    run_id: str,
+    clock: _dt.datetime | None = None,
+) -> Report:
+    """Publish only the bars of a CSV history that silver lacks or holds with other values.
+
+    Rows that fail validation are dead-lettered, as by :func:`job_publish`. Rows that silver's filters
+    would drop, and those that it holds already, are left out. Once the messages are in silver, the next run
+    sends nothing.
+    """
+    moment = clock or utc_now()
+    rows = csv if isinstance(csv, DataFrame) else read_csv_text(spark, csv)
+    checked = V.check_rows(rows)
+    total, sent = Observation("total"), Observation("sent")
+    seen = checked.observe(total, F.count(F.lit(1)).alias("n"), F.count("error").alias("failed"))
+    changed = changed_bars(V.published_rows(seen, moment), silver).observe(sent, F.count(F.lit(1)).alias("n"))
+    wrote = price_topic.publish(V.encode_messages(changed), run_id=run_id, timestamp=moment) is not False
+    dead_letter_topic.publish(V.encode_dead_letters(V.dead_letters(checked, moment)), run_id=run_id, timestamp=moment)
+    counts = {"total": 0, "sent": 0, "failed": 0, "left_out": 0}
+    if wrote:
+        counts |= {"total": int(total.get["n"]), "failed": int(total.get["failed"]), "sent": int(sent.get["n"])}
+        counts["left_out"] = counts["total"] - counts["failed"] - counts["sent"]
+    log.info("publish changes %s: %s", run_id, counts)
+    return Report("publish_changes", {**counts, "topic": price_topic.name})
+
+
+def job_withdraw(
+    spark: SparkSession, bronze_path: str, maintainer: BarMaintainer, start: _dt.datetime, end: _dt.datetime
+) -> Report:
+    """Withdraw the messages of a period, by broker time, from bronze and all tables that follow from it.
+
+    The end is not part of the period. Running it again, also after it stopped, changes nothing more.
+    """
+    period = broker_time_within(start, end)
+    earlier = withdrawn(spark, bronze_path)
+    rows = read_layer(spark, bronze_path, BRONZE).where(period | ~earlier)
+    note_withdrawal(spark, bronze_path, start, end)
+    maintainer.withdraw(rows, period)
+    log.info("withdrawn: %s to %s", start, end)
+    return Report("withdraw", {}, {"bronze": bronze_path})
+
+
+def job_load_months(spark: SparkSession, bronze_path: str, silver_path: str, clock: _dt.datetime | None = None) -> Report:
+    """Merge bronze into silver month by month of broker time (UTC), earliest first, and count what each load changed.
+
+    Every load adds a version to silver, so the state after each month stays readable with ``read_layer(..., version=n)``.
+    ``counts`` holds, for each month, the bars added, changed and left as they were. A month that has been loaded
+    is passed over, unless more of its messages have come, and counts as it did; so a run that stopped can be repeated.
+    """
+    bronze = read_bronze(spark, bronze_path)
+    month = F.date_format(broker_day("kafka_timestamp"), "yyyy-MM")
+    months = bronze.groupBy(month.alias("month")).count().where("month is not null").orderBy("month").collect()
+    maintainer, counts = BarMaintainer(silver_path, clock=clock), {}
+    for load, messages in months:
+        name = f"{load} with {messages} messages"
+        if version_named(spark, silver_path, name) is None:
+            maintainer.merge_bronze(bronze.where(month == load), name)
+        version = version_named(spark, silver_path, name)
+        counts[load] = count_changes(*(read_layer(spark, silver_path, SILVER, v) for v in (version - 1, version)))
+    return Report("load_months", counts, {"silver": silver_path})
+
+
 def job_bronze(
     spark: SparkSession, price_topic, bronze_path: str, checkpoint: str, keep_raw: bool = False,
     fail_on_data_loss: bool = False,
@@ -140,8 +211,7 @@ def job_silver(
     clock: _dt.datetime | None = None,
 ) -> Report:
     """Rebuild silver in full from the whole bronze table."""
-    bronze = read_layer(spark, bronze_path, BRONZE)
-    silver = build_silver(bronze, exact_arithmetic, keep_undated, clock or utc_now())
+    silver = build_silver(read_bronze(spark, bronze_path), exact_arithmetic, keep_undated, clock or utc_now())
     n = overwrite_layer(silver, silver_path)
     preview = read_layer(spark, silver_path, SILVER).limit(5)
     log.info("silver: %d rows", n)

@@ -173,9 +173,10 @@ def dead_letter_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-validate dead letters and republish the ones that pass now."""
-    layout = _empty_layout(spark, "replay")
-    return R.replay_dead_letters(Tables(spark, tables_dir).dead_letters(), layout.price_topic, utc_now(), run_id="replay")
+    """Re-validate dead letters with their latest corrections; republish those that pass now, each once."""
+    t = Tables(spark, tables_dir)
+    topic = _empty_layout(spark, "replay").price_topic
+    return R.replay_dead_letters(t.dead_letters(), topic, utc_now(), run_id="replay", corrections=t.read("dead_letter_fixes"))
 
 
 # ------------------------------------------------------------- topic checks

@@ -57,13 +57,19 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return [int(n) for n in storage.list_names(spark, storage.join(path, VERSIONS)) if n.isdigit()]
 
 
+def _version(spark: SparkSession, path: str, version: int) -> dict:
+    return json.loads(storage.read_text(spark, storage.join(path, VERSIONS, f"{version:010d}")))
+
+
 def _partitions(spark: SparkSession, path: str, version: int | None = None) -> dict[str, str]:
-    """The folder of every partition in a version, the newest by default."""
-    known = versions(spark, path)
-    if not known:
-        return {}
-    name = f"{known[-1] if version is None else version:010d}"
-    return json.loads(storage.read_text(spark, storage.join(path, VERSIONS, name)))
+    """The folder of every partition in a version, the newest by default; version 0 is empty."""
+    version = (versions(spark, path) or [0])[-1] if version is None else version
+    return _version(spark, path, version)["partitions"] if version else {}
+
+
+def version_named(spark: SparkSession, path: str, name: str) -> int | None:
+    """The version that an upsert named ``name`` made, if it has finished."""
+    return next((v for v in reversed(versions(spark, path)) if _version(spark, path, v)["name"] == name), None)
 
 
 def _read_partitions(spark: SparkSession, path: str, schema: T.StructType, partition: str, folders: dict[str, str]) -> DataFrame:
@@ -118,12 +124,13 @@ def upsert_partitions(
     merge,
     partition: str = MONTH_PARTITION,
     touched: DataFrame | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into a layer kept in partitions of ``partition``; returns the new rows of those touched.
 
     Only the partitions named in ``touched`` (by default those of ``updates``) are read and written anew.
     ``merge(existing_rows, updates)`` returns their new content (both inputs carry ``schema`` plus the
-    partition column). A partition left without rows leaves the layer.
+    partition column). A partition left without rows leaves the layer. ``name`` is kept with the new version.
     """
     spark = updates.sparkSession
     columns = list(dict.fromkeys([*schema.fieldNames(), partition]))
@@ -145,7 +152,7 @@ def upsert_partitions(
     folders = {**{n: f for n, f in folders.items() if n not in names}, **written}
     version = (versions(spark, path) or [0])[-1] + 1
     storage.mkdirs(spark, storage.join(path, VERSIONS))
-    storage.write_text(spark, storage.join(path, VERSIONS, f"{version:010d}"), json.dumps(folders, indent=0))
+    storage.write_text(spark, storage.join(path, VERSIONS, f"{version:010d}"), json.dumps({"name": name, "partitions": folders}))
     return _read_partitions(spark, path, schema, partition, written)
 
 

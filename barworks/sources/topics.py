@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.values import timestamp_literal, utc_now
+from ..functions.values import epoch_micros, utc_now
 from ..schemas import TOPIC_RECORD
 from . import storage
 
@@ -155,7 +155,13 @@ class FileTopic:
     def committed(self, spark: SparkSession, run_id: str) -> bool:
         return storage.exists(spark, storage.join(self.root, f"run={run_id}", "_SUCCESS"))
 
-    def _high_water(self, spark: SparkSession) -> int | None:
+    def _tops(self, records: DataFrame) -> dict:
+        """The highest offset of some records, and their latest broker time in microseconds."""
+        top = records.agg(F.max("offset"), F.max(F.unix_micros("timestamp"))).first()
+        return {"max_offset": top[0], "max_time": top[1]}
+
+    def _high_water(self, spark: SparkSession) -> tuple[int, int]:
+        """The highest offset and latest broker time in the topic; -1 where it is empty."""
         tops = []
         for name in storage.list_names(spark, self.root):
             folder = storage.join(self.root, name)
@@ -163,46 +169,41 @@ class FileTopic:
             if not name.startswith("run=") or not storage.exists(spark, storage.join(folder, "_SUCCESS")):
                 continue
             if storage.exists(spark, mark):
-                tops.append(json.loads(storage.read_text(spark, mark))["max_offset"])
-            else:
-                # committed before its marker was written: read that run's offsets
-                tops.append(spark.read.schema(TOPIC_RECORD).parquet(folder).agg(F.max("offset")).first()[0])
+                tops.append(json.loads(storage.read_text(spark, mark)))
+            else:  # files that were put there without a publish
+                tops.append(self._tops(spark.read.schema(TOPIC_RECORD).parquet(folder)))
         if self.segments:
             mark = storage.join(self.root, "_SEGMENTS_HIGH_WATER")
             if not storage.exists(spark, mark):
-                top = None
-                for s in self.segments:
-                    v = spark.read.schema(TOPIC_RECORD).parquet(s).agg(F.max("offset")).first()[0]
-                    top = v if top is None or (v is not None and v > top) else top
                 storage.mkdirs(spark, self.root)
-                storage.write_text(spark, mark, json.dumps({"max_offset": top}))
-            tops.append(json.loads(storage.read_text(spark, mark))["max_offset"])
-        tops = [t for t in tops if t is not None]
-        return max(tops) if tops else None
-
-    def next_offset(self, spark: SparkSession) -> int:
-        top = self._high_water(spark)
-        return 0 if top is None else int(top) + 1
+                top = self._tops(spark.read.schema(TOPIC_RECORD).parquet(*self.segments))
+                storage.write_text(spark, mark, json.dumps(top))
+            tops.append(json.loads(storage.read_text(spark, mark)))
+        return tuple(max([-1, *(t[key] for t in tops if t[key] is not None)]) for key in ("max_offset", "max_time"))
 
     def publish(self, records: DataFrame, run_id: str, timestamp: _dt.datetime | None = None) -> bool:
-        """Append ``key, value, partition`` rows as run ``run_id``; False if already there."""
+        """Append ``key, value, partition`` rows as run ``run_id``; False if already there.
+
+        The broker time is ``timestamp`` (now, by default), or just after the latest one in the topic if
+        that is later: new messages always count as the latest.
+        """
         spark = records.sparkSession
         if self.committed(spark, run_id):
             return False
-        base = self.next_offset(spark)
-        moment = timestamp or utc_now()
+        last_offset, last_time = self._high_water(spark)
+        moment = max(epoch_micros(timestamp or utc_now()), last_time + 1)
         out = records.select(
             "key",
             "value",
             F.lit(self.name).alias("topic"),
             F.col("partition").cast("int"),
-            (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
-            timestamp_literal(moment).alias("timestamp"),
+            (F.lit(last_offset + 1) + F.monotonically_increasing_id()).alias("offset"),
+            F.timestamp_micros(F.lit(moment)).alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
         seen = Observation(f"offsets-{run_id}")
         staged = storage.join(self.root, f"_staged-{uuid.uuid4().hex}")
         out.observe(seen, F.max("offset").alias("top")).write.parquet(staged)
-        storage.write_text(spark, storage.join(staged, "_HIGH_WATER"), json.dumps({"max_offset": seen.get["top"]}))
+        storage.write_text(spark, storage.join(staged, "_HIGH_WATER"), json.dumps({"max_offset": seen.get["top"], "max_time": moment}))
         storage.rename(spark, staged, storage.join(self.root, f"run={run_id}"))
         return True

@@ -97,7 +97,7 @@ def test_withdrawn_messages_leave_every_table(spark, data_root, workdir):
     full = build_silver(bronze.where(~broker_time_within(start, end)))
     before = read_layer(spark, gold, GOLD).count()
     for _ in range(2):
-        maintainer.withdraw(bronze, start, end)
+        maintainer.withdraw(bronze, broker_time_within(start, end))
         assert rows(read_layer(spark, silver, SILVER), SILVER_OUT) == rows(full, SILVER_OUT)
         expected = rows(monthly_metrics(full), GOLD.fieldNames())
         assert rows(read_layer(spark, gold, GOLD), GOLD.fieldNames()) == expected and len(expected) < before
