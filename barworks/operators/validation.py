@@ -66,11 +66,6 @@ def check_rows(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return typed.withColumn("error", error)
 
 
-def message_records(checked: DataFrame, processed_at: _dt.datetime, partitions: int = PARTITIONS) -> DataFrame:
-    """Passing rows as topic records: key (the ticker), JSON value and partition."""
-    return encode_messages(published_rows(checked, processed_at, partitions))
-
-
 def verdicts(rows: DataFrame) -> DataFrame:
     """Each row's original text and its rejection reason (null when it passes)."""
     return check_rows(rows).select(*TEXT_COLUMNS, "error")
@@ -114,6 +109,20 @@ def encode_dead_letters(letters: DataFrame) -> DataFrame:
     )
 
 
+def topic_records(checked: DataFrame, moment: _dt.datetime, prices: str, letters: str, partitions: int = PARTITIONS) -> DataFrame:
+    """Every checked row as a record of the topic that it goes to: passing rows to ``prices``, the others to ``letters``."""
+    passed, stamp = F.col("error").isNull(), F.lit(iso_utc(moment))
+    message = {"date": F.col("date"), "symbol": F.col("symbol"), **{c: F.col(f"_{c}") for c in (*PRICES, "volume")},
+               "processed_at": stamp, "source": F.lit(SOURCE_LABEL)}
+    letter = F.to_json(F.struct(*TEXT_COLUMNS, "error", stamp.alias("timestamp")), {"ignoreNullFields": "false"})
+    return checked.select(
+        F.when(passed, F.lit(prices)).otherwise(F.lit(letters)).alias("topic"),
+        F.when(passed, F.encode("symbol", "UTF-8")).alias("key"),
+        F.when(passed, encode_price_message(message)).otherwise(F.encode(letter, "UTF-8")).alias("value"),
+        F.when(passed, symbol_partition(F.col("symbol"), partitions)).otherwise(0).alias("partition"),
+    )
+
+
 def summary(checked: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
     """One row: rows read, sent and rejected. ``total = sent + failed`` always."""
     counts = checked.agg(

@@ -25,22 +25,25 @@ from pyspark.sql import functions as F
 from ..functions.values import utc_now
 from ..operators import history as H
 from ..operators import validation as V
-from ..operators.cleaning import broker_day, broker_time_within, build_silver, rejects
+from ..operators.cleaning import broker_day, broker_time_within, enrich, latest_versions, rejects, silver_versions
 from ..operators.messages import decode_prices
 from ..operators.metrics import first_rows, monthly_metrics, sort_monthly
 from ..operators.reconcile import changed_bars
 from ..operators.revisions import count_changes
 from ..schemas import BRONZE, GOLD, SILVER
+from ..sources import storage
 from ..sources.files import (
     latest_snapshot,
     read_csv_text,
     read_history_text,
     read_landed_responses,
+    snapshot_rows,
     write_history_snapshot,
 )
 from ..sources.bronze import note_withdrawal, read_bronze, withdrawn
-from ..sources.layers import overwrite_layer, read_layer, version_named
+from ..sources.layers import new_run_dir, overwrite_layer, read_layer, version_named
 from ..sources.serving import ServingTable
+from ..sources.topics import publish_together
 from ..streaming.ingest import run_counting, start_bronze
 from ..streaming.upserts import BarMaintainer
 
@@ -57,6 +60,11 @@ class Report:
     preview: DataFrame | None = None
 
 
+def _account(rows_in: int, rows_out: int, rejected: int = 0) -> dict:
+    """What every job reports alike: rows read, rows that its result holds, rows turned away."""
+    return {"rows_in": rows_in, "rows_out": rows_out, "rejected": rejected}
+
+
 def _text_rows(spark: SparkSession, source) -> DataFrame:
     """CSV history text rows from a path (read by header name) or a DataFrame of text."""
     if isinstance(source, DataFrame):
@@ -83,16 +91,22 @@ def job_history(
     if not isinstance(responses, DataFrame):
         responses = read_landed_responses(spark, responses)
     source = history if history is not None else latest_snapshot(spark, history_root)
-    old = H.typed_history(_text_rows(spark, source))
-    new = H.response_bars(responses)
-    merged = H.merge_history(old, new)
-    snapshot, rows = write_history_snapshot(merged, history_root, label)
-    report = Report("history", {"history_rows": rows}, {"history": snapshot})
+    text = _text_rows(spark, source)
+    known = snapshot_rows(spark, source) if isinstance(source, str) else None
+    old_rows = text.count() if known is None else known
+    # Bodies are large next to their bars, so each is parsed once and its days are kept for both outputs.
+    seen, path = Observation("days"), storage.join(new_run_dir(spark, "response-days"), "days")
+    good = F.count_if(F.col("problem").isNull())
+    H.response_days(responses).observe(seen, good.alias("bars"), F.count("problem").alias("errors")).write.parquet(path)
+    days = spark.read.parquet(path)
+    snapshot, rows = write_history_snapshot(H.merge_history(H.typed_history(text), H.bars_of(days)), history_root, label)
+    errors = int(seen.get["errors"])
+    counts = {"history_rows": rows, "errors": errors, **_account(int(seen.get["bars"]) + old_rows, rows, errors)}
+    report = Report("history", counts, {"history": snapshot})
     if errors_path:
-        errors = H.response_errors(responses)
-        report.counts["errors"] = overwrite_layer(errors, errors_path)
+        overwrite_layer(H.errors_of(days), errors_path)
         report.outputs["errors"] = errors_path
-    log.info("history: %s rows in %s", report.counts["history_rows"], snapshot)
+    log.info("history: %s rows in %s, %s errors", rows, snapshot, errors)
     return report
 
 
@@ -112,15 +126,14 @@ def job_publish(
     """
     moment = clock or utc_now()
     rows = csv if isinstance(csv, DataFrame) else read_csv_text(spark, csv)
-    checked = V.check_rows(rows)
-    sent_seen, failed_seen = Observation("sent"), Observation("failed")
-    valid = V.message_records(checked, moment).observe(sent_seen, F.count(F.lit(1)).alias("n"))
-    rejected = V.dead_letters(checked, moment).observe(failed_seen, F.count(F.lit(1)).alias("n"))
-    wrote_prices = price_topic.publish(valid, run_id=run_id, timestamp=moment)
-    wrote_letters = dead_letter_topic.publish(V.encode_dead_letters(rejected), run_id=run_id, timestamp=moment)
-    sent = int(sent_seen.get["n"]) if wrote_prices is not False else 0
-    failed = int(failed_seen.get["n"]) if wrote_letters is not False else 0
-    report = Report("publish", {"total": sent + failed, "sent": sent, "failed": failed, "topic": price_topic.name})
+    seen = Observation("rows")
+    checked = V.check_rows(rows).observe(seen, F.count(F.lit(1)).alias("total"), F.count("error").alias("failed"))
+    records = V.topic_records(checked, moment, price_topic.name, dead_letter_topic.name)
+    wrote = publish_together(records, [price_topic, dead_letter_topic], run_id, moment)
+    failed = int(seen.get["failed"]) if dead_letter_topic.name in wrote else 0
+    sent = int(seen.get["total"] - seen.get["failed"]) if price_topic.name in wrote else 0
+    counts = {"total": sent + failed, "sent": sent, "failed": failed, "topic": price_topic.name}
+    report = Report("publish", {**counts, **_account(sent + failed, sent, failed)})
     log.info("publish %s: total=%d sent=%d failed=%d", run_id, sent + failed, sent, failed)
     return report
 
@@ -199,7 +212,7 @@ def job_bronze(
     """Drain what the price topic holds past the checkpoint into bronze, then stop."""
     records = price_topic.read_stream(spark, fail_on_data_loss=fail_on_data_loss)
     _, added = run_counting(spark, lambda: start_bronze(records, bronze_path, checkpoint, keep_raw=keep_raw))
-    return Report("bronze", {"added": added}, {"bronze": bronze_path})
+    return Report("bronze", {"added": added, **_account(added, added)}, {"bronze": bronze_path})
 
 
 def job_silver(
@@ -211,11 +224,14 @@ def job_silver(
     clock: _dt.datetime | None = None,
 ) -> Report:
     """Rebuild silver in full from the whole bronze table."""
-    silver = build_silver(read_bronze(spark, bronze_path), exact_arithmetic, keep_undated, clock or utc_now())
-    n = overwrite_layer(silver, silver_path)
+    bronze, seen = read_bronze(spark, bronze_path), Observation("valid")
+    valid = silver_versions(bronze, keep_undated).observe(seen, F.count(F.lit(1)).alias("n"))
+    n = overwrite_layer(enrich(latest_versions(valid), exact_arithmetic, clock or utc_now()), silver_path)
+    read = bronze.count()  # from the files' footers
     preview = read_layer(spark, silver_path, SILVER).limit(5)
     log.info("silver: %d rows", n)
-    return Report("silver", {"silver_rows": n}, {"silver": silver_path}, preview)
+    counts = {"silver_rows": n, **_account(read, n, read - int(seen.get["n"]))}
+    return Report("silver", counts, {"silver": silver_path}, preview)
 
 
 def job_quarantine(spark: SparkSession, price_topic, rejects_path: str) -> Report:
@@ -236,11 +252,12 @@ def job_gold(spark: SparkSession, silver_path: str, gold_path: str, exact_arithm
     n = overwrite_layer(sort_monthly(monthly_metrics(silver, exact_arithmetic)), gold_path)
     preview = first_rows(read_layer(spark, gold_path, GOLD), 10)
     log.info("gold: %d rows", n)
-    return Report("gold", {"gold_rows": n}, {"gold": gold_path}, preview)
+    return Report("gold", {"gold_rows": n, **_account(silver.count(), n)}, {"gold": gold_path}, preview)
 
 
 def job_serve(spark: SparkSession, gold_path: str, serving: ServingTable) -> Report:
     """Replace the serving table's rows with gold, in one transaction."""
-    n = serving.replace_all(read_layer(spark, gold_path, GOLD))
+    gold = read_layer(spark, gold_path, GOLD)
+    n = serving.replace_all(gold)
     log.info("serve: %d rows loaded", n)
-    return Report("serve", {"loaded": n}, {"serving": serving.table})
+    return Report("serve", {"loaded": n, **_account(gold.count(), n)}, {"serving": serving.table})

@@ -22,7 +22,7 @@ from ..operators.validation import DEAD_LETTER_TOPIC, PRICE_TOPIC
 from ..sources import storage
 from ..sources.files import latest_snapshot
 from ..sources.serving import ServingTable
-from ..sources.topics import FileTopic
+from ..sources.topics import FileTopic, KafkaTopic
 from . import jobs
 
 STAGES = ("history", "publish", "bronze", "silver", "gold", "serve")
@@ -30,22 +30,28 @@ STAGES = ("history", "publish", "bronze", "silver", "gold", "serve")
 
 @dataclass
 class Layout:
-    """Where one deployment keeps its data: all paths under ``root``."""
+    """Where one deployment keeps its data: all paths under ``root``; topics too, unless it names Kafka brokers."""
 
     root: str
     topic_segments: tuple[str, ...] = ()
     dead_letter_segments: tuple[str, ...] = ()
+    bootstrap_servers: str | None = None
 
     def path(self, *parts: str) -> str:
         return storage.join(self.root, *parts)
 
+    def _topic(self, name: str, segments: tuple[str, ...]) -> FileTopic | KafkaTopic:
+        if self.bootstrap_servers:
+            return KafkaTopic(name, self.bootstrap_servers)
+        return FileTopic(name, self.path("topics", name), segments)
+
     @property
-    def price_topic(self) -> FileTopic:
-        return FileTopic(PRICE_TOPIC, self.path("topics", PRICE_TOPIC), self.topic_segments)
+    def price_topic(self) -> FileTopic | KafkaTopic:
+        return self._topic(PRICE_TOPIC, self.topic_segments)
 
     @property
-    def dead_letter_topic(self) -> FileTopic:
-        return FileTopic(DEAD_LETTER_TOPIC, self.path("topics", DEAD_LETTER_TOPIC), self.dead_letter_segments)
+    def dead_letter_topic(self) -> FileTopic | KafkaTopic:
+        return self._topic(DEAD_LETTER_TOPIC, self.dead_letter_segments)
 
     @property
     def history_root(self) -> str:
@@ -89,11 +95,16 @@ class Ledger:
     def detail(self, stage: str) -> dict:
         return json.loads(storage.read_text(self.spark, self._mark(stage)))
 
+    def accounts(self) -> list[tuple[str, int, int, int]]:
+        """Rows read, rows in the result and rows rejected for each finished stage."""
+        done = [(stage, self.detail(stage)) for stage in STAGES if self.done(stage)]
+        return [(stage, *(detail[c] for c in ("rows_in", "rows_out", "rejected"))) for stage, detail in done]
+
 
 def full_refresh(
     spark: SparkSession,
     layout: Layout,
-    responses: DataFrame,
+    responses,
     serving: ServingTable,
     run_id: str,
     initial_history=None,
@@ -102,7 +113,7 @@ def full_refresh(
 ) -> Ledger:
     """Run (or resume) every stage of a refresh named ``run_id``.
 
-    ``initial_history`` is the CSV history (a path or a DataFrame of its text
+    ``responses`` is a landing folder of response files or a DataFrame of them. ``initial_history`` is the CSV history (a path or a DataFrame of its text
     rows) to merge into when the layout has no snapshot yet. ``stop_after`` ends the run after that stage, leaving the
     rest for a later call.
     """

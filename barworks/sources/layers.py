@@ -139,6 +139,8 @@ def upsert_partitions(
     values = [r[0] for r in (updates if touched is None else touched).select(F.col(partition).cast("string")).distinct().collect()]
     names = {f"{partition}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values}
     folders = _partitions(spark, path)
+    if not folders and any(not n.startswith((".", "_", "load=")) for n in storage.list_names(spark, path)):
+        raise ValueError(f"{path} was written in full; upserts need a folder of their own")
     existing = _read_partitions(spark, path, schema, partition, {n: f for n, f in folders.items() if n in names})
     load = f"load={uuid.uuid4().hex}"
     (

@@ -80,11 +80,14 @@ class KafkaTopic:
 
     def publish(self, records: DataFrame, run_id: str | None = None, timestamp: _dt.datetime | None = None) -> None:
         """Send ``key, value, partition`` rows; the broker assigns offsets and times."""
+        self.send(records.withColumn("topic", F.lit(self.name)))
+
+    def send(self, records: DataFrame) -> None:
+        """Send ``topic, key, value, partition`` rows to the topics of this cluster that they name."""
         (
-            records.select("key", "value", "partition")
+            records.select("topic", "key", "value", "partition")
             .write.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
-            .option("topic", self.name)
             .options(**PRODUCER_OPTIONS)
             .options(**self.options)
             .save()
@@ -187,23 +190,52 @@ class FileTopic:
         The broker time is ``timestamp`` (now, by default), or just after the latest one in the topic if
         that is later: new messages always count as the latest.
         """
-        spark = records.sparkSession
-        if self.committed(spark, run_id):
-            return False
-        last_offset, last_time = self._high_water(spark)
-        moment = max(epoch_micros(timestamp or utc_now()), last_time + 1)
-        out = records.select(
-            "key",
-            "value",
-            F.lit(self.name).alias("topic"),
-            F.col("partition").cast("int"),
-            (F.lit(last_offset + 1) + F.monotonically_increasing_id()).alias("offset"),
-            F.timestamp_micros(F.lit(moment)).alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
-        seen = Observation(f"offsets-{run_id}")
-        staged = storage.join(self.root, f"_staged-{uuid.uuid4().hex}")
-        out.observe(seen, F.max("offset").alias("top")).write.parquet(staged)
-        storage.write_text(spark, storage.join(staged, "_HIGH_WATER"), json.dumps({"max_offset": seen.get["top"], "max_time": moment}))
+        return bool(publish_together(records.withColumn("topic", F.lit(self.name)), [self], run_id, timestamp))
+
+    def _commit(self, spark: SparkSession, staged: str, run_id: str, top: dict) -> None:
+        storage.write_text(spark, storage.join(staged, "_HIGH_WATER"), json.dumps(top))
+        storage.write_text(spark, storage.join(staged, "_SUCCESS"), "")
+        storage.mkdirs(spark, self.root)
         storage.rename(spark, staged, storage.join(self.root, f"run={run_id}"))
-        return True
+
+
+def publish_together(
+    records: DataFrame, topics: list, run_id: str, timestamp: _dt.datetime | None = None
+) -> list[str]:
+    """Append ``topic, key, value, partition`` rows to the topics that they name, in one pass over the input.
+
+    Returns the names of the topics written to; one that holds run ``run_id`` already gets nothing more.
+    """
+    if isinstance(topics[0], KafkaTopic):
+        topics[0].send(records)
+        return [t.name for t in topics]
+    spark = records.sparkSession
+    missing = [t for t in topics if not t.committed(spark, run_id)]
+    if not missing:
+        return []
+    moment, offset, tops = F.lit(None).cast("long"), F.lit(None).cast("long"), []
+    for t in missing:
+        last_offset, last_time = t._high_water(spark)
+        time = max(epoch_micros(timestamp or utc_now()), last_time + 1)
+        own = F.col("topic") == t.name
+        offset = F.when(own, F.lit(last_offset + 1) + F.monotonically_increasing_id()).otherwise(offset)
+        moment = F.when(own, F.lit(time)).otherwise(moment)
+        tops.append({"max_time": time})
+    out = records.where(F.col("topic").isin([t.name for t in missing])).select(
+        "key", "value", "topic", F.col("partition").cast("int"), offset.alias("offset"),
+        F.timestamp_micros(moment).alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    seen = Observation(f"offsets-{run_id}")
+    highest = [F.max(F.when(F.col("topic") == t.name, F.col("offset"))).alias(f"top{i}") for i, t in enumerate(missing)]
+    staged = storage.join(missing[0].root, f"_staged-{uuid.uuid4().hex}")
+    writer = out.observe(seen, *highest)
+    if len(missing) == 1:
+        writer.write.parquet(staged)
+    else:
+        writer.withColumn("to", F.col("topic")).write.partitionBy("to").parquet(staged)
+    for i, (t, top) in enumerate(zip(missing, tops)):
+        folder = staged if len(missing) == 1 else storage.join(staged, f"to={t.name}")
+        if not storage.exists(spark, folder):  # no row for this topic: its run is empty
+            out.where("false").write.parquet(folder)
+        t._commit(spark, folder, run_id, {"max_offset": seen.get[f"top{i}"], **top})
+    return [t.name for t in missing]

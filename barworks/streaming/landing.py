@@ -19,15 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.values import utc_now
 from ..operators.history import response_bars, response_errors
-from ..operators.validation import (
-    check_rows,
-    dead_letters,
-    encode_dead_letters,
-    message_records,
-)
+from ..operators.validation import check_rows, topic_records
 from ..sources import storage
 from ..sources.files import read_csv_files
-from ..sources.topics import MAX_FILES_PER_TRIGGER
+from ..sources.topics import MAX_FILES_PER_TRIGGER, publish_together
 from .ingest import _start
 
 # Row shape of Spark's binary file source; only ``path`` is read.
@@ -67,8 +62,8 @@ def start_csv_publisher(
         checked = reduce(DataFrame.unionByName, (check_rows(rows, carry=("file",)) for rows in read_csv_files(spark, paths)))
         query = json.loads(storage.read_text(spark, storage.join(checkpoint, "metadata")))["id"]
         run_id = f"csv-{query}-{batch_id}"  # unique to this stream's checkpoint
-        price_topic.publish(message_records(checked, moment), run_id=run_id, timestamp=moment)
-        dead_letter_topic.publish(encode_dead_letters(dead_letters(checked, moment)), run_id=run_id, timestamp=moment)
+        records = topic_records(checked, moment, price_topic.name, dead_letter_topic.name)
+        publish_together(records, [price_topic, dead_letter_topic], run_id, moment)
         per_file = checked.groupBy("file").agg(
             F.count(F.lit(1)).alias("total"), F.count_if(F.col("error").isNotNull()).alias("failed")
         ).select(

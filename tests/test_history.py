@@ -5,7 +5,7 @@ import os
 from barworks.operators import history as H
 from barworks.plans import jobs
 from barworks.schemas import HISTORY
-from barworks.sources.files import latest_snapshot, read_csv_text
+from barworks.sources.files import latest_snapshot, read_csv_text, write_history_snapshot
 from fixtures import responses, series_body
 
 GOOD_DAYS = {
@@ -144,3 +144,14 @@ def test_landed_tickers_are_as_requested(spark, workdir):
     report = jobs.job_history(spark, workdir, os.path.join(workdir, "history"))
     found = H.typed_history(read_csv_text(spark, report.outputs["history"])).select("symbol").distinct().collect()
     assert sorted(r.symbol for r in found) == ["A B", "A%B", "A+B"]
+
+
+def test_odd_tickers_survive_a_snapshot(spark, workdir):
+    tickers = ["", " ", "a\nb", "a\r\nb", "\r", 'say "hi"', '"', "a,b", "back\\", '\\"', "#x", "null", "\u2028", None, "AAA"]
+    rows = [(dt.date(2024, 1, 2), float(i), None, float("nan"), float("inf"), 1.0, t) for i, t in enumerate(tickers)]
+    root = os.path.join(workdir, "history")
+    for own in (rows, [r for r in rows if "\n" not in (r[-1] or "") and "\r" not in (r[-1] or "")]):  # the others take a plain reader
+        path, n = write_history_snapshot(spark.createDataFrame(own, HISTORY), root)
+        assert n == len(own) and latest_snapshot(spark, root) == path
+        back = H.typed_history(read_csv_text(spark, path)).collect()
+        assert {r.open: (r.symbol, r.high, str(r.low), r.close) for r in back} == {r[1]: (r[-1], None, "nan", float("inf")) for r in own}

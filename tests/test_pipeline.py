@@ -191,9 +191,9 @@ def test_replay_republishes_letters_that_pass_now(spark, workdir):
     topic = FileTopic("daily_bars", os.path.join(workdir, "topic"))
     sent = replay_dead_letters(records, topic, CLOCK, "first").collect()
     assert [(r.symbol, r.date, r.volume) for r in sent] == [("AAA", "2024-01-02", 100)]
-    fixes = spark.createDataFrame([(0, 1, None, "10.0", None, None, None, None, None)],
-                                  "partition int, offset long, date string, open string, high string, low string, "
-                                  "close string, volume string, symbol string")
+    fixes = spark.createDataFrame([(1, 0, 1, CLOCK, "2024-01-03", "10.0", "11.0", "9.0", "10.5", "100.0", "AAA")],
+                                  "fix_id long, dead_partition int, dead_offset long, corrected_at timestamp, date string, "
+                                  "open string, high string, low string, close string, volume string, symbol string")
     fixed = replay_dead_letters(records, topic, CLOCK, corrections=fixes, run_id="fixed").collect()
     assert sorted(r.date for r in fixed) == ["2024-01-02", "2024-01-03"]
     assert topic.read(spark).count() == 3
