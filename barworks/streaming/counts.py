@@ -3,10 +3,14 @@
 Each micro-batch is counted by itself and written to a folder of its own, and
 reading adds the batches up. So a message counts however late it comes, no state
 is kept, and a batch that is repeated after a failure replaces its earlier counts.
+A stream that starts afresh, under another checkpoint, reads all messages again; its counts go to a folder
+of its own and take the place of the earlier ones.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,18 +54,33 @@ def dead_letter_rate(records: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("hour_start"), "kind", "messages")
 
 
+# Names the folder of the stream whose counts are read.
+CURRENT = "_CURRENT"
+
+
 def _start(records: DataFrame, count, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    spark = records.sparkSession
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        count(batch).write.mode("overwrite").parquet(storage.join(path, f"batch={batch_id}"))
+        own = f"stream={json.loads(storage.read_text(spark, storage.join(checkpoint, 'metadata')))['id']}"
+        count(batch).write.mode("overwrite").parquet(storage.join(path, own, f"batch={batch_id}"))
+        if _current(spark, path) != own:
+            storage.write_text(spark, storage.join(path, CURRENT), own)
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _current(spark: SparkSession, path: str) -> str | None:
+    note = storage.join(path, CURRENT)
+    return storage.read_text(spark, note) if storage.exists(spark, note) else None
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, keys: tuple[str, ...]) -> DataFrame:
     sums = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys]
-    return read_layer(spark, path, schema).groupBy(*keys).agg(*sums).select(*schema.fieldNames())
+    own = storage.join(path, _current(spark, path) or "none")
+    return read_layer(spark, own, schema).groupBy(*keys).agg(*sums).select(*schema.fieldNames())
 
 
 def start_hourly_message_counts(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

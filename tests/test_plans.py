@@ -29,7 +29,8 @@ def test_silver_filters_reach_the_bronze_scan(spark, workdir):
     for f in ("IsNotNull(symbol)", "IsNotNull(source)", "GreaterThan(close,0.0)", "GreaterThan(volume,0)"):
         assert f in pushed
     # duplicates collapse before the shuffle: a partial aggregate sits below the first exchange
-    assert plan.index("partial_max(struct(kafka_timestamp") < plan.index("Exchange") or "partial_max" in plan
+    steps = plan[plan.index("\n(1) ") :]  # the scan comes first
+    assert steps.index("partial_max(struct(kafka_timestamp") < steps.index(") Exchange")
 
 
 def test_out_of_order_windows_are_per_offset_block(spark, data_root):

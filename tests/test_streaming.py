@@ -157,6 +157,11 @@ def test_hourly_counts_across_batches_include_late_messages(spark, workdir):
     assert len(got) == 3
 
 
+    # a stream that starts afresh counts each message once more, in place of the earlier counts
+    run(SC.start_hourly_message_counts(topic.read_stream(spark), table, os.path.join(workdir, "new-ck")))
+    assert sum(r.messages for r in SC.read_hourly_message_counts(spark, table).collect()) == 6
+
+
 def test_bronze_counts_every_micro_batch(spark, data_root, workdir):
     from barworks.sources import topics
 
