@@ -2,11 +2,12 @@
 
 The corpus is dealt into chunks of documents. Each chunk sends its distinct
 n-grams with their counts to tables partitioned by hash; a table adds up what
-all chunks sent and answers each with the totals of its n-grams. The answers
+all chunks sent and answers each with how often its n-grams occur in the others. The answers
 join the chunk's documents, whose words are then scored and summed.
 
 n-grams travel as packed arrays, one row for each chunk and table that share any,
-so there are never more rows than n-grams and mostly far fewer. A chunk counts its
+so there are never more rows than n-grams and mostly far fewer. Each array is in order, so the
+steps between its keys take about half as many bytes as the keys. A chunk counts its
 own repetitions first, so a very frequent word costs a table one number for each
 chunk.
 
@@ -18,6 +19,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,34 +29,90 @@ from .hashes import run_hashes, word_hashes
 BACKOFF = 0.4
 CHUNK_CHARS = 8_000_000
 SCORE_SCHEMA = "doc_id long, n_words long, log10_prob double, perplexity double"
+# Bytes of an n-gram's key within its table. A table holds a few million, so hardly two share one.
+KEY_BYTES = 6
 
 
-def document_grams(texts: list[str | None], order: int) -> list[list[np.ndarray]]:
-    """Hashes of each text's n-grams, for n from 1 to ``order``; words are in lower case."""
-    hashes = [word_hashes((t or "").lower().encode().split()) for t in texts]
-    return [[run_hashes(h, n) for n in range(1, order + 1)] for h in hashes]
-
-
-# Not an n-gram: its count is the number of words.
-WORDS = np.zeros(1, np.uint64)
-
-
-def _distinct(grams: list[list[np.ndarray]], tables: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of a chunk with their counts, their order by table, and each one's table in that order."""
-    found, counts = np.unique(np.concatenate([WORDS, *(g for doc in grams for g in doc)]), return_counts=True)
-    counts[0] = sum(len(doc[0]) for doc in grams)
-    table = (found % np.uint64(tables)).astype(np.int64)
-    by_table = np.argsort(table, kind="stable")
-    return found, counts, by_table, table[by_table]
+class ChunkGrams:
+    """The n-grams of a chunk's texts, for n from 1 to ``order``, as 64-bit hashes; words are in lower case.
 
+    ``distinct`` holds them in order, ``counts`` how often each occurs. For the n-grams that start at each word,
+    ``places[n - 1]`` holds their place in ``distinct`` and ``own[n - 1]`` how often the text has them; both are
+    -1 and 0 where the text ends before.
+    """
 
-def score_words(totals: list[np.ndarray], words: int) -> np.ndarray:
-    """log10 of each word's score. ``totals`` holds the counts of the n-grams that start at each place."""
-    score = np.maximum(totals[0], 1) / max(words, 1)
-    for n in range(2, len(totals) + 1):
-        found, context = totals[n - 1], totals[n - 2][: len(totals[n - 1])]
-        shorter = BACKOFF * score[n - 1 :]
-        score[n - 1 :] = np.where(found > 0, found / np.maximum(context, 1), shorter)
+    def __init__(self, texts: list[str | None], order: int):
+        hashes = [word_hashes((t or "").lower().encode().split()) for t in texts]
+        self.sizes = np.array([len(h) for h in hashes], np.int64)
+        words = np.concatenate([np.empty(0, np.uint64), *hashes])
+        self.doc = np.repeat(np.arange(len(texts)), self.sizes)
+        starts, grams = [], []
+        for n in range(1, order + 1):
+            runs = run_hashes(words, n)
+            starts.append(np.flatnonzero(self.doc[: len(runs)] == self.doc[n - 1 :][: len(runs)]))
+            grams.append(runs[starts[-1]])
+        flat, start = np.concatenate(grams), np.concatenate(starts)
+        order_ = np.argsort(flat)
+        in_order = flat[order_]
+        new = np.concatenate([[True], in_order[1:] != in_order[:-1]])[: len(flat)]
+        self.distinct = in_order[new]
+        place = np.empty(len(flat), np.int64)
+        place[order_] = np.cumsum(new) - 1
+        self.counts = np.bincount(place, minlength=len(self.distinct))
+        # Equal n-grams of one text stand together once they are in order of place and position.
+        bits = int(len(flat)).bit_length()
+        packed = np.sort((place << bits) | np.arange(len(flat)))
+        at = packed & ((1 << bits) - 1)
+        same = np.concatenate([[False], (place[at][1:] == place[at][:-1]) & (self.doc[start[at]][1:] == self.doc[start[at]][:-1])])[: len(at)]
+        group = np.cumsum(~same) - 1
+        own = np.empty(len(flat), np.int64)
+        own[at] = np.bincount(group, minlength=1)[group]
+        self.places, self.own = np.full((order, len(words)), -1), np.zeros((order, len(words)), np.int64)
+        for n, ends in enumerate(np.cumsum([len(s) for s in starts])):
+            part = slice(ends - len(starts[n]), ends)
+            self.places[n, starts[n]], self.own[n, starts[n]] = place[part], own[part]
+
+
+def _packed(*columns: tuple[np.ndarray, int]) -> bytes:
+    """Columns of numbers below ``256 ** width``, byte by byte of their places, compressed."""
+    parts = [np.ascontiguousarray(c.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes() for c, width in columns]
+    return zstandard.compress(b"".join(parts), 1)
+
+
+def _unpacked(data: bytes, *widths: int) -> list[np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(sum(widths), -1)
+    out = []
+    for width in widths:
+        column = np.zeros((planes.shape[1], 8), np.uint8)
+        column[:, :width], planes = planes[:width].T, planes[width:]
+        out.append(column.view("<u8").ravel())
+    return out
+
+
+def _tables(distinct: np.ndarray, tables: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of n-grams by table and then by key, with each one's table and key in that order."""
+    table = distinct % np.uint64(tables)
+    order = np.argsort(table.astype(np.uint16 if tables <= 1 << 16 else np.uint32), kind="stable")
+    unused = max(0, ((1 << 64) // tables).bit_length() - 8 * KEY_BYTES)
+    return order, table[order].astype(np.int64), (distinct[order] // np.uint64(tables)) >> np.uint64(unused)
+
+
+def _bounds(table: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    own, starts = np.unique(table, return_index=True)
+    return own, list(zip(starts, [*starts[1:], len(table)]))
+
+
+def score_words(found: list[np.ndarray], reach: list[np.ndarray], words: np.ndarray) -> np.ndarray:
+    """log10 of each word's score.
+
+    ``found`` holds how often the n-grams that start at each word occur elsewhere, ``reach`` whether the text has
+    them at all, and ``words`` the number of words elsewhere.
+    """
+    score = np.maximum(found[0], 1) / np.maximum(words, 1)
+    for n in range(2, len(found) + 1):
+        at = np.flatnonzero(reach[n - 1])
+        count, context = found[n - 1][at], found[n - 2][at]
+        score[at + n - 1] = np.where(count > 0, count / np.maximum(context, 1), BACKOFF * score[at + n - 1])
     return np.log10(score)
 
 
@@ -61,16 +120,15 @@ def _count(order: int, tables: int):
     """A chunk's distinct n-grams and their counts, one row for each table that has any."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        found, counts, by_table, table = _distinct(document_grams(rows["text"].tolist(), order), tables)
-        found, counts = found[by_table], counts[by_table].astype("<u4")
-        own, starts = np.unique(table, return_index=True)
-        bounds = list(zip(starts, [*starts[1:], len(table)]))
+        grams = ChunkGrams(rows["text"].tolist(), order)
+        by_table, table, keys = _tables(grams.distinct, tables)
+        counts = grams.counts[by_table]
+        own, bounds = _bounds(table)
         return pd.DataFrame(
             {
                 "table": own,
                 "chunk": rows["chunk"].iloc[0],
-                "grams": [found[a:b].tobytes() for a, b in bounds],
-                "counts": [counts[a:b].tobytes() for a, b in bounds],
+                "grams": [_packed((np.diff(keys[a:b], prepend=np.uint64(0)), KEY_BYTES), (counts[a:b], 4)) for a, b in bounds],
             }
         )
 
@@ -78,51 +136,54 @@ def _count(order: int, tables: int):
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """The totals of a table for the n-grams that each chunk sent, in their order."""
-    grams = np.frombuffer(b"".join(rows["grams"]), np.uint64)
-    counts = np.frombuffer(b"".join(rows["counts"]), "<u4")
-    _, place = np.unique(grams, return_inverse=True)
-    totals = np.bincount(place, counts).astype("<u8")[place]
-    ends = np.cumsum([len(g) // 8 for g in rows["grams"]])
+    """How often the n-grams that each chunk sent occur in the others, in their order."""
+    steps, counts = zip(*(_unpacked(g, KEY_BYTES, 4) for g in rows["grams"]))
+    keys, flat = np.concatenate([np.cumsum(s) for s in steps]), np.concatenate(counts).astype(np.int64)
+    _, place = np.unique(keys, return_inverse=True)
+    others = np.bincount(place, flat).astype(np.int64)[place] - flat
+    ends = np.cumsum([len(s) for s in steps])
     return pd.DataFrame(
         {
             "table": rows["table"],
             "chunk": rows["chunk"],
-            "totals": [totals[a:b].tobytes() for a, b in zip([0, *ends], ends)],
+            "others": [_packed((others[a:b], 8)) for a, b in zip([0, *ends], ends)],
         }
     )
 
 
-def _score(order: int, tables: int):
+def _score(order: int, tables: int, words: int):
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
             return pd.DataFrame({"doc_id": [], "n_words": [], "log10_prob": [], "perplexity": []})
-        grams = document_grams(rows["text"].tolist(), order)
-        found, _, by_table, _ = _distinct(grams, tables)
-        totals = np.empty(len(found), np.int64)
-        totals[by_table] = np.frombuffer(b"".join(answers.sort_values("table")["totals"]), "<u8")
-        words = int(totals[0])
-        sums, sizes = [], []
-        for doc in grams:
-            others = []
-            for own in doc:
-                _, place, counts = np.unique(own, return_inverse=True, return_counts=True)
-                others.append(totals[np.searchsorted(found, own)] - counts[place])
-            sizes.append(len(doc[0]))
-            sums.append(float(score_words(others, words - len(doc[0])).sum()))
-        mean = [s / n if n else None for s, n in zip(sums, sizes)]
+        grams = ChunkGrams(rows["text"].tolist(), order)
+        by_table, _, _ = _tables(grams.distinct, tables)
+        totals = grams.counts.copy()
+        others = [_unpacked(o, 8)[0] for o in answers.sort_values("table")["others"]]
+        totals[by_table] += np.concatenate([np.empty(0, "<u8"), *others]).astype(np.int64)
+        reach = list(grams.places >= 0)
+        found = [np.where(r, totals[p] - own, 0) for r, p, own in zip(reach, grams.places, grams.own)] if len(totals) else reach
+        scores = score_words(found, reach, words - grams.sizes[grams.doc])
+        sums = np.bincount(grams.doc, scores, minlength=len(rows))
+        with np.errstate(invalid="ignore", divide="ignore"):
+            perplexity = 10.0 ** -(sums / grams.sizes)
         return pd.DataFrame(
             {
-                "doc_id": rows["doc_id"],
-                "n_words": sizes,
+                "doc_id": rows["doc_id"].to_numpy(),
+                "n_words": grams.sizes,
                 "log10_prob": sums,
-                "perplexity": pd.Series([None if m is None else 10.0**-m for m in mean], index=rows.index, dtype="Float64"),
+                "perplexity": pd.Series([p if n else None for p, n in zip(perplexity.tolist(), grams.sizes)], dtype="Float64"),
             }
         )
 
     return score
 
 
+def _words(batches):
+    """The number of words in a task's texts."""
+    n = sum(len((t or "").lower().encode().split()) for batch in batches for t in batch.column(0).to_pylist())
+    yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64())], ["n"])
+
+
 def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     """``doc_id, n_words, log10_prob, perplexity`` for each row of ``doc_id, text``.
 
@@ -131,16 +192,15 @@ def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     ignored; repeated rows are scored each and count for each other.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    words = docs.select("text").mapInArrow(_words, "n long").agg(F.sum("n")).first()[0] or 0
     chunks = -(-size // CHUNK_CHARS) or 1
     chunked = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         "text",
         F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"),
     )
-    sent = chunked.groupBy("chunk").applyInPandas(
-        _count(order, chunks), "table int, chunk int, grams binary, counts binary"
-    )
-    answers = sent.groupBy("table").applyInPandas(_answer, "table int, chunk int, totals binary")
+    sent = chunked.groupBy("chunk").applyInPandas(_count(order, chunks), "table int, chunk int, grams binary")
+    answers = sent.groupBy("table").applyInPandas(_answer, "table int, chunk int, others binary")
     return (
-        chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_score(order, chunks), SCORE_SCHEMA)
+        chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_score(order, chunks, words), SCORE_SCHEMA)
     )
