@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from .hashes import run_hashes, word_hashes
 
 BACKOFF = 0.4
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 5_000_000
 SCORE_SCHEMA = "doc_id long, n_words long, log10_prob double, perplexity double"
 # Bytes of an n-gram's key within its table. A table holds a few million, so hardly two share one.
 KEY_BYTES = 6
@@ -36,41 +36,60 @@ KEY_BYTES = 6
 class ChunkGrams:
     """The n-grams of a chunk's texts, for n from 1 to ``order``, as 64-bit hashes; words are in lower case.
 
-    ``distinct`` holds them in order, ``counts`` how often each occurs. For the n-grams that start at each word,
-    ``places[n - 1]`` holds their place in ``distinct`` and ``own[n - 1]`` how often the text has them; both are
-    -1 and 0 where the text ends before.
+    ``flat`` holds them all, those of one ``n`` after another, each at the word in ``starts``. ``doc`` is each word's text.
     """
 
     def __init__(self, texts: list[str | None], order: int):
         hashes = [word_hashes((t or "").lower().encode().split()) for t in texts]
-        self.sizes = np.array([len(h) for h in hashes], np.int64)
+        self.order, self.sizes = order, np.array([len(h) for h in hashes], np.int64)
         words = np.concatenate([np.empty(0, np.uint64), *hashes])
-        self.doc = np.repeat(np.arange(len(texts)), self.sizes)
+        self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), self.sizes)
         starts, grams = [], []
         for n in range(1, order + 1):
             runs = run_hashes(words, n)
-            starts.append(np.flatnonzero(self.doc[: len(runs)] == self.doc[n - 1 :][: len(runs)]))
+            starts.append(np.flatnonzero(self.doc[: len(runs)] == self.doc[n - 1 :][: len(runs)]).astype(np.int32))
             grams.append(runs[starts[-1]])
-        flat, start = np.concatenate(grams), np.concatenate(starts)
-        order_ = np.argsort(flat)
-        in_order = flat[order_]
-        new = np.concatenate([[True], in_order[1:] != in_order[:-1]])[: len(flat)]
-        self.distinct = in_order[new]
-        place = np.empty(len(flat), np.int64)
-        place[order_] = np.cumsum(new) - 1
-        self.counts = np.bincount(place, minlength=len(self.distinct))
-        # Equal n-grams of one text stand together once they are in order of place and position.
-        bits = int(len(flat)).bit_length()
-        packed = np.sort((place << bits) | np.arange(len(flat)))
-        at = packed & ((1 << bits) - 1)
-        same = np.concatenate([[False], (place[at][1:] == place[at][:-1]) & (self.doc[start[at]][1:] == self.doc[start[at]][:-1])])[: len(at)]
-        group = np.cumsum(~same) - 1
-        own = np.empty(len(flat), np.int64)
-        own[at] = np.bincount(group, minlength=1)[group]
-        self.places, self.own = np.full((order, len(words)), -1), np.zeros((order, len(words)), np.int64)
-        for n, ends in enumerate(np.cumsum([len(s) for s in starts])):
-            part = slice(ends - len(starts[n]), ends)
-            self.places[n, starts[n]], self.own[n, starts[n]] = place[part], own[part]
+        self.ends = np.cumsum([len(s) for s in starts])
+        self.flat, self.starts = np.concatenate(grams), np.concatenate(starts)
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams in order, and how often each occurs."""
+        return np.unique(self.flat, return_counts=True)
+
+    def places(self) -> np.ndarray:
+        """Where each n-gram stands among the distinct ones."""
+        order = np.argsort(self.flat)
+        in_order = self.flat[order]
+        new = np.zeros(len(order), np.int32)
+        new[1:] = in_order[1:] != in_order[:-1]
+        place = np.empty(len(order), np.int32)
+        place[order] = np.cumsum(new, dtype=np.int32)
+        return place
+
+    def own_counts(self, place: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs in its text."""
+        bits = int(len(place)).bit_length()
+        at = place.astype(np.int64)
+        at <<= bits
+        at |= np.arange(len(place))
+        at.sort()  # by n-gram, then by position, so equal n-grams of one text stand together
+        at &= (1 << bits) - 1
+        text, gram = self.doc[self.starts[at]], place[at]
+        new = np.ones(len(at), bool)
+        new[1:] = (text[1:] != text[:-1]) | (gram[1:] != gram[:-1])
+        sizes = np.diff([*np.flatnonzero(new), len(at)]) if len(at) else np.empty(0, np.int64)
+        own = np.empty(len(at), np.int32)
+        own[at] = np.repeat(sizes, sizes)
+        return own
+
+    def by_word(self, values: np.ndarray, missing: int) -> list[np.ndarray]:
+        """Values of the n-grams as one array for each n, at the words that they start at."""
+        out = []
+        for begin, end in zip([0, *self.ends], self.ends):
+            column = np.full(len(self.doc), missing, np.int64)
+            column[self.starts[begin:end]] = values[begin:end]
+            out.append(column)
+        return out
 
 
 def _packed(*columns: tuple[np.ndarray, int]) -> bytes:
@@ -102,15 +121,15 @@ def _bounds(table: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
     return own, list(zip(starts, [*starts[1:], len(table)]))
 
 
-def score_words(found: list[np.ndarray], reach: list[np.ndarray], words: np.ndarray) -> np.ndarray:
+def score_words(found: list[np.ndarray], words: np.ndarray) -> np.ndarray:
     """log10 of each word's score.
 
-    ``found`` holds how often the n-grams that start at each word occur elsewhere, ``reach`` whether the text has
-    them at all, and ``words`` the number of words elsewhere.
+    ``found`` holds how often the n-grams that start at each word occur elsewhere, -1 where the text
+    ends before, and ``words`` the number of words elsewhere.
     """
     score = np.maximum(found[0], 1) / np.maximum(words, 1)
     for n in range(2, len(found) + 1):
-        at = np.flatnonzero(reach[n - 1])
+        at = np.flatnonzero(found[n - 1] >= 0)
         count, context = found[n - 1][at], found[n - 2][at]
         score[at + n - 1] = np.where(count > 0, count / np.maximum(context, 1), BACKOFF * score[at + n - 1])
     return np.log10(score)
@@ -121,8 +140,9 @@ def _count(order: int, tables: int):
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         grams = ChunkGrams(rows["text"].tolist(), order)
-        by_table, table, keys = _tables(grams.distinct, tables)
-        counts = grams.counts[by_table]
+        distinct, counts = grams.distinct()
+        by_table, table, keys = _tables(distinct, tables)
+        counts = counts[by_table]
         own, bounds = _bounds(table)
         return pd.DataFrame(
             {
@@ -156,13 +176,14 @@ def _score(order: int, tables: int, words: int):
         if not len(rows):
             return pd.DataFrame({"doc_id": [], "n_words": [], "log10_prob": [], "perplexity": []})
         grams = ChunkGrams(rows["text"].tolist(), order)
-        by_table, _, _ = _tables(grams.distinct, tables)
-        totals = grams.counts.copy()
+        distinct, totals = grams.distinct()
+        by_table, _, _ = _tables(distinct, tables)
+        del distinct
         others = [_unpacked(o, 8)[0] for o in answers.sort_values("table")["others"]]
         totals[by_table] += np.concatenate([np.empty(0, "<u8"), *others]).astype(np.int64)
-        reach = list(grams.places >= 0)
-        found = [np.where(r, totals[p] - own, 0) for r, p, own in zip(reach, grams.places, grams.own)] if len(totals) else reach
-        scores = score_words(found, reach, words - grams.sizes[grams.doc])
+        place = grams.places()
+        elsewhere = totals[place] - grams.own_counts(place)
+        scores = score_words(grams.by_word(elsewhere, -1), words - grams.sizes[grams.doc])
         sums = np.bincount(grams.doc, scores, minlength=len(rows))
         with np.errstate(invalid="ignore", divide="ignore"):
             perplexity = 10.0 ** -(sums / grams.sizes)
