@@ -38,21 +38,27 @@ class Band:
     high: float
 
 
-# Below the first band a text is too short to tell. The upper limits lie between prose of
-# the languages that use Latin letters and noise: base64 from 192 bytes up, and random
-# letters from 1024 bytes up. Shorter random letters compress as well as prose does.
+# Below the first band a text is too short to tell. The lower limits lie just below what prose of the languages
+# that use Latin letters reaches, even with few different words; text that repeats phrases compresses better.
+# The upper limits lie between prose and noise: base64 from 192 bytes up, and random letters from 1024 bytes up.
+# Shorter random letters compress as well as prose does.
 BANDS = (
-    Band(128, 0.35, 0.95),
-    Band(192, 0.35, 0.9),
-    Band(256, 0.35, 0.84),
-    Band(384, 0.35, 0.79),
-    Band(512, 0.3, 0.74),
-    Band(768, 0.3, 0.67),
-    Band(1024, 0.3, 0.605),
-    Band(1536, 0.3, 0.59),
-    Band(2048, 0.25, 0.57),
-    Band(4096, 0.25, 0.55),
-    Band(16384, 0.2, 0.5),
+    Band(128, 0.5, 0.95),
+    Band(192, 0.5, 0.9),
+    Band(256, 0.57, 0.84),
+    Band(384, 0.535, 0.79),
+    Band(512, 0.518, 0.74),
+    Band(768, 0.5, 0.67),
+    Band(1024, 0.482, 0.605),
+    Band(1536, 0.46, 0.59),
+    Band(2048, 0.455, 0.57),
+    Band(3072, 0.444, 0.57),
+    Band(4096, 0.42, 0.55),
+    Band(8192, 0.408, 0.55),
+    Band(12288, 0.385, 0.55),
+    Band(16384, 0.375, 0.5),
+    Band(20480, 0.35, 0.5),
+    Band(32768, 0.32, 0.5),
 )
 
 

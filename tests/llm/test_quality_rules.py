@@ -77,3 +77,14 @@ def test_noise_is_out_of_every_band():
         texts = [_prose(rng, size), _base64(rng, size), letters]
         kept = rules.judge([t.encode() for t in texts])[-1].to_pylist()
         assert kept[:2] == [True, False] and not (kept[2] and size >= 1024), size
+
+
+def test_phrases_repeated_within_prose_are_out_of_every_band():
+    """Four in ten words belong to a few phrases, made up to pass the limit on repeated words; short texts are hard to tell."""
+    rng = random.Random(5)
+    for size in [b.size for b in BANDS if b.size >= 2048]:
+        prose = _prose(rng, size).split()
+        phrases = [" ".join(rng.choices(prose, k=8)) for _ in range(4)]
+        text = " ".join(w if rng.random() < 0.92 else rng.choice(phrases) for w in prose)[:size]
+        judged = Rules().judge([text.encode()])
+        assert [judged[8][0].as_py(), judged[9][0].as_py()] == [False, False], size
