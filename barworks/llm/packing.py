@@ -4,7 +4,8 @@ A sequence may hold so many tokens, so many segments (pieces of examples) and
 so many tokens that bear loss. Vector bin packing: of the examples that still
 fit, the next is the one whose demands have the largest dot product with what
 the sequence has left, each measured as a share of its limit. When nothing
-fits any more, an example is cut to fill the rest.
+fits any more, an example is cut to fill the rest. Examples with the same demands
+are weighed as one kind, so many short texts cost no more to choose from than a few.
 
 Each task packs the examples that it reads in blocks of a bounded number of
 tokens, so nothing is shuffled; a block leaves at most its last sequence short.
@@ -37,67 +38,88 @@ class Limits:
     loss_tokens: int = 2048
 
 
+# Plain texts may be of any number: only their tokens count.
+TEXT_LIMITS = Limits(segments=2048)
+
+
 def _loss(start, length, total, answer):
     """Tokens of a piece that bear loss, where an example's last ``answer`` tokens do."""
     return np.maximum(0, start + length - np.maximum(start, total - answer))
 
 
+class _Waiting:
+    """Pieces still to be placed, by kind: all of one length with as many tokens that bear loss."""
+
+    def __init__(self, totals: np.ndarray, answers: np.ndarray):
+        self.totals, self.answers = totals.tolist(), answers.tolist()
+        self.known: dict[tuple[int, int], int] = {}
+        self.pieces: list[list[tuple[int, int]]] = []  # of each kind: example and start
+        self.demands = np.zeros((3, 64), np.int64)  # length, loss and number of pieces
+        self.left = 0
+
+    def add(self, example: int, start: int, length: int) -> None:
+        loss = max(0, start + length - max(start, self.totals[example] - self.answers[example]))
+        kind = self.known.setdefault((length, loss), len(self.pieces))
+        if kind == len(self.pieces):
+            self.pieces.append([])
+            if kind == self.demands.shape[1]:
+                self.demands = np.concatenate([self.demands, np.zeros_like(self.demands)], axis=1)
+            self.demands[:2, kind] = length, loss
+        self.pieces[kind].append((example, start))
+        self.demands[2, kind] += 1
+        self.left += 1
+
+    def take(self, kind: int) -> tuple[int, int]:
+        self.demands[2, kind] -= 1
+        self.left -= 1
+        return self.pieces[kind].pop()
+
+
 def pack_block(totals: np.ndarray, answers: np.ndarray, limits: Limits) -> np.ndarray:
     """Pieces of the examples as rows (example, start, length, sequence, offset).
 
     ``totals`` holds the examples' tokens, ``answers`` how many of the last ones bear loss.
     """
-    pieces: list[tuple[int, int, int, int, int]] = []
+    placed: list[tuple[int, int, int, int, int]] = []
     sequence = 0
-    owner, start, length = [], [], []  # what is still to be placed; each fits an empty sequence
+    waiting = _Waiting(totals, answers)
     for i, (total, answer) in enumerate(zip(totals.tolist(), answers.tolist())):
         at = 0
         while at < total:
             free = max(0, total - answer - at)
             take = min(total - at, limits.tokens, free + limits.loss_tokens)
             if take == limits.tokens:
-                pieces.append((i, at, take, sequence, 0))
+                placed.append((i, at, take, sequence, 0))
                 sequence += 1
             else:
-                owner.append(i), start.append(at), length.append(take)
+                waiting.add(i, at, take)
             at += take
-    owner, start, length = (np.array(x, np.int64) for x in (owner, start, length))
-    total, answer = totals[owner], answers[owner]
-    loss = _loss(start, length, total, answer)
-    open_ = np.ones(len(owner), bool)
-    left = len(owner)
-    while left:
+    while waiting.left:
         tokens, segments, losses = limits.tokens, limits.segments, limits.loss_tokens
         offset = 0
-        while left and tokens and segments:
-            score = (
-                length * (tokens / limits.tokens**2)
-                + loss * (losses / limits.loss_tokens**2)
-                + segments / limits.segments**2
-            )
-            fits = open_ & (length <= tokens) & (loss <= losses)
-            if segments == 1 and (open_ & (length > tokens)).any():
+        while waiting.left and tokens and segments:
+            length, loss, number = waiting.demands
+            score = length * (tokens / limits.tokens**2) + loss * (losses / limits.loss_tokens**2)
+            fits = (number > 0) & (length <= tokens) & (loss <= losses)
+            if segments == 1 and ((number > 0) & (length > tokens)).any():
                 fits &= length == tokens  # the last segment has to fill the sequence
-            if fits.any():
-                i = int(np.argmax(np.where(fits, score, -1)))
-                take = int(length[i])
-            else:
-                i = int(np.argmax(np.where(open_, score, -1)))
-                free = max(0, int(total[i] - answer[i] - start[i]))
-                take = min(int(length[i]), tokens, free + losses)
+            whole = fits.any()
+            kind = int(np.argmax(np.where(fits if whole else number > 0, score, -1)))
+            size = int(length[kind])
+            example, start = waiting.take(kind)
+            take = size
+            if not whole:
+                free = max(0, waiting.totals[example] - waiting.answers[example] - start)
+                take = min(size, tokens, free + losses)
+                if take < size:
+                    waiting.add(example, start + take, size - take)
                 if not take:
                     break
-            pieces.append((int(owner[i]), int(start[i]), take, sequence, offset))
-            used = int(_loss(start[i], take, total[i], answer[i]))
+            placed.append((example, start, take, sequence, offset))
+            used = int(_loss(start, take, waiting.totals[example], waiting.answers[example]))
             tokens, segments, losses, offset = tokens - take, segments - 1, losses - used, offset + take
-            start[i] += take
-            length[i] -= take
-            loss[i] -= used
-            if not length[i]:
-                open_[i] = False
-                left -= 1
         sequence += 1
-    return np.array(pieces, np.int64).reshape(-1, 5)
+    return np.array(placed, np.int64).reshape(-1, 5)
 
 
 def _packed(examples, limits: Limits, block_tokens: int):
@@ -157,7 +179,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), block_tokens:
 
 
 def pack_texts(
-    docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), block_tokens: int = 1_000_000
+    docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = TEXT_LIMITS, block_tokens: int = 1_000_000
 ) -> DataFrame:
     """Encode and pack whole ``text``s, each with ``end_id`` after it; all tokens bear loss.
 

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from texts import frame, made_up
@@ -30,10 +32,19 @@ def test_texts_fill_their_sequences(spark):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     wanted = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in rows}
     docs = frame(spark, rows).coalesce(1)
-    sequences = _check(packing.pack_texts(docs, default_tokenizer(), 1).collect(), wanted, packing.Limits())
+    sequences = _check(packing.pack_texts(docs, default_tokenizer(), 1).collect(), wanted, packing.TEXT_LIMITS)
     assert len(sequences) == -(-sum(map(len, wanted.values())) // 2048)
 
 
+@pytest.mark.parametrize("tokens", [1, 10, 700])
+def test_many_short_texts_fill_their_sequences(tokens):
+    totals = np.full(100_000 if tokens < 700 else 2000, tokens)
+    start = time.monotonic()
+    pieces = packing.pack_block(totals, totals, packing.TEXT_LIMITS)
+    assert time.monotonic() - start < 30
+    assert pieces[:, 3].max() + 1 == -(-totals.sum() // 2048) and pieces[:, 2].sum() == totals.sum()
+
+
 @pytest.mark.parametrize("limits", [packing.Limits(64, 4, 40), packing.Limits(64, 100, 64), packing.Limits(50, 3, 10)])
 def test_examples_keep_to_three_limits(spark, limits):
     rng = np.random.default_rng(2)
