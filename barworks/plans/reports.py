@@ -24,7 +24,8 @@ from ..sources.files import Tables
 from ..sources.layers import new_run_dir, overwrite_layer, read_layer
 from ..sources.serving import derby_serving
 from ..sources.topics import FileTopic
-from ..streaming.upserts import BarMaintainer
+from ..streaming.ingest import run
+from ..streaming.upserts import PRICE_JUMPS, BarMaintainer
 from . import jobs
 from .queries import decoded_topic
 from .refresh import Layout
@@ -129,3 +130,11 @@ def publish_changed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.job_publish_changes(spark, snapshot, silver, layout.price_topic, layout.dead_letter_topic, "changes", utc_now())
     sent = FileTopic(layout.price_topic.name, layout.price_topic.root)  # without the messages from before
     return decoded_topic(spark, sent).drop("processed_at")
+
+
+def stream_price_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the price topic; keep an alert for each bar whose close jumps by more than a tenth."""
+    layout = _layout(spark, tables_dir, "price-jumps")
+    maintainer = BarMaintainer(layout.silver, jumps_path=layout.path("price_jumps"))
+    run(maintainer.start(layout.price_topic.read_stream(spark), layout.path("_checkpoints", "price_jumps")))
+    return read_layer(spark, maintainer.jumps_path, PRICE_JUMPS)

@@ -123,6 +123,14 @@ SELECT strftime(l.month, '%Y-%m') AS load, count(bar) FILTER (WHERE before IS NU
        count(bar) FILTER (WHERE before <> bar) AS changed, count(bar) FILTER (WHERE before = bar) AS unchanged
 FROM loads l LEFT JOIN compared USING (month) GROUP BY 1"""
 
+PRICE_JUMPS_SQL = f"""{_SILVER},
+pairs AS (
+    SELECT symbol, date, close, lag(date) OVER w AS previous_date, lag(close) OVER w AS previous_close
+    FROM silver WINDOW w AS (PARTITION BY symbol ORDER BY date)
+)
+SELECT *, (close - previous_close) / previous_close AS change FROM pairs
+WHERE abs(close::VARCHAR::DECIMAL(36, 10) - previous_close::VARCHAR::DECIMAL(36, 10)) * 10 > previous_close::VARCHAR::DECIMAL(36, 10)"""
+
 # Query name -> statement.
 ORACLES = {
     "bar_timeline": BAR_TIMELINE_SQL,
@@ -135,4 +143,5 @@ ORACLES = {
     "serving_matches_gold": SERVING_MATCHES_GOLD_SQL,
     "publish_changed_bars": PUBLISH_CHANGED_BARS_SQL,
     "versioned_silver": VERSIONED_SILVER_SQL,
+    "stream_price_jumps": PRICE_JUMPS_SQL,
 }

@@ -15,10 +15,11 @@ from barworks.plans.refresh import Layout
 from barworks.plans.reports_sql import ORACLES
 from barworks.schemas import CSV_TEXT, SILVER
 from barworks.sources.layers import read_layer
+from barworks.streaming.upserts import PRICE_JUMPS, BarMaintainer
 from compare import differences
 from fixtures import CLOCK, message, topic_rows
 
-STORED = ("withdraw_faulty_publish", "serving_matches_gold", "publish_changed_bars", "versioned_silver")
+STORED = ("withdraw_faulty_publish", "serving_matches_gold", "publish_changed_bars", "versioned_silver", "stream_price_jumps")
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
@@ -102,6 +103,21 @@ def test_indicators_equal_plain_python(spark):
     assert rows[-1].symbol == "B" and rows[-1].daily_return is None
 
 
+def test_late_bars_correct_the_alerts_after_them(spark, workdir):
+    maintainer = BarMaintainer(os.path.join(workdir, "silver"), jumps_path=os.path.join(workdir, "jumps"))
+
+    def merged(*closes):
+        start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=merged.batches)
+        merged.batches += 1
+        maintainer.merge_records(topic_rows(spark, [message(date=d, close=c) for d, c in closes], start=start))
+        return sorted((str(r.date), r.previous_close) for r in read_layer(spark, maintainer.jumps_path, PRICE_JUMPS).collect())
+
+    merged.batches = 0
+    assert merged(("2024-01-31", 1.1), ("2024-03-01", 1.3)) == [("2024-03-01", 1.1)]
+    assert merged(("2024-02-01", 1.21)) == []  # exactly a tenth more, and the jump was between the bars around it
+    assert merged(("2024-02-01", 1.0), ("2024-03-04", 1.31)) == [("2024-03-01", 1.0)]
+
+
 def test_gaps_end_where_a_ticker_does(spark):
     days = ["2024-01-02", "2024-01-03", "2024-01-08", "2024-01-09", "2024-01-10"]
     silver = _silver(spark, [("A", d, 1.0) for d in days] + [("B", days[0], 1.0), ("B", days[3], 1.0)])
