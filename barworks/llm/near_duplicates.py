@@ -14,9 +14,15 @@ Every link is found, and components are exact, without forming all pairs:
    still reach the threshold, and these are sought in the long ones by
    bisection (DivideSkip). Sets that are connected already are passed over.
 
-A large group is dealt into blocks. Each block is searched by itself; one set
-of each block visits the first block, which connects what is alike; then only
-the sets outside the group's largest component visit the other blocks.
+Rare shingles can chain many sets that are not alike, such as pages of one
+template with different entries. A group too large for one task is therefore
+formed anew: of the sets with a rare shingle in common, only those stay together
+whose parity bits allow a link. The bits give a lower bound for how many shingles
+two sets do not share, so no link is lost.
+
+A group that is still large is dealt into blocks. Each block is searched by itself;
+one set of each block visits the first block, which connects what is alike; then
+only the sets outside the group's largest component visit the other blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ import heapq
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -41,6 +47,8 @@ from .hashes import run_hashes, word_hashes
 
 BLOCK_SHINGLES = 150_000  # shingles in the sets of one task
 CHUNK_CHARS = 8_000_000  # text of the documents that are counted together
+PARITY_BITS = 2048  # at most, for each set
+LIST_SETS = 5_000  # sets with a shingle in common whose parity bits are compared; more stay together
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -124,6 +132,18 @@ def rare_shared(
     return np.split(flat[rare], np.searchsorted(owner[rare], np.arange(1, len(sets))))
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """For each of some places, whether an odd number of the shingles falls there.
+
+    Two sets differ in at least as many shingles as their bits differ. There are
+    two to four places for each shingle, and a power of two, up to ``PARITY_BITS``.
+    """
+    places = min(PARITY_BITS, max(64, 1 << (2 * len(shingles) - 1).bit_length()))
+    at = (shingles >> np.uint64(32)) & np.uint64(places - 1)
+    odd = np.bincount(at.astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _summaries(width: int, tables: int, percent: int):
     """Each document's set: size, digest, and its rare shingles in common with others, if any, with the whole set."""
 
@@ -142,6 +162,7 @@ def _summaries(width: int, tables: int, percent: int):
                 "set_digest": [xxhash.xxh3_128_digest(p) for p in packed],
                 "shingles": [p if len(r) else None for p, r in zip(packed, rare)],
                 "rare": [r.view(np.int64) if len(r) else None for r in rare],
+                "parity": [parity_bits(s) if len(r) else None for s, r in zip(sets, rare)],
             }
         )
 
@@ -293,6 +314,95 @@ def _neighbours(batches):
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
+def allowed_links(
+    shingle: np.ndarray, size: np.ndarray, parity: list[bytes], percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all sets with the same shingle whose parity bits allow a link.
+
+    The rows are in order of shingle and size. Sets that earlier pairs connect are passed over.
+    """
+    n, length = len(size), np.array([len(p) for p in parity], np.int64)
+    width = int(length.max(initial=8))
+    bits = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in parity), "<u8").reshape(n, width // 8)
+    # A set of up to twice as many places is compared with half of them, each standing for two.
+    halved = np.zeros_like(bits)
+    for places in np.unique(length[length > 8]):
+        rows, half = length == places, places // 16
+        halved[rows, :half] = bits[rows, :half] ^ bits[rows, half : 2 * half]
+    ends = np.searchsorted(shingle, shingle, side="right")
+    label, left, found = np.arange(n), np.arange(n), [np.empty((2, 0), np.int64)]
+    for distance in range(1, n):
+        left = left[left + distance < ends[left]]
+        left = left[percent * size[left + distance] <= 100 * size[left]]
+        if not len(left):
+            break
+        i = left[label[left] != label[left + distance]]
+        j = i + distance
+        other = np.where((length[i] == length[j])[:, None], bits[j], halved[j])
+        differ = np.bitwise_count(bits[i] ^ other).sum(axis=1, dtype=np.int64)
+        links = ((100 + percent) * differ <= (100 - percent) * (size[i] + size[j])) | (length[j] > 2 * length[i])
+        if links.any():
+            i, j = i[links], j[links]
+            found.append(np.stack([i, j]))
+            np.minimum.at(label, np.maximum(label[i], label[j]), np.minimum(label[i], label[j]))
+            while (label != (further := label[label])).any():
+                label = further
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _allowed(percent: int):
+    """``allowed_links`` over a partition in order of shingle and size, some whole shingles at a time."""
+
+    def search(batches):
+        table = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                rows = pa.Table.from_batches([batch])
+                table = rows if table is None else pa.concat_tables([table, rows])
+            if table is None or not len(table):
+                continue
+            shingle = table["shingle"].to_numpy()
+            end = len(table) if batch is None else int(np.searchsorted(shingle, shingle[-1]))
+            whole, table = table.slice(0, end), table.slice(end)
+            i, j = allowed_links(shingle[:end], whole["size"].to_numpy(), whole["parity"].to_pylist(), percent)
+            doc = whole["doc"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(doc[i]), pa.array(doc[j])], names=["a", "b"])
+
+    return search
+
+
+def _regrouped(large: DataFrame, percent: int, folder: str) -> DataFrame:
+    """``doc, group`` for sets of large groups; a set that can link with no other is left out.
+
+    ``large`` has ``doc, size, rare, parity``.
+    """
+    rows = large.select("doc", "size", "parity", F.explode("rare").alias("shingle"))
+    path = storage.join(folder, "long-lists")
+    lists = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"))
+    lists.where(F.col("n") > LIST_SETS).select("shingle", "first").write.parquet(path)
+    long = large.sparkSession.read.parquet(path)
+    together = rows.select("doc", "shingle").join(long, "shingle").select(F.col("doc").alias("a"), F.col("first").alias("b"))
+    short = rows.join(long, "shingle", "left_anti").select("shingle", "size", "doc", "parity")
+    allowed = short.repartition("shingle").sortWithinPartitions("shingle", "size", "doc").mapInArrow(
+        _allowed(percent), "a long, b long"
+    )
+    return _groups(allowed.unionByName(together))
+
+
+def _groups(pairs: DataFrame) -> DataFrame:
+    found = connected_components(pairs, "a", "b")
+    return found.select(F.col("node").alias("doc"), F.col("component").alias("group"))
+
+
+def _with_blocks(groups: DataFrame, sizes: DataFrame, folder: str, name: str) -> DataFrame:
+    """``doc, group, size, blocks``: in how many blocks of a bounded size each group is searched."""
+    sized = groups.join(sizes, "doc")
+    blocks = sized.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    path = storage.join(folder, name)
+    sized.join(blocks, "group").select("doc", "group", "size", "blocks").write.parquet(path)
+    return groups.sparkSession.read.parquet(path)
+
+
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each document.
 
@@ -315,7 +425,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     path = storage.join(folder, "sets")
     chunked.cogroup(answers.groupBy("chunk")).applyInPandas(
         _summaries(width, chunks, percent),
-        "doc_id long, n_shingles long, set_digest binary, shingles binary, rare array<long>",
+        "doc_id long, n_shingles long, set_digest binary, shingles binary, rare array<long>, parity binary",
     ).write.parquet(path)
     sets = spark.read.parquet(path)
     summaries = sets.select("doc_id", "n_shingles", "set_digest")
@@ -328,12 +438,15 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     pairs = rare.select("shingle", "doc").repartition("shingle").sortWithinPartitions("shingle", "doc").mapInArrow(
         _neighbours, "a long, b long"
     )
-    groups = connected_components(pairs.distinct(), "a", "b").select(F.col("node").alias("doc"), F.col("component").alias("group"))
-
-    # Groups of sets that may link, in blocks of a bounded size.
-    sized = groups.join(first.select("doc", "size"), "doc")
-    blocks = sized.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    sized = sized.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+    # Groups of sets that may link.
+    sizes = first.select("doc", "size")
+    sized = _with_blocks(_groups(pairs), sizes, folder, "groups")
+    large = sized.where("blocks > 1")
+    if not large.isEmpty():
+        large = candidates.select("doc", "rare", "parity").join(large.select("doc", "size"), "doc")
+        regrouped = _with_blocks(_regrouped(large, percent, folder), sizes, folder, "regrouped")
+        sized = sized.where("blocks = 1").unionByName(regrouped)
+    sized = sized.withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
     path = storage.join(folder, "members")
     candidates.select("doc", "shingles").join(sized, "doc").write.parquet(path)
     members = spark.read.parquet(path)
