@@ -1,4 +1,4 @@
-"""Line deduplication: lines equal to an earlier one but for a single word.
+"""Line deduplication: lines equal to an earlier one but for a single word or character.
 
 A deletion neighbourhood finds them without comparing lines in pairs. A line
 emits a key for itself and one for each way to leave a word out. Two lines that
@@ -17,11 +17,16 @@ The hashes for all places come from one running sum over the line, which makes e
 key cheap for long lines too. Should two hashes be equal by chance, the words of a
 line are still compared with those of the earlier line before it is dropped.
 
+Lines of few words, and lines of languages that put no spaces between words, go the
+same way with characters in place of words. There a digit is never the difference:
+dates, prices and numbers of chapters are alike without being copies.
+
 Everything here is a DataFrame operation; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -31,8 +36,10 @@ from pyspark.sql import functions as F
 from ..sources import storage
 from ..sources.layers import new_run_dir
 
-# Shorter lines count as copies only when they are equal: one word is too much of them.
+# Lines of fewer words are compared by characters: one word is too much of them.
 MIN_WORDS = 5
+# Of those, shorter ones count as copies only when they are equal.
+MIN_CHARS = 12
 
 
 def _line_id(line: Column) -> Column:
@@ -56,24 +63,45 @@ def _word_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _half(words: Column) -> Column:
-    """The greatest power of two up to half of a number of words."""
-    return F.pow(F.lit(2), F.floor(F.log2(words / 2))).cast("int")
+def _units(line: Column, min_words: int) -> Column:
+    """The line's words, or its characters where it has fewer words than ``min_words``."""
+    return F.when(_word_count(line) >= min_words, F.split(line, " ")).otherwise(F.split(line, ""))
+
 
+def _half(units: Column) -> Column:
+    """The greatest power of two up to half of a number of words or characters."""
+    return F.pow(F.lit(2), F.floor(F.log2(units / 2))).cast("int")
 
-def _half_keys(line: Column, words: Column) -> Column:
-    """Hashes of the first and of the last ``_half(words)`` words.
 
-    A line of one word less may use the next lower power, so such a line gives
-    the keys of both.
+def _half_keys(units: Column, ends: Callable[[Column], Column]) -> Column:
+    """Hashes of the first and of the last ``_half(units)`` words or characters, which ``ends`` gives.
+
+    A line of one less may use the next lower power, so such a line gives the keys
+    of both.
     """
+    half = _half(units)
+    return F.when(half * 2 == units, F.concat(ends(half), ends((half / 2).cast("int")))).otherwise(ends(half))
+
 
-    def keys(half: Column) -> Column:
+def _line_keys(line: Column, min_words: int, min_chars: int) -> Column:
+    """The half keys of a line, by words or by characters; null for lines that only match when equal."""
+    words, chars = _word_count(line), F.length(line)
+
+    def word_ends(half: Column) -> Column:
         first, last = (F.call_function("substring_index", line, F.lit(" "), k) for k in (half, -half))
         return F.array(F.xxhash64(half, F.lit("first"), first), F.xxhash64(half, F.lit("last"), last))
 
-    half = _half(words)
-    return F.when(half * 2 == words, F.concat(keys(half), keys((half / 2).cast("int")))).otherwise(keys(half))
+    def char_ends(half: Column) -> Column:
+        digits = F.regexp_replace(line, "[^0-9]+", "")
+        first, last = F.substr(line, F.lit(1), half), F.substr(line, -half)
+        return F.array(
+            F.xxhash64(half, F.lit("first characters"), digits, first),
+            F.xxhash64(half, F.lit("last characters"), digits, last),
+        )
+
+    return F.when(words >= min_words, _half_keys(words, word_ends)).when(
+        chars >= min_chars, _half_keys(chars, char_ends)
+    )
 
 
 def _whole(words: Column) -> Column:
@@ -117,16 +145,16 @@ def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int, folder: str) -> DataFrame:
-    """Distinct lines within one word of an earlier one, as ``doc_id, pos`` of their first place.
+    """Distinct lines within one word or character of an earlier one, as ``doc_id, pos`` of their first place.
 
     Most keys belong to one line alone. Those that lines share are written first, so
     that Spark knows their size when it joins them, and all further steps are small.
     """
-    size = F.col("n_words")
+    size = F.col("n_units")
     length = F.when(F.col("kind") < 2, _half(size)).otherwise((_half(size) / 2).cast("int"))
     is_first = F.col("kind") % 2 == 0
-    halves = firsts.where(size >= min_words).select(
-        "first.doc_id", "first.pos", "n_words", F.posexplode("halves").alias("kind", "half")
+    halves = firsts.where("halves is not null").select(
+        "first.doc_id", "first.pos", "n_units", F.posexplode("halves").alias("kind", "half")
     )
     shared = _stored(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"), folder, "halves")
     # What differs lies outside the half that two lines share, so only words from there are left out.
@@ -149,7 +177,8 @@ def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int, folder: str)
             F.trim(F.element_at("lines", F.col("place.pos") + 1)).alias("line"),
         )
     )
-    words = _stored(found, folder, "lines").select("doc_id", "pos", "halves", F.split("line", " ").alias("words"))
+    # Below, words stand for characters too.
+    words = _stored(found, folder, "lines").select("doc_id", "pos", "halves", _units(F.col("line"), min_words).alias("words"))
 
     hashed = words.select(
         "doc_id", "pos", "halves", _whole(F.col("words")).alias("whole"), _without_each(F.col("words")).alias("without")
@@ -189,14 +218,15 @@ def near_lines(firsts: DataFrame, docs: DataFrame, min_words: int, folder: str)
     )
 
 
-def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
     Lines are compared over all documents, in order of ``doc_id`` and place, without
     the space around them. The earliest of equal lines stays. A line of ``min_words``
-    words or more also goes when an earlier line differs from it in one word, whether
-    that line itself stays or not. Words are what single spaces part. Lines without a
-    word stay. A null text stays null. ``doc_id`` is unique; all columns are kept, but
+    words or more also goes when an earlier one differs from it in one word, whether
+    that line itself stays or not. A line of fewer words and ``min_chars`` characters or
+    more goes when an earlier such line differs from it in one character that is no
+    digit. Words are what single spaces part. Lines without a word stay. A null text stays null. ``doc_id`` is unique; all columns are kept, but
     for ``n_lines`` and ``n_dropped``, which are replaced.
     """
     folder = new_run_dir(docs.sparkSession, "line-dedup")
@@ -204,12 +234,13 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     words = _word_count(F.col("line"))
     place = F.struct("doc_id", "pos")
     marked = lines.select(
-        "doc_id", "pos", _line_id(F.col("line")).alias("id"), words.alias("n_words"),
-        F.when(words >= min_words, _half_keys(F.col("line"), words)).alias("halves"),
+        "doc_id", "pos", _line_id(F.col("line")).alias("id"),
+        F.when(words >= min_words, words).otherwise(F.length("line")).alias("n_units"),
+        _line_keys(F.col("line"), min_words, min_chars).alias("halves"),
     )
     grouped = marked.groupBy("id").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
-        F.first("n_words").alias("n_words"), F.first("halves").alias("halves"),
+        F.first("n_units").alias("n_units"), F.first("halves").alias("halves"),
     )
     firsts = _stored(grouped, folder, "firsts")
     repeated = firsts.where("copies > 1").select("id", "first")
