@@ -6,13 +6,19 @@ import numpy as np
 import xxhash
 
 
+# Longer words are not remembered: without spaces, a whole text is one word.
+REMEMBERED_BYTES = 64
+
+
 class _Words(dict):
     """Hashes of the words met so far; forgotten when there are too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        found = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= REMEMBERED_BYTES:
+            if len(self) > 1_000_000:
+                self.clear()
+            self[word] = found
         return found
 
 

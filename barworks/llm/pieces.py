@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from .hashes import REMEMBERED_BYTES
 from .tokens import slices, text_bytes
 
 SPACE = "▁"  # stands for a space in pieces
@@ -134,9 +135,11 @@ class PieceCodec:
                     ids.append(self.pieces[piece])
                 else:
                     ids += [self.bytes_.get(b, self.unknown) for b in piece.encode()] if self.bytes_ else [self.unknown]
-            if len(self.words) >= self.max_words:
-                self.words.clear()
-            self.words[word] = known = np.array(ids, "<i4").tobytes()
+            known = np.array(ids, "<i4").tobytes()
+            if len(word.encode()) <= REMEMBERED_BYTES:
+                if len(self.words) >= self.max_words:
+                    self.words.clear()
+                self.words[word] = known
         return known
 
     def encode(self, text: str) -> np.ndarray:

@@ -15,6 +15,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from .hashes import REMEMBERED_BYTES
+
 # Texts handled together; one longer text stands alone.
 SLICE_BYTES = 4_000_000
 
@@ -41,7 +43,8 @@ class TextEncoder:
 
     ``dtype`` is 16 bits wide when every id fits, else 32. ``max_words`` bounds
     the remembered words; when they are full, they are forgotten and collected
-    anew, which changes the time only.
+    anew, which changes the time only. Words over ``REMEMBERED_BYTES`` are kept
+    no longer than for the texts handled together.
     """
 
     def __init__(self, path: str, max_words: int = 1_500_000):
@@ -49,6 +52,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.words: dict[bytes, bytes] = {}
+        self.long: list[bytes] = []  # words to forget before the next texts
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.top_id = max(vocabulary.values())
         self.dtype = "<u2" if self.top_id < 1 << 16 else "<u4"
@@ -61,10 +65,13 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
+        for word in self.long:
+            self.words.pop(word, None)
         new = words - self.words.keys()
         if len(self.words) + len(new) > self.max_words:
             self.words.clear()
             new = words
+        self.long = [w for w in new if len(w) > REMEMBERED_BYTES]
         plain = [w for w in new if w.isalpha() or w.decode("utf-8", "replace").isalpha()]
         # Words of letters alone are encoded as one text, which is faster, and told apart by their last ids.
         ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids, self.dtype)

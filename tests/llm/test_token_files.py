@@ -4,7 +4,7 @@ from texts import frame, made_up
 from tokenizers import Tokenizer
 
 from barworks.llm.token_files import read_token_files, write_token_files
-from barworks.llm.tokens import default_tokenizer
+from barworks.llm.tokens import TextEncoder, default_tokenizer
 
 
 @pytest.mark.parametrize("end_id", [2, 70_000])  # the second needs 32 bits for each id
@@ -23,3 +23,14 @@ def test_round_trip(spark, workdir, end_id):
 def test_empty_table_round_trip(spark, workdir):
     write_token_files(frame(spark, []), workdir, default_tokenizer(), 2)
     assert read_token_files(spark, workdir).count() == 0
+
+
+def test_long_words_are_not_remembered():
+    """Lines without spaces, made up for the test, are one long word each."""
+    encoder = TextEncoder(default_tokenizer())
+    texts = [("\u65e5\u672c\u8a9e" * 40 + str(i)).encode() for i in range(5)] + [b"a short text"]
+    alone = [encoder.tokenizer.encode(t.decode(), add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == alone
+    list(encoder.encode([b"another"]))
+    assert set(encoder.words) == {b"a", b"short", b"text", b"another"}
