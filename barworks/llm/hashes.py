@@ -9,6 +9,20 @@ import xxhash
 # Longer words are not remembered: without spaces, a whole text is one word.
 REMEMBERED_BYTES = 64
 
+_holder = None  # what remembers words in this Python worker
+
+
+def hold_words(owner) -> None:
+    """Let ``owner`` remember words; what did so before forgets its own.
+
+    One worker gets the tasks of many steps, whose words would add up in its memory.
+    """
+    global _holder
+    if owner is not _holder:
+        if _holder is not None:
+            _holder.forget()
+        _holder = owner
+
 
 class _Words(dict):
     """Hashes of the words met so far; forgotten when there are too many."""
@@ -21,11 +35,15 @@ class _Words(dict):
             self[word] = found
         return found
 
+    def forget(self) -> None:
+        self.clear()
+
 
 _WORDS = _Words()
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
+    hold_words(_WORDS)
     return np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
 
 

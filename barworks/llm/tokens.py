@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from .hashes import REMEMBERED_BYTES
+from .hashes import REMEMBERED_BYTES, hold_words
 
 # Texts handled together; one longer text stands alone.
 SLICE_BYTES = 4_000_000
@@ -64,7 +64,12 @@ class TextEncoder:
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def forget(self) -> None:
+        """Give up all remembered words; texts that are being encoded keep theirs until they are done."""
+        self.words, self.long = {}, []
+
     def _learn(self, words: set[bytes]) -> None:
+        hold_words(self)
         for word in self.long:
             self.words.pop(word, None)
         new = words - self.words.keys()

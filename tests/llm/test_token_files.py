@@ -3,6 +3,7 @@ import pytest
 from texts import frame, made_up
 from tokenizers import Tokenizer
 
+from barworks.llm import hashes
 from barworks.llm.token_files import read_token_files, write_token_files
 from barworks.llm.tokens import TextEncoder, default_tokenizer
 
@@ -34,3 +35,18 @@ def test_long_words_are_not_remembered():
         assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == alone
     list(encoder.encode([b"another"]))
     assert set(encoder.words) == {b"a", b"short", b"text", b"another"}
+
+
+def test_a_worker_remembers_the_words_of_one_step():
+    """Encoding and hashing take turns in one process, even between two texts."""
+    encoder = TextEncoder(default_tokenizer())
+    texts = [b"one text", b"and another one"]
+    alone = list(encoder.encode(texts))
+    assert encoder.words and not hashes._WORDS
+    ids = encoder.encode(texts)
+    found = [next(ids)]
+    before = hashes.word_hashes([b"one", b"word"]).tolist()
+    assert not encoder.words and set(hashes._WORDS) == {b"one", b"word"}
+    assert [*found, *ids] == alone
+    assert list(encoder.encode(texts)) == alone and not hashes._WORDS
+    assert hashes.word_hashes([b"one", b"word"]).tolist() == before
