@@ -8,6 +8,8 @@ import xxhash
 
 # Longer words are not remembered: without spaces, a whole text is one word.
 REMEMBERED_BYTES = 64
+# Hashing a word again is cheap, and most words of a large corpus are rare.
+REMEMBERED_WORDS = 200_000
 
 _holder = None  # what remembers words in this Python worker
 
@@ -30,7 +32,7 @@ class _Words(dict):
     def __missing__(self, word: bytes) -> int:
         found = xxhash.xxh3_64_intdigest(word)
         if len(word) <= REMEMBERED_BYTES:
-            if len(self) > 1_000_000:
+            if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = found
         return found

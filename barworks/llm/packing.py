@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import text_bytes, text_encoder
+from .tokens import row_runs, text_bytes, text_encoder
 
 PACKED_SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -193,7 +193,7 @@ def pack_texts(
         end = np.array([end_id], "<u4").tobytes()
         texts = (
             (doc, np.frombuffer(ids, encoder.dtype).astype("<u4").tobytes() + end)
-            for batch in batches
+            for batch in row_runs(batches)
             for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(text_bytes(batch.column(1))))
         )
         rows = ((doc, ids, len(ids) // 4) for doc, ids in texts)

@@ -19,6 +19,8 @@ from .hashes import REMEMBERED_BYTES, hold_words
 
 # Texts handled together; one longer text stands alone.
 SLICE_BYTES = 4_000_000
+# Fewer where each word becomes an object of its own, which takes many times the memory of its text.
+WORDS_BYTES = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -42,12 +44,12 @@ class TextEncoder:
     """Encodes UTF-8 texts into little-endian unsigned ids, as bytes.
 
     ``dtype`` is 16 bits wide when every id fits, else 32. ``max_words`` bounds
-    the remembered words; when they are full, they are forgotten and collected
-    anew, which changes the time only. Words over ``REMEMBERED_BYTES`` are kept
-    no longer than for the texts handled together.
+    the remembered words; when they are full, all but those of the texts at hand
+    are forgotten, which changes the time only. Words over ``REMEMBERED_BYTES``
+    are kept no longer than for the texts handled together.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
@@ -72,10 +74,9 @@ class TextEncoder:
         hold_words(self)
         for word in self.long:
             self.words.pop(word, None)
-        new = words - self.words.keys()
+        new = {w for w in words if w not in self.words}
         if len(self.words) + len(new) > self.max_words:
-            self.words.clear()
-            new = words
+            self.words = {w: self.words[w] for w in words - new}
         self.long = [w for w in new if len(w) > REMEMBERED_BYTES]
         plain = [w for w in new if w.isalpha() or w.decode("utf-8", "replace").isalpha()]
         # Words of letters alone are encoded as one text, which is faster, and told apart by their last ids.
@@ -85,14 +86,14 @@ class TextEncoder:
             joined, width = ids.tobytes(), ids.itemsize
             bounds = [0, *(ends * width).tolist()]
             self.words.update(zip(plain, map(joined.__getitem__, map(slice, bounds, bounds[1:]))))
-        rest = list(new - self.words.keys())
+        rest = [w for w in new if w not in self.words]
         texts = [w.decode("utf-8", "replace") for w in rest]
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             self.words[word] = np.array(found.ids, self.dtype).tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, in order."""
-        for start, end in slices(texts):
+        for start, end in slices(texts, WORDS_BYTES):
             if not self.by_word:
                 yield from (self._ids(t.decode("utf-8", "replace")) for t in texts[start:end])
                 continue
@@ -108,6 +109,12 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def row_runs(batches, rows: int = 1000) -> Iterator:
+    """Arrow batches cut into short ones, so that only some of the rows are Python objects at a time."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def text_bytes(column) -> list[bytes]:
     """An Arrow column of binary texts as a list, null counting as empty."""
     return [t or b"" for t in column.to_pylist()]
